@@ -27,8 +27,9 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with a header row, quoted values that may span lines and every column as text.
 
-    Doubled quotes inside quoted values are the escape (RFC 4180), padding is kept,
-    and an empty unquoted field stays NULL while a quoted empty field stays ''.
+    Doubled quotes inside quoted values are the escape (RFC 4180) and padding is kept.
+    An empty unquoted field is NULL and a quoted empty field (``""``) is ``''``, matching
+    what ``write_csv`` writes for NULL and ``''``.
     ``multiline=True`` makes every file one task, so scale by file count.
     """
     reader = (
@@ -39,6 +40,7 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("nullValue", "\u0000")
     )
     if schema is not None:
         reader = reader.schema(schema)
