@@ -67,21 +67,34 @@ def require_columns(responses: DataFrame, questions: list[str]) -> None:
 
 
 def answer(q: str) -> Column:
-    return F.col(f"`{q}`")
+    return F.col(quote_name(q))
+
+
+# Very wide plans are written as one SQL expression: one parse instead of thousands of
+# client-side column objects, which keeps planning time flat as the questionnaire grows.
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def labelled_long(responses: DataFrame, entries: list[Entry], extra: list[str] | None = None) -> DataFrame:
     """One row per response row and mapping entry with the answer unchanged."""
     require_columns(responses, [e.question for e in entries])
-    cells = F.array(
-        *[
-            F.struct(F.lit(e.brand).alias("Brand"), F.lit(e.attribute).alias("Attribute"), answer(e.question).alias("Value"))
-            for e in entries
-        ]
+    cells = ", ".join(
+        f"named_struct('Brand', {sql_text(e.brand)}, 'Attribute', {sql_text(e.attribute)}, 'Value', {quote_name(e.question)})"
+        for e in entries
     )
     keep = [F.col("response_id").alias("ResponseId"), F.col("end_date").alias("EndDate")]
     keep += [F.col(c) for c in extra or []]
-    return responses.select(*keep, F.inline(cells))
+    if not entries:
+        cells = "CAST(array() AS array<struct<Brand: string, Attribute: string, Value: string>>)"
+        return responses.select(*keep, F.expr(f"inline({cells})"))
+    return responses.select(*keep, F.expr(f"inline(array({cells}))"))
 
 
 def responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +133,9 @@ def survey_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = responses_table(spark, data_dir)
     questions = distinct_questions(mapping_entries(spark, data_dir))
     require_columns(responses, questions)
-    cells = F.array(*[F.struct(F.lit(q).alias("Question"), answer(q).alias("Value")) for q in questions])
+    cells = ", ".join(f"named_struct('Question', {sql_text(q)}, 'Value', {quote_name(q)})" for q in questions)
     return responses.select(
-        F.col("response_id").alias("ResponseId"), F.col("end_date").alias("EndDate"), F.inline(cells)
+        F.col("response_id").alias("ResponseId"), F.col("end_date").alias("EndDate"), F.expr(f"inline(array({cells}))")
     )
 
 
@@ -145,8 +158,10 @@ def survey_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_answers(responses: DataFrame, questions: list[str]) -> Column:
     """``question:value`` items of answered questions joined by ``,`` in code-point order."""
     require_columns(responses, questions)
-    items = [F.when(answer(q).isNotNull(), F.concat(F.lit(q + ":"), answer(q))) for q in sorted(questions)]
-    return F.concat_ws(",", *items)
+    if not questions:
+        return F.lit("")
+    items = ", ".join(f"concat({sql_text(q + ':')}, {quote_name(q)})" for q in sorted(questions))
+    return F.expr(f"concat_ws(',', {items})")
 
 
 def survey_answers_packed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +187,8 @@ def answered_count(questions: list[str]) -> Column:
     """How many of ``questions`` have a non-NULL answer in the row."""
     if not questions:
         return F.lit(0)
-    return F.size(F.array_compact(F.array(*[answer(q) for q in questions]))).cast("int")
+    values = ", ".join(quote_name(q) for q in questions)
+    return F.expr(f"CAST(size(array_compact(array({values}))) AS INT)")
 
 
 def survey_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
