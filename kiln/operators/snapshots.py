@@ -1,0 +1,43 @@
+"""Catalog tables whose content is replaced as a whole snapshot.
+
+Merging into plain Parquet cannot delete rows in place, and a job cannot overwrite the
+folder it is reading. A merge therefore writes the table's new content to a fresh
+snapshot folder and then re-points the catalog table at it: readers see either the old
+or the new snapshot, never a half-written one, and a merge that dies before the switch
+leaves the table unchanged. Earlier snapshot folders stay in place for readers still
+using them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def publish_snapshot(
+    spark: SparkSession,
+    table: str,
+    content: DataFrame,
+    root: str,
+    partition_by: Sequence[str] = (),
+) -> str:
+    """Write ``content`` as a new snapshot under ``root`` and make ``table`` read it.
+
+    ``content`` may read the current snapshot of ``table``: it is written to a new
+    folder before the table is switched. Returns the snapshot folder.
+    """
+    folder = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
+    writer = content.write.format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(folder)
+    schema = spark.read.parquet(folder).schema if not partition_by else content.schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE `{table}` ({columns}) USING parquet{parts} LOCATION '{folder}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
+    return folder
