@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from kiln.functions.text import ctrl_trim
 from kiln.operators.ranking import top_k
-from kiln.runtime import new_run_dir
+from kiln.operators.snapshots import publish_snapshot
+from kiln.runtime import new_run_dir, new_table_name
 from kiln.sources.files import read_csv, write_csv
 from kiln.sources.tables import read_survey_table
 
@@ -276,6 +277,61 @@ def survey_response_completeness(spark: SparkSession, data_dir: str) -> DataFram
     ).withColumn("share", F.try_divide(F.col("answered").cast("double"), F.col("questions").cast("double")))
 
 
+# --------------------------------------------------------------------------- merged long table
+
+# Submissions without a readable end time count as older than any readable one.
+OLDEST = "TIMESTAMP'0001-01-01 00:00:00'"
+
+
+def submission_rows(responses: DataFrame, entries: list[Entry]) -> DataFrame:
+    """Labelled long rows of each respondent's current submission in ``responses``, with
+    the submission's end time for later merges."""
+    current = current_submissions(responses).withColumn(
+        "_end", F.coalesce(end_time("end_date"), F.expr(OLDEST))
+    )
+    return labelled_long(current, entries, extra=["_end"])
+
+
+def merge_submissions(spark: SparkSession, table: str, root: str, batch: DataFrame) -> None:
+    """Merge one batch of labelled rows into ``table`` by ResponseId: a respondent's rows
+    are replaced as a whole when the batch holds a newer (or equally new) submission."""
+    if not spark.catalog.tableExists(table):
+        publish_snapshot(spark, table, batch, root)
+        return
+    existing = spark.table(table)
+    stored_end = existing.groupBy("ResponseId").agg(F.max("_end").alias("_stored"))
+    incoming_end = batch.groupBy("ResponseId").agg(F.max("_end").alias("_incoming"))
+    winners = incoming_end.join(stored_end, "ResponseId", "left").filter(
+        F.col("_stored").isNull() | (F.col("_incoming") >= F.col("_stored"))
+    )
+    kept = existing.join(winners.select("ResponseId"), "ResponseId", "left_anti")
+    added = batch.join(winners.select("ResponseId"), "ResponseId", "left_semi")
+    publish_snapshot(spark, table, kept.unionByName(added), root)
+
+
+def survey_long_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Maintain the labelled long table with one current submission per respondent,
+    merging the responses in end-time order in ``batches`` batches."""
+    responses = responses_table(spark, data_dir).withColumn(
+        "_t", F.coalesce(end_time("end_date"), F.expr(OLDEST))
+    )
+    entries = mapping_entries(spark, data_dir)
+    table = new_table_name("survey_long_current")
+    root = new_run_dir(spark, "survey_long_upsert")
+    cuts = [i / batches for i in range(1, batches)]
+    bounds = list(responses.agg(F.percentile_approx("_t", cuts)).first()[0]) if cuts else []
+    lower = None
+    for upper in bounds + [None]:
+        batch = responses
+        if lower is not None:
+            batch = batch.filter(F.col("_t") > F.lit(lower))
+        if upper is not None:
+            batch = batch.filter(F.col("_t") <= F.lit(upper))
+        merge_submissions(spark, table, root, submission_rows(batch.drop("_t"), entries))
+        lower = upper if upper is not None else lower
+    return spark.table(table).select(*LONG_COLUMNS)
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements stating what the jobs above return (tables registered as views).
 
@@ -369,6 +425,12 @@ SELECT Attribute, Brand, mean_score, top FROM (
   FROM ({SURVEY_BRAND_ATTRIBUTE_SCORES_SQL})) WHERE top <= 3
 """
 
+SURVEY_LONG_UPSERT_SQL = f"""
+WITH {_CURRENT}
+SELECT c.response_id AS ResponseId, c.end_date AS EndDate, e.Brand, e.Attribute, c.v AS Value
+FROM cells c JOIN entries e ON e.Question = c.q WHERE c.rid IN (SELECT rid FROM current)
+"""
+
 SURVEY_RESPONSE_COMPLETENESS_SQL = f"""
 WITH {_CURRENT},
 qs AS (SELECT count(DISTINCT Question) AS n FROM entries),

@@ -30,3 +30,11 @@ def test_job_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_upsert_in_batches_keeps_current_submissions(spark, sf001):
+    assert_same(survey.survey_long_upsert(spark, sf001), sf001, survey.SURVEY_LONG_UPSERT_SQL)
+
+
+def test_upsert_on_odd_rows(spark, odd_dir):
+    assert_same(survey.survey_long_upsert(spark, odd_dir, batches=4), odd_dir, survey.SURVEY_LONG_UPSERT_SQL)
