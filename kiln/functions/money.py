@@ -23,16 +23,15 @@ def money_signed(c: Column | str) -> Column:
 
     Trim, delete every ``$`` and space; ``-`` alone is zero; ``N`` is N; ``(N)`` and
     ``-N`` are minus N. Anything else, and NULL, is NULL.
+
+    Brackets are rewritten to a leading minus first, so one pattern test and one cast
+    handle every accepted form.
     """
-    s = F.regexp_replace(ctrl_trim(c), r"[$ ]", "")
-    is_zero = s == "-"
-    positive = s.rlike(f"^{AMOUNT}$")
-    negative = s.rlike(rf"^\({AMOUNT}\)$") | s.rlike(f"^-{AMOUNT}$")
-    magnitude = F.regexp_replace(s, r"[(),\-]", "").try_cast(MONEY_TYPE)
+    s = F.translate(ctrl_trim(c), "$ ", "")
+    t = F.regexp_replace(s, rf"^\(({AMOUNT})\)$", "-$1")
     return (
-        F.when(is_zero, F.lit(0).cast(MONEY_TYPE))
-        .when(positive, magnitude)
-        .when(negative, -magnitude)
+        F.when(s == "-", F.lit(0).cast(MONEY_TYPE))
+        .when(t.rlike(f"^-?{AMOUNT}$"), F.translate(t, ",", "").try_cast(MONEY_TYPE))
         .cast(MONEY_TYPE)
     )
 

@@ -7,6 +7,7 @@ so a file holding a large share of all rows sends one partial row per task, not
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,7 +118,11 @@ def is_calendar_date(text: Column) -> Column:
 
 
 def quarantine_reasons(ledger_rows: DataFrame, validity: DataFrame) -> DataFrame:
-    """Every ledger row with its sorted list of reasons it is unusable (empty when clean)."""
+    """Every ledger row with its sorted list of reasons it is unusable (empty when clean).
+
+    The checks are evaluated into flag columns first and combined in a second projection,
+    which keeps each generated expression small enough for whole-stage code generation.
+    """
     money_bad = F.lit(False)
     for c in MONEY_COLUMNS:
         money_bad = money_bad | money_signed(c).isNull()
@@ -125,18 +130,20 @@ def quarantine_reasons(ledger_rows: DataFrame, validity: DataFrame) -> DataFrame
     date = ctrl_trim("sale_date")
     year, month = int_text("year"), int_text("month_number")
     country = ctrl_trim("country")
-    checks = [
-        ("bad_header", ~F.coalesce(F.col("file_ok"), F.lit(False))),
-        ("bad_money", money_bad),
-        ("bad_units", ~F.coalesce(units.rlike(PLAIN_NUMBER), F.lit(False))),
-        ("bad_date", ~F.coalesce(is_calendar_date(date), F.lit(False))),
-        ("bad_period", year.isNull() | month.isNull() | (month < 1) | (month > 12)),
-        ("no_country", country.isNull() | (country == "")),
-    ]
+    checks = {
+        "bad_header": ~F.coalesce(F.col("file_ok"), F.lit(False)),
+        "bad_money": money_bad,
+        "bad_units": ~F.coalesce(units.rlike(PLAIN_NUMBER), F.lit(False)),
+        "bad_date": ~F.coalesce(is_calendar_date(date), F.lit(False)),
+        "bad_period": F.coalesce(year.isNull() | month.isNull() | (month < 1) | (month > 12), F.lit(True)),
+        "no_country": country.isNull() | (country == ""),
+    }
+    joined = ledger_rows.join(validity.select("file_id", "file_ok"), "file_id", "left")
+    flagged = joined.select("*", *[cond.alias(f"_{name}") for name, cond in checks.items()])
     reasons = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks)]), lambda r: r.isNotNull()
+        F.array(*[F.when(F.col(f"_{name}"), F.lit(name)) for name in sorted(checks)]), lambda r: r.isNotNull()
     )
-    return ledger_rows.join(validity.select("file_id", "file_ok"), "file_id", "left").withColumn("reasons", reasons)
+    return flagged.select(*joined.columns, reasons.alias("reasons"))
 
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +151,9 @@ def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     reason a row is unusable; returns the quarantined rows."""
     files = read_table(spark, data_dir, "export_files")
     ledger = read_table(spark, data_dir, "ledger_rows")
-    classified = quarantine_reasons(ledger, file_validity(files))
+    # Both outputs come from one classification pass; the persisted blocks are
+    # recomputed from the scan if an executor holding them is lost.
+    classified = quarantine_reasons(ledger, file_validity(files)).persist(StorageLevel.MEMORY_AND_DISK)
     run = new_run_dir(spark, "ledger_quarantine")
     quarantine_table = new_table_name("ledger_quarantine")
     (
@@ -156,6 +165,7 @@ def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clean = clean_ledger(classified.filter(F.size("reasons") == 0).drop("reasons", "file_ok"))
     append_partitioned(clean.select(*INGEST_COLUMNS), new_table_name("ledger_clean"), run + "/clean", PARTITION_COLUMNS)
+    classified.unpersist()
     return spark.table(quarantine_table)
 
 
