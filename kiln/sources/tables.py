@@ -106,6 +106,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_survey_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a survey table and cast every column to text (answers are text by contract)."""
+    """Read a survey table and cast every column to text (survey exports deliver every answer as text)."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select([df[f"`{c}`"].cast("string").alias(c) for c in df.columns])
