@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.text import ctrl_trim
@@ -27,6 +27,9 @@ LONG_COLUMNS = ["ResponseId", "EndDate", "Brand", "Attribute", "Value"]
 # End-date layouts survey tools export: ISO-like, and US month/day/year with a 24-hour clock.
 END_DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm"]
 
+# Submissions without a readable end time count as older than any readable one.
+OLDEST = "TIMESTAMP'0001-01-01 00:00:00'"
+
 # Answers that count as ratings, and the text that means "don't know" (compared ignoring case).
 RATINGS = ["1", "2", "3", "4", "5"]
 DONT_KNOW = "don't know"
@@ -215,14 +218,22 @@ def end_time(c: Column | str) -> Column:
 
 def current_submissions(responses: DataFrame) -> DataFrame:
     """One row per response_id: the submission with the latest end time (NULL or
-    unreadable end dates count as oldest); exact repeats collapse to one."""
-    latest = Window.partitionBy("response_id").orderBy(F.col("_end").desc_nulls_last())
-    return (
-        responses.withColumn("_end", end_time("end_date"))
-        .withColumn("_pick", F.row_number().over(latest))
-        .filter(F.col("_pick") == 1)
-        .drop("_pick", "_end")
+    unreadable end dates count as oldest); exact repeats collapse to one.
+
+    Picked with ``max_by`` in a grouped aggregation, so map tasks pre-select one
+    candidate per respondent and a respondent with very many rows never lands whole in
+    one task. Submissions with equal end times are told apart by the MD5 of their values
+    joined with U+0001, which makes the pick repeatable.
+    """
+    columns = responses.columns
+    names = ", ".join(quote_name(c) for c in columns)
+    row = F.expr(f"struct({names})")
+    order = F.struct(
+        F.coalesce(end_time("end_date"), F.expr(OLDEST)).alias("t"),
+        F.expr(f"md5(concat_ws(char(1), {names}))").alias("h"),
     )
+    picked = responses.groupBy("response_id").agg(F.max_by(row, order).alias("_row"))
+    return picked.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
 def current_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,10 +290,6 @@ def survey_response_completeness(spark: SparkSession, data_dir: str) -> DataFram
 
 # --------------------------------------------------------------------------- merged long table
 
-# Submissions without a readable end time count as older than any readable one.
-OLDEST = "TIMESTAMP'0001-01-01 00:00:00'"
-
-
 def submission_rows(responses: DataFrame, entries: list[Entry]) -> DataFrame:
     """Labelled long rows of each respondent's current submission in ``responses``, with
     the submission's end time for later merges."""
@@ -341,10 +348,10 @@ _ENTRIES_CTE = """entries AS (
   SELECT attribute AS Attribute, b AS Brand, q AS Question
   FROM (UNPIVOT attribute_map ON COLUMNS(* EXCLUDE (attribute)) INTO NAME b VALUE q)
   WHERE q IS NOT NULL AND q <> ''),
-resp AS (SELECT row_number() OVER () AS rid, * FROM survey_responses),
+resp AS (SELECT row_number() OVER () AS rid, md5(concat_ws(chr(1), *COLUMNS(*))) AS h, * FROM survey_responses),
 cells AS (
   SELECT rid, response_id, end_date, q, v
-  FROM resp UNPIVOT INCLUDE NULLS (v FOR q IN (COLUMNS(* EXCLUDE (rid, response_id, end_date)))))"""
+  FROM resp UNPIVOT INCLUDE NULLS (v FOR q IN (COLUMNS(* EXCLUDE (rid, h, response_id, end_date)))))"""
 
 ATTRIBUTE_MAP_LONG_SQL = f"WITH {_ENTRIES_CTE} SELECT Attribute, Brand, Question FROM entries"
 
@@ -399,10 +406,10 @@ FROM resp r LEFT JOIN answered a ON a.rid = r.rid
 """
 
 _CURRENT = f"""{_ENTRIES_CTE},
-timed AS (SELECT rid, response_id,
+timed AS (SELECT rid, response_id, h,
                  try_strptime(end_date, ['%Y-%m-%d %H:%M:%S', '%m/%d/%Y %H:%M']) AS t FROM resp),
 current AS (SELECT rid FROM (
-  SELECT rid, row_number() OVER (PARTITION BY response_id ORDER BY t DESC NULLS LAST) AS k FROM timed) WHERE k = 1),
+  SELECT rid, row_number() OVER (PARTITION BY response_id ORDER BY t DESC NULLS LAST, h DESC) AS k FROM timed) WHERE k = 1),
 cur_long AS (
   SELECT c.rid, c.response_id, e.Brand, e.Attribute, c.v FROM cells c JOIN entries e ON e.Question = c.q
   WHERE c.rid IN (SELECT rid FROM current))"""
