@@ -1,19 +1,27 @@
-"""Catalog tables whose content is replaced as a whole snapshot.
-
-Merging into plain Parquet cannot delete rows in place, and a job cannot overwrite the
-folder it is reading. A merge therefore writes the table's new content to a fresh
-snapshot folder and then re-points the catalog table at it: readers see either the old
-or the new snapshot, never a half-written one, and a merge that dies before the switch
-leaves the table unchanged. Earlier snapshot folders stay in place for readers still
-using them.
+"""Catalog tables merged without rewriting them in place.
+
+Plain Parquet cannot delete rows in place, and a job cannot overwrite the folder it is
+reading. Merges are therefore copy-on-write:
+
+* ``replace_partitions`` rewrites only the partitions a merge touches into a fresh folder
+  and re-points those partitions in the catalog (add, set location, or drop);
+* ``publish_snapshot`` writes a whole new table content and re-points the table.
+
+Readers see old or new data, never a half-written folder, and nothing is deleted: earlier
+folders stay for readers still using them and for a separate retention job.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Folder name Spark gives a partition whose value is NULL.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def publish_snapshot(
@@ -41,3 +49,80 @@ def publish_snapshot(
     if partition_by:
         spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
     return folder
+
+
+def _sql_value(value: str | None) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_dirs(files: list[str], partition_by: Sequence[str]) -> dict[tuple, str]:
+    """Map partition values to their folder, from the data files under a partitioned folder."""
+    found: dict[tuple, str] = {}
+    for path in files:
+        folder = path.rsplit("/", 1)[0]
+        parts = folder.split("/")[-len(partition_by):]
+        values = []
+        for name, part in zip(partition_by, parts):
+            key, _, raw = part.partition("=")
+            if key != name:
+                raise ValueError(f"unexpected partition folder {folder}")
+            text = unquote(raw)
+            values.append(None if text == DEFAULT_PARTITION else text)
+        found[tuple(values)] = folder
+    return found
+
+
+def partition_filter(partition_by: Sequence[str], specs: list[tuple]) -> Column:
+    """A predicate selecting exactly the partitions in ``specs`` (NULL-safe), which the
+    scan uses to prune partitions."""
+    condition = F.lit(False)
+    for spec in specs:
+        match = F.lit(True)
+        for name, value in zip(partition_by, spec):
+            match = match & F.col(name).eqNullSafe(F.lit(value))
+        condition = condition | match
+    return condition
+
+
+def replace_partitions(
+    spark: SparkSession,
+    table: str,
+    content: DataFrame,
+    root: str,
+    partition_by: Sequence[str],
+    affected: list[tuple],
+) -> None:
+    """Copy-on-write merge of some partitions of a partitioned catalog table.
+
+    ``content`` holds the complete new rows of the ``affected`` partitions (it may read
+    the table). It is written to a fresh folder; then each affected partition is pointed
+    at its new folder, added if new, or dropped from the catalog if it has no rows left.
+    Other partitions are untouched and nothing is deleted, so a failed merge leaves every
+    partition readable, old or new.
+    """
+    if not affected:
+        return
+    folder = f"{root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+    content.write.format("parquet").partitionBy(*partition_by).save(folder)
+    written = _partition_dirs(_data_files(spark, folder), partition_by)
+    for spec, location in written.items():
+        clause = ", ".join(f"`{n}` = {_sql_value(v)}" for n, v in zip(partition_by, spec))
+        spark.sql(f"ALTER TABLE `{table}` ADD IF NOT EXISTS PARTITION ({clause}) LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE `{table}` PARTITION ({clause}) SET LOCATION '{location}'")
+    for spec in affected:
+        if tuple(spec) not in written:
+            clause = ", ".join(f"`{n}` = {_sql_value(v)}" for n, v in zip(partition_by, spec))
+            spark.sql(f"ALTER TABLE `{table}` DROP IF EXISTS PARTITION ({clause})")
+    spark.catalog.refreshTable(table)
+
+
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Data files of a freshly written folder; a write of no rows leaves none to read."""
+    try:
+        return list(spark.read.parquet(folder).inputFiles())
+    except Exception as error:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return []
+        raise

@@ -7,8 +7,8 @@ job commit makes rows visible all at once. A run that stops before its commit le
 rows behind, so the next run loads those files again; nothing is loaded twice.
 
 Re-sent files are merged in landing order: each batch computes the winning version of
-every file name among the table's files and the batch's files, and publishes the table's
-new content as a snapshot (see ``kiln.operators.snapshots``).
+every file name among the table's files and the batch's files, and rewrites only the
+month partitions that change (see ``kiln.operators.snapshots``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators.snapshots import publish_snapshot
+from kiln.operators.snapshots import partition_filter, replace_partitions
 from kiln.plans import duckdb_expr as _d
 from kiln.plans.financial import INGEST_COLUMNS, PARTITION_COLUMNS, clean_ledger, file_validity
 from kiln.plans.financial import FINANCIAL_INGEST_SQL
@@ -83,22 +83,41 @@ def merge_file_versions(
     batch_file_ids: DataFrame,
 ) -> None:
     """Merge one batch of landed files into ``table``, keeping per file name only the
-    rows of its winning valid version (latest ``landed_at``, then larger ``file_id``)."""
+    rows of its winning valid version (latest ``landed_at``, then larger ``file_id``).
+
+    Only the partitions holding rows of superseded versions or rows of new winners are
+    rewritten (``replace_partitions``). Files already in the table are never added
+    again, so repeating a merge after a failure changes nothing.
+    """
     catalog = file_validity(export_files.select("file_id", "file_name", "headers", "landed_at")).join(
         export_files.select("file_id", "landed_at"), "file_id"
     )
     incoming = catalog.filter("file_ok").join(batch_file_ids, "file_id", "left_semi")
-    current = loaded_file_ids(spark, table)
-    present = catalog.join(current, "file_id", "left_semi") if current is not None else catalog.limit(0)
-    candidates = present.unionByName(incoming)
-    winners = candidates.groupBy("file_name").agg(
+    if not spark.catalog.tableExists(table):
+        winners = incoming.groupBy("file_name").agg(
+            F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
+        )
+        rows = clean_ledger(ledger_rows).join(winners.select("file_id"), "file_id", "left_semi")
+        append_partitioned(rows.select(*INGEST_COLUMNS), table, f"{root}/initial", PARTITION_COLUMNS)
+        return
+    stored = spark.table(table)
+    present_ids = stored.select("file_id").distinct()
+    present = catalog.join(present_ids, "file_id", "left_semi")
+    winners = present.unionByName(incoming).groupBy("file_name").agg(
         F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
     ).select("file_id")
-    kept = spark.table(table).join(winners, "file_id", "left_semi") if current is not None else None
-    new_ids = incoming.select("file_id").join(winners, "file_id", "left_semi")
+    losers = present.select("file_id").join(winners, "file_id", "left_anti")
+    new_ids = incoming.select("file_id").join(winners, "file_id", "left_semi").join(present_ids, "file_id", "left_anti")
     added = clean_ledger(ledger_rows).join(new_ids, "file_id", "left_semi").select(*INGEST_COLUMNS)
-    content = added if kept is None else kept.select(*INGEST_COLUMNS).unionByName(added)
-    publish_snapshot(spark, table, content, root, PARTITION_COLUMNS)
+    touched = (
+        stored.join(losers, "file_id", "left_semi").select(*PARTITION_COLUMNS)
+        .unionByName(added.select(*PARTITION_COLUMNS))
+        .distinct()
+    )
+    affected = [tuple(r) for r in touched.collect()]
+    kept = stored.filter(partition_filter(PARTITION_COLUMNS, affected)).join(losers, "file_id", "left_anti")
+    content = kept.select(*INGEST_COLUMNS).unionByName(added)
+    replace_partitions(spark, table, content, root, PARTITION_COLUMNS, affected)
 
 
 def financial_resend_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -19,3 +19,17 @@ def test_resend_merge_in_batches_keeps_latest_versions(spark, sf001):
 def test_resend_merge_on_odd_rows(spark, odd_dir):
     result = financial_loads.financial_resend_upsert(spark, odd_dir, batches=4)
     assert_same(result, odd_dir, financial_loads.FINANCIAL_RESEND_UPSERT_SQL)
+
+
+def test_repeating_a_merge_changes_nothing(spark, sf001):
+    from kiln.runtime import new_run_dir, new_table_name
+    from kiln.sources.tables import read_table
+
+    files = read_table(spark, sf001, "export_files")
+    ledger = read_table(spark, sf001, "ledger_rows")
+    table = new_table_name("versions_repeat")
+    root = new_run_dir(spark, "versions_repeat")
+    for _ in range(3):
+        financial_loads.merge_file_versions(spark, table, root, files, ledger, files.select("file_id"))
+    result = spark.table(table).select(*financial_loads.INGEST_COLUMNS)
+    assert_same(result, sf001, financial_loads.FINANCIAL_RESEND_UPSERT_SQL)
