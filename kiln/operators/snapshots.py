@@ -1,14 +1,11 @@
 """Catalog tables merged without rewriting them in place.
 
 Plain Parquet cannot delete rows in place, and a job cannot overwrite the folder it is
-reading. Merges are therefore copy-on-write:
-
-* ``replace_partitions`` rewrites only the partitions a merge touches into a fresh folder
-  and re-points those partitions in the catalog (add, set location, or drop);
-* ``publish_snapshot`` writes a whole new table content and re-points the table.
-
-Readers see old or new data, never a half-written folder, and nothing is deleted: earlier
-folders stay for readers still using them and for a separate retention job.
+reading. Merges are therefore copy-on-write at partition level: ``replace_partitions``
+rewrites only the partitions a merge touches into a fresh folder and re-points those
+partitions in the catalog (add, set location, or drop). Readers see old or new data,
+never a half-written folder, and nothing is deleted: earlier folders stay for readers
+still using them and for a separate retention job.
 """
 
 from __future__ import annotations
@@ -24,37 +21,11 @@ from pyspark.sql import functions as F
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def publish_snapshot(
-    spark: SparkSession,
-    table: str,
-    content: DataFrame,
-    root: str,
-    partition_by: Sequence[str] = (),
-) -> str:
-    """Write ``content`` as a new snapshot under ``root`` and make ``table`` read it.
-
-    ``content`` may read the current snapshot of ``table``: it is written to a new
-    folder before the table is switched. Returns the snapshot folder.
-    """
-    folder = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
-    writer = content.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(folder)
-    schema = spark.read.parquet(folder).schema if not partition_by else content.schema
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE `{table}` ({columns}) USING parquet{parts} LOCATION '{folder}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
-    return folder
-
-
-def _sql_value(value: str | None) -> str:
+def _sql_value(value: object) -> str:
     if value is None:
         return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    text = str(value)
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _partition_dirs(files: list[str], partition_by: Sequence[str]) -> dict[tuple, str]:
@@ -112,7 +83,7 @@ def replace_partitions(
         spark.sql(f"ALTER TABLE `{table}` ADD IF NOT EXISTS PARTITION ({clause}) LOCATION '{location}'")
         spark.sql(f"ALTER TABLE `{table}` PARTITION ({clause}) SET LOCATION '{location}'")
     for spec in affected:
-        if tuple(spec) not in written:
+        if tuple(None if v is None else str(v) for v in spec) not in written:
             clause = ", ".join(f"`{n}` = {_sql_value(v)}" for n, v in zip(partition_by, spec))
             spark.sql(f"ALTER TABLE `{table}` DROP IF EXISTS PARTITION ({clause})")
     spark.catalog.refreshTable(table)

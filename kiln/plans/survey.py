@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from kiln.functions.text import ctrl_trim
 from kiln.operators.ranking import top_k
-from kiln.operators.snapshots import publish_snapshot
+from kiln.operators.snapshots import partition_filter, replace_partitions
 from kiln.runtime import new_run_dir, new_table_name
-from kiln.sources.files import read_csv, write_csv
+from kiln.sources.files import append_partitioned, read_csv, write_csv
 from kiln.sources.tables import read_survey_table
 
 LONG_COLUMNS = ["ResponseId", "EndDate", "Brand", "Attribute", "Value"]
@@ -290,30 +290,51 @@ def survey_response_completeness(spark: SparkSession, data_dir: str) -> DataFram
 
 # --------------------------------------------------------------------------- merged long table
 
-def submission_rows(responses: DataFrame, entries: list[Entry]) -> DataFrame:
+# Respondents are spread over this many table partitions by a hash of their id, so a
+# merge rewrites only the partitions holding respondents it replaces.
+RESPONDENT_BUCKETS = 64
+
+
+def respondent_bucket(c: Column | str, buckets: int = RESPONDENT_BUCKETS) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def submission_rows(responses: DataFrame, entries: list[Entry], buckets: int = RESPONDENT_BUCKETS) -> DataFrame:
     """Labelled long rows of each respondent's current submission in ``responses``, with
-    the submission's end time for later merges."""
+    the submission's end time and the respondent's table partition (``bucket``)."""
     current = current_submissions(responses).withColumn(
         "_end", F.coalesce(end_time("end_date"), F.expr(OLDEST))
     )
-    return labelled_long(current, entries, extra=["_end"])
+    long = labelled_long(current, entries, extra=["_end"])
+    return long.withColumn("bucket", respondent_bucket("ResponseId", buckets))
 
 
 def merge_submissions(spark: SparkSession, table: str, root: str, batch: DataFrame) -> None:
     """Merge one batch of labelled rows into ``table`` by ResponseId: a respondent's rows
-    are replaced as a whole when the batch holds a newer (or equally new) submission."""
+    are replaced as a whole when the batch holds a newer (or equally new) submission.
+
+    Only the respondent partitions that receive a replacement are rewritten; repeating a
+    merge leaves the table as it is.
+    """
     if not spark.catalog.tableExists(table):
-        publish_snapshot(spark, table, batch, root)
+        append_partitioned(batch, table, f"{root}/initial", ["bucket"])
         return
-    existing = spark.table(table)
-    stored_end = existing.groupBy("ResponseId").agg(F.max("_end").alias("_stored"))
-    incoming_end = batch.groupBy("ResponseId").agg(F.max("_end").alias("_incoming"))
+    stored = spark.table(table)
+    batch_buckets = [(r[0],) for r in batch.select("bucket").distinct().collect()]
+    stored_end = (
+        stored.filter(partition_filter(["bucket"], batch_buckets))
+        .groupBy("ResponseId")
+        .agg(F.max("_end").alias("_stored"))
+    )
+    incoming_end = batch.groupBy("ResponseId", "bucket").agg(F.max("_end").alias("_incoming"))
     winners = incoming_end.join(stored_end, "ResponseId", "left").filter(
         F.col("_stored").isNull() | (F.col("_incoming") >= F.col("_stored"))
     )
-    kept = existing.join(winners.select("ResponseId"), "ResponseId", "left_anti")
+    affected = [(r[0],) for r in winners.select("bucket").distinct().collect()]
+    kept = stored.filter(partition_filter(["bucket"], affected)).join(winners.select("ResponseId"), "ResponseId", "left_anti")
     added = batch.join(winners.select("ResponseId"), "ResponseId", "left_semi")
-    publish_snapshot(spark, table, kept.unionByName(added), root)
+    replace_partitions(spark, table, kept.unionByName(added), root, ["bucket"], affected)
 
 
 def survey_long_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
