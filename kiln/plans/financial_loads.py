@@ -4,7 +4,9 @@ latest version of files that were sent more than once.
 Incremental ingest records loaded files in the table itself: a file counts as loaded
 when its rows are in the table, and each run appends its files in one Spark write, whose
 job commit makes rows visible all at once. A run that stops before its commit leaves no
-rows behind, so the next run loads those files again; nothing is loaded twice.
+rows behind, so the next run loads those files again. A run lost during the commit
+itself can leave part of a file visible; the next run finds files whose row count in the
+table differs from their landed row count and reloads them whole.
 
 Re-sent files are merged in landing order: each batch computes the winning version of
 every file name among the table's files and the batch's files, and rewrites only the
@@ -39,20 +41,40 @@ def ingest_new_files(
     path: str,
     landed_until: F.Column | None = None,
 ) -> None:
-    """Append the rows of every valid file not yet in ``table``.
+    """Bring ``table`` up to date with the valid files landed so far.
 
-    ``landed_until`` optionally limits the run to files landed up to that time, as a
-    scheduled run sees only the files landed so far.
+    Files whose rows are partly in the table (a run lost during its commit) are
+    reloaded whole by rewriting the partitions holding them; files not in the table are
+    appended. ``landed_until`` optionally limits the run to files landed up to that time,
+    as a scheduled run sees only the files landed so far.
     """
     valid = file_validity(export_files.select("file_id", "file_name", "headers", "landed_at"))
     todo = valid.filter("file_ok").select("file_id")
     if landed_until is not None:
         landed = export_files.filter(F.col("landed_at") <= landed_until).select("file_id")
         todo = todo.join(landed, "file_id", "left_semi")
-    done = loaded_file_ids(spark, table)
-    if done is not None:
-        todo = todo.join(done, "file_id", "left_anti")
-    rows = clean_ledger(ledger_rows).join(todo, "file_id", "left_semi").select(*INGEST_COLUMNS)
+    cleaned = clean_ledger(ledger_rows)
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table)
+        loaded = stored.groupBy("file_id").agg(F.count(F.lit(1)).alias("stored"))
+        expected = ledger_rows.join(todo, "file_id", "left_semi").groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("expected")
+        )
+        partial = loaded.join(expected, "file_id").filter(F.col("stored") != F.col("expected")).select("file_id")
+        repair = cleaned.join(partial, "file_id", "left_semi").select(*INGEST_COLUMNS)
+        touched = (
+            stored.join(partial, "file_id", "left_semi").select(*PARTITION_COLUMNS)
+            .unionByName(repair.select(*PARTITION_COLUMNS))
+            .distinct()
+        )
+        affected = [tuple(r) for r in touched.collect()]
+        if affected:
+            kept = stored.filter(partition_filter(PARTITION_COLUMNS, affected)).join(partial, "file_id", "left_anti")
+            replace_partitions(
+                spark, table, kept.select(*INGEST_COLUMNS).unionByName(repair), f"{path}_repairs", PARTITION_COLUMNS, affected
+            )
+        todo = todo.join(loaded.select("file_id"), "file_id", "left_anti")
+    rows = cleaned.join(todo, "file_id", "left_semi").select(*INGEST_COLUMNS)
     append_partitioned(rows, table, path, PARTITION_COLUMNS)
 
 

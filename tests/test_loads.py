@@ -33,3 +33,25 @@ def test_repeating_a_merge_changes_nothing(spark, sf001):
         financial_loads.merge_file_versions(spark, table, root, files, ledger, files.select("file_id"))
     result = spark.table(table).select(*financial_loads.INGEST_COLUMNS)
     assert_same(result, sf001, financial_loads.FINANCIAL_RESEND_UPSERT_SQL)
+
+
+def test_partly_loaded_file_is_reloaded_whole(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from kiln.plans.financial import PARTITION_COLUMNS, ingested_rows
+    from kiln.runtime import new_run_dir, new_table_name
+    from kiln.sources.files import append_partitioned
+    from kiln.sources.tables import read_table
+
+    files = read_table(spark, sf001, "export_files")
+    ledger = read_table(spark, sf001, "ledger_rows")
+    table = new_table_name("ledger_partial")
+    path = new_run_dir(spark, "ledger_partial")
+    # A lost commit left every other line of one file in the table.
+    first = ingested_rows(files, ledger).select("file_id").orderBy("file_id").first()[0]
+    partial = ingested_rows(files, ledger).filter((F.col("file_id") == first) & (F.col("line_no") % 2 == 0))
+    append_partitioned(partial, table, path, PARTITION_COLUMNS)
+    financial_loads.ingest_new_files(spark, files, ledger, table, path)
+    financial_loads.ingest_new_files(spark, files, ledger, table, path)
+    result = spark.table(table).select(*financial_loads.INGEST_COLUMNS)
+    assert_same(result, sf001, financial_loads.FINANCIAL_INGEST_INCREMENTAL_SQL)
