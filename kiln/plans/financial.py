@@ -29,7 +29,8 @@ from kiln.functions.money import MONEY_TYPE, money_signed, money_unsigned, two_d
 from kiln.functions.text import clean_header, ctrl_trim, dash_date, plain_number
 from kiln.operators.ranking import bottom_k, rank_within, top_k
 from kiln.runtime import new_run_dir, new_table_name, session_time_zone
-from kiln.sources.files import append_partitioned, register_partitioned_table
+from kiln.operators.headers import normalize_headers
+from kiln.sources.files import append_partitioned, read_csv, register_partitioned_table
 from kiln.sources.tables import LEDGER_VALUE_COLUMNS, MONEY_COLUMNS, read_table
 
 # The sixteen column names a valid export carries, in file order (compared ignoring case).
@@ -191,6 +192,27 @@ def financial_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*INGEST_COLUMNS)
 
 
+def ingest_csv_export(spark: SparkSession, csv_path: str, table: str, path: str) -> None:
+    """Clean one raw CSV ledger export (or several sharing one header row) and append it
+    to the partitioned ledger table.
+
+    The file is read with its header, every column as text and quoted line breaks kept;
+    headers are normalised (an empty or colliding header is an error) and must be the
+    expected sixteen; values are trimmed and dates turned to dashes. CSV exports carry no
+    file id or line number, so those columns are NULL.
+    """
+    raw = normalize_headers(read_csv(spark, csv_path))
+    names = {c.lower(): c for c in raw.columns}
+    missing = [h for h in EXPECTED_HEADERS if h.lower() not in names]
+    if missing:
+        raise ValueError(f"export {csv_path} lacks columns {missing}")
+    cols: list[Column] = [F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("bigint").alias("line_no")]
+    for name in INGEST_COLUMNS[2:]:
+        source = F.col(f"`{names[name.lower()]}`")
+        cols.append((dash_date(source) if name == "Date" else ctrl_trim(source)).alias(name))
+    append_partitioned(raw.select(*cols), table, path, PARTITION_COLUMNS)
+
+
 # --------------------------------------------------------------------------- per-column jobs
 
 
