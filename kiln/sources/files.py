@@ -14,7 +14,7 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = True) -> DataFr
     ``file`` (the file's URI). Files are split across tasks by Spark."""
     df = spark.read.text(path)
     if with_file:
-        df = df.withColumn("file", F.input_file_name())
+        df = df.select("value", F.col("_metadata.file_path").alias("file"))
     return df
 
 
