@@ -57,6 +57,11 @@ EXPECTED_HEADERS_LIST = (
     "'gross_sales','discounts','sales','cogs','profit','date','month_number','month_name','year']"
 )
 
+EXPECTED_HEADERS_CASED = (
+    "['Segment','Country','Product','Discount_Band','Units_Sold','Manufacturing_Price','Sale_Price',"
+    "'Gross_Sales','Discounts','Sales','COGS','Profit','Date','Month_Number','Month_Name','Year']"
+)
+
 VALID_FILES_CTE = f"""valid_files AS (
   SELECT f.file_id
   FROM export_files f

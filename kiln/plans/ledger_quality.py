@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kiln.plans import duckdb_expr as _d
 from kiln.functions.money import money_signed
-from kiln.functions.text import PLAIN_NUMBER, ctrl_trim
-from kiln.plans.financial import INGEST_COLUMNS, PARTITION_COLUMNS, clean_ledger, file_validity
+from kiln.functions.text import PLAIN_NUMBER, clean_header, ctrl_trim
+from kiln.plans.financial import EXPECTED_HEADERS, INGEST_COLUMNS, PARTITION_COLUMNS, clean_ledger, file_validity
 from kiln.runtime import new_run_dir, new_table_name, session_time_zone
 from kiln.sources.files import append_partitioned
 from kiln.sources.tables import MONEY_COLUMNS, read_table
@@ -193,6 +193,28 @@ def ledger_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw header spelling seen at each position, with its cleaned form, whether it
+    matches the expected name there, and how many files used it: the list a data team
+    sends back to the people producing the exports."""
+    files = read_table(spark, data_dir, "export_files")
+    expected = F.array(*[F.lit(name) for name in EXPECTED_HEADERS])
+    cells = files.select("file_id", F.posexplode("headers").alias("position", "raw_header"))
+    clean = clean_header("raw_header")
+    return (
+        cells.groupBy("position", "raw_header")
+        .agg(F.count(F.lit(1)).alias("files"))
+        .select(
+            F.col("position").cast("int").alias("position"),
+            F.get(expected, F.col("position")).alias("expected_header"),
+            "raw_header",
+            clean.alias("clean_header"),
+            F.coalesce(F.lower(clean) == F.lower(F.get(expected, F.col("position"))), F.lit(False)).alias("matches"),
+            "files",
+        )
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements stating what the jobs above return (tables registered as views).
 
@@ -266,3 +288,15 @@ r AS (
   FROM ledger_rows l)
 SELECT file_id, line_no, reasons FROM r WHERE len(reasons) > 0
 """
+
+EXPORT_HEADER_VARIANTS_SQL = f"""
+WITH cells AS (
+  SELECT f.file_id, h.i - 1 AS position, h.x AS raw_header
+  FROM export_files f, LATERAL (SELECT unnest(f.headers) AS x, unnest(range(1, len(f.headers) + 1)) AS i) h)
+SELECT CAST(position AS INTEGER) AS position,
+       {_d.EXPECTED_HEADERS_CASED}[position + 1] AS expected_header,
+       raw_header, {_d.clean_header('raw_header')} AS clean_header,
+       coalesce(lower({_d.clean_header('raw_header')}) = lower({_d.EXPECTED_HEADERS_CASED}[position + 1]), false) AS matches,
+       count(*) AS files
+FROM cells GROUP BY position, raw_header
+"""

@@ -78,6 +78,7 @@ def item_users(valid_docs: DataFrame, items_field: str = "policyItems") -> DataF
     give no rows; a repeated name gives a row per occurrence)."""
     items = policies(valid_docs).select(
         "export_id",
+        "exported_at",
         "host",
         "policy_pos",
         F.col("policy.service").alias("service"),
@@ -85,6 +86,7 @@ def item_users(valid_docs: DataFrame, items_field: str = "policyItems") -> DataF
     )
     users = items.select(
         "export_id",
+        "exported_at",
         "host",
         "policy_pos",
         F.col("item_pos").cast("int").alias("item_pos"),
@@ -203,6 +205,17 @@ def policy_allow_deny_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return flags.filter((F.col("a") == 1) & (F.col("d") == 0)).select("service", "user")
 
 
+def policy_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each (service, user) pair was first and last named, and by how many exports:
+    the audit trail behind the distinct pairs."""
+    users = item_users(valid_documents(spark, data_dir))
+    return users.groupBy("service", "user").agg(
+        F.min("exported_at").alias("first_exported_at"),
+        F.max("exported_at").alias("last_exported_at"),
+        F.count_distinct("export_id").alias("exports"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements stating what the jobs above return (tables registered as views).
 
@@ -291,3 +304,10 @@ SELECT DISTINCT service, "user" FROM users WHERE "user" IS NOT NULL
 INTERSECT
 SELECT DISTINCT service, "user" FROM deny WHERE "user" IS NOT NULL
 """
+
+POLICY_PAIR_HISTORY_SQL = f"""
+WITH {_POLICIES_CTE}
+SELECT service, "user", min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at,
+       count(DISTINCT export_id) AS exports
+FROM users WHERE "user" IS NOT NULL GROUP BY service, "user"
+"""

@@ -44,3 +44,8 @@ def test_job_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_header_variants_match_sql(spark, sf001, odd_dir):
+    assert_same(lq.export_header_variants(spark, sf001), sf001, lq.EXPORT_HEADER_VARIANTS_SQL)
+    assert_same(lq.export_header_variants(spark, odd_dir), odd_dir, lq.EXPORT_HEADER_VARIANTS_SQL)

@@ -37,3 +37,11 @@ def test_distinct_users_approx_within_five_percent(spark, sf001):
     assert set(got) == set(want)
     for service, n in want.items():
         assert abs(got[service] - n) <= 0.05 * n
+
+
+def test_pair_history_matches_sql(spark, sf001):
+    assert_same(policy.policy_pair_history(spark, sf001), sf001, policy.POLICY_PAIR_HISTORY_SQL)
+
+
+def test_pair_history_on_odd_rows(spark, odd_dir):
+    assert_same(policy.policy_pair_history(spark, odd_dir), odd_dir, policy.POLICY_PAIR_HISTORY_SQL)
