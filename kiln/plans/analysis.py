@@ -101,6 +101,18 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select("ResponseId", "Brand", "Attribute", rating().alias("rating")).filter(F.col("rating").isNotNull())
 
 
+def survey_straightlining(spark: SparkSession, data_dir: str, min_ratings: int = 5) -> DataFrame:
+    """Respondents who gave one and the same rating to every brand they rated on an
+    attribute (at least ``min_ratings`` ratings), a common sign of careless answering."""
+    ratings = current_ratings(spark, data_dir)
+    per_attribute = ratings.groupBy("ResponseId", "Attribute").agg(
+        F.count(F.lit(1)).alias("ratings"), F.min("rating").alias("low"), F.max("rating").alias("high")
+    )
+    return per_attribute.filter((F.col("ratings") >= min_ratings) & (F.col("low") == F.col("high"))).select(
+        "ResponseId", "Attribute", "ratings", F.col("low").alias("rating")
+    )
+
+
 def survey_respondent_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Segment respondents by their mean rating per attribute with k-means.
 

@@ -467,3 +467,11 @@ SELECT r.response_id AS ResponseId, CAST(coalesce(a.a, 0) AS INTEGER) AS answere
        coalesce(a.a, 0) / qs.n AS share
 FROM resp r JOIN current c ON c.rid = r.rid LEFT JOIN answered a ON a.rid = r.rid, qs
 """
+
+SURVEY_STRAIGHTLINING_SQL = f"""
+WITH {_CURRENT},
+r AS (SELECT response_id, Attribute, CAST({_TRIM_VALUE} AS INTEGER) AS rating FROM cur_long
+      WHERE {_TRIM_VALUE} IN ('1','2','3','4','5'))
+SELECT response_id AS ResponseId, Attribute, count(*) AS ratings, min(rating) AS rating
+FROM r GROUP BY response_id, Attribute HAVING count(*) >= 5 AND min(rating) = max(rating)
+"""

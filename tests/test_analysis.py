@@ -71,3 +71,41 @@ def test_correspondence_job_covers_every_brand_and_attribute(spark, sf001):
     _, entries = duckdb_rows(sf001, "SELECT count(*) FROM (SELECT * FROM attribute_map)")
     assert len(out[out.kind == "attribute"]) == entries[0][0]
     assert abs((out[out.kind == "brand"]["mass"]).sum() - 1.0) < 1e-9
+
+
+def test_straightlining_matches_sql(spark, sf001, odd_dir):
+    from kiln.plans import survey
+    from tests.compare import assert_same
+
+    assert_same(analysis.survey_straightlining(spark, sf001), sf001, survey.SURVEY_STRAIGHTLINING_SQL)
+    assert_same(analysis.survey_straightlining(spark, odd_dir), odd_dir, survey.SURVEY_STRAIGHTLINING_SQL)
+
+
+def test_straightlining_on_invented_answers(spark):
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up survey: one attribute rated on five brands by three respondents.
+    folder = tempfile.mkdtemp(prefix="survey-")
+    brands = ["b1", "b2", "b3", "b4", "b5"]
+    mapping = {"attribute": ["is sturdy"], **{b: [f"q_{b}"] for b in brands}}
+    pq.write_table(pa.table(mapping), os.path.join(folder, "attribute_map.parquet"))
+    answers = {
+        "R_same": ["4", " 4 ", "4", "4\t", "4"],
+        "R_varied": ["4", "3", "4", "4", "4"],
+        "R_few": ["2", "2", "2", "2", "Don't know"],
+    }
+    responses = {
+        "response_id": list(answers),
+        "start_date": ["2024-01-01 10:00:00"] * 3,
+        "end_date": ["2024-01-01 10:05:00"] * 3,
+        "progress": ["100"] * 3,
+        "duration_s": ["300"] * 3,
+        **{f"q_{b}": [answers[r][i] for r in answers] for i, b in enumerate(brands)},
+    }
+    pq.write_table(pa.table(responses), os.path.join(folder, "survey_responses.parquet"))
+    rows = [tuple(r) for r in analysis.survey_straightlining(spark, folder).collect()]
+    assert rows == [("R_same", "is sturdy", 5, 4)]
