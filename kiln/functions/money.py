@@ -29,9 +29,10 @@ def money_signed(c: Column | str) -> Column:
     """
     s = F.translate(ctrl_trim(c), "$ ", "")
     t = F.regexp_replace(s, rf"^\(({AMOUNT})\)$", "-$1")
+    # ``t`` leads the first condition, so Spark evaluates it (and ``s``) once per value.
     return (
-        F.when(s == "-", F.lit(0).cast(MONEY_TYPE))
-        .when(t.rlike(f"^-?{AMOUNT}$"), F.translate(t, ",", "").try_cast(MONEY_TYPE))
+        F.when(t.rlike(f"^-?{AMOUNT}$"), F.translate(t, ",", "").try_cast(MONEY_TYPE))
+        .when(s == "-", F.lit(0).cast(MONEY_TYPE))
         .cast(MONEY_TYPE)
     )
 

@@ -233,7 +233,7 @@ def current_submissions(responses: DataFrame) -> DataFrame:
         F.expr(f"md5(concat_ws(char(1), {names}))").alias("h"),
     )
     picked = responses.groupBy("response_id").agg(F.max_by(row, order).alias("_row"))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in columns])
+    return picked.select("_row.*")
 
 
 def current_long(spark: SparkSession, data_dir: str) -> DataFrame:

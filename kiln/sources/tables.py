@@ -108,4 +108,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_survey_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a survey table and cast every column to text (survey exports deliver every answer as text)."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select([df[f"`{c}`"].cast("string").alias(c) for c in df.columns])
+    if all(isinstance(f.dataType, StringType) for f in df.schema.fields):
+        return df
+    # One SQL expression list keeps planning time flat for tables hundreds of columns wide.
+    return df.selectExpr(*[f"CAST(`{c.replace('`', '``')}` AS STRING) AS `{c.replace('`', '``')}`" for c in df.columns])
