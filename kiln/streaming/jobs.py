@@ -142,11 +142,10 @@ def monthly_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- policies
 
 
-def policy_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (service, user) pairs maintained as policy exports stream in; malformed
-    exports go to a quarantine folder."""
-    run = new_run_dir(spark, "policy_pairs_stream")
-    parsed = parse_exports(read_stream(spark, landed_files(data_dir, "policy_exports"), POLICY_EXPORTS_SCHEMA))
+def pairs_stream(spark: SparkSession, exports_pattern: str, run: str) -> DataFrame:
+    """Maintain distinct (service, user) pairs under ``run`` from policy exports landing
+    at ``exports_pattern``; malformed exports go to ``run/quarantine``. Returns the pairs."""
+    parsed = parse_exports(read_stream(spark, exports_pattern, POLICY_EXPORTS_SCHEMA))
     pairs = item_users(parsed.filter("valid_json")).select("service", "user").dropDuplicates(["service", "user"])
     malformed = parsed.filter(~F.col("valid_json")).select("export_id", "host", "exported_at")
     drain(
@@ -164,6 +163,12 @@ def policy_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run + "/pairs").select("service", "user")
 
 
+def policy_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (service, user) pairs maintained as policy exports stream in; malformed
+    exports go to a quarantine folder."""
+    return pairs_stream(spark, landed_files(data_dir, "policy_exports"), new_run_dir(spark, "policy_pairs_stream"))
+
+
 # --------------------------------------------------------------------------- survey
 
 
@@ -186,10 +191,9 @@ def survey_long_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- text
 
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts kept current as text lines stream in."""
-    run = new_run_dir(spark, "word_count_stream")
-    lines = read_stream(spark, landed_files(data_dir, "text_lines"), TEXT_LINES_SCHEMA)
+def word_counts_stream(spark: SparkSession, lines_pattern: str, run: str) -> DataFrame:
+    """Keep word counts under ``run`` current from text lines landing at ``lines_pattern``."""
+    lines = read_stream(spark, lines_pattern, TEXT_LINES_SCHEMA)
     counts = lines.select(F.explode(space_tokens("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -203,6 +207,11 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(spark, run + "/counts", ["word"], ["count"])
 
 
+def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts kept current as text lines stream in."""
+    return word_counts_stream(spark, landed_files(data_dir, "text_lines"), new_run_dir(spark, "word_count_stream"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # The streams must end equal to their batch counterparts; the totals stream has its own.
 

@@ -50,3 +50,32 @@ def test_ingest_stream_survives_restart_between_arrivals(spark, sf001):
     jobs.ingest_stream(spark, sf001, landing, out)
     result = spark.read.schema(INGEST_SCHEMA).parquet(out).select(*INGEST_COLUMNS)
     assert_same(result, sf001, financial.FINANCIAL_INGEST_SQL)
+
+
+def land_in_pieces(source: str, pieces: int) -> list:
+    table = pq.read_table(source)
+    step = (table.num_rows + pieces - 1) // pieces
+    return [table.slice(i * step, step) for i in range(pieces)]
+
+
+def test_pairs_stream_survives_restart_between_arrivals(spark, sf001):
+    landing = tempfile.mkdtemp(prefix="exports-")
+    run = tempfile.mkdtemp(prefix="pairs-run-")
+    parts = land_in_pieces(os.path.join(sf001, "policy_exports.parquet"), 3)
+    pq.write_table(parts[0], os.path.join(landing, "part-0.parquet"))
+    jobs.pairs_stream(spark, landing, run)
+    for i, piece in enumerate(parts[1:], start=1):
+        pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
+    result = jobs.pairs_stream(spark, landing, run)
+    assert_same(result, sf001, policy.POLICY_SERVICE_USERS_SQL)
+
+
+def test_word_counts_stream_survives_restart_between_arrivals(spark, sf001):
+    landing = tempfile.mkdtemp(prefix="lines-")
+    run = tempfile.mkdtemp(prefix="words-run-")
+    parts = land_in_pieces(os.path.join(sf001, "text_lines.parquet"), 4)
+    for i, piece in enumerate(parts):
+        pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
+        jobs.word_counts_stream(spark, landing, run)
+    result = jobs.latest_rows(spark, run + "/counts", ["word"], ["count"])
+    assert_same(result, sf001, text.WORD_COUNT_SQL)
