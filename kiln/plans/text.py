@@ -13,7 +13,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kiln.functions.text import legacy_space_tokens, normalized_words, space_tokens
 from kiln.operators.sketches import frequent_items
-from kiln.plans import duckdb_expr as _d
 from kiln.runtime import new_run_dir
 from kiln.sources.tables import read_table
 
