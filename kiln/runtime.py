@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs may write, and how they cut lineage.
+"""Session-level helpers: where jobs may write, and how worker code is shipped.
 
 Jobs that write tables, CSV folders or streaming checkpoints need a folder every
 executor can reach. That folder is the one the cluster names in
@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,17 +42,6 @@ def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
-
-    Reliable checkpoints survive executor loss, unlike cached or local-checkpointed blocks.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def ship_by_value(module_name: str) -> None:
     """Serialise functions of ``module_name`` by value when Spark sends them to Python
     workers, so executors need not have this package installed."""
