@@ -118,13 +118,11 @@ def financial_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(INGEST_SCHEMA).parquet(out).select(*INGEST_COLUMNS)
 
 
-def monthly_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales per country kept current as ledger rows stream in, late rows included."""
-    run = new_run_dir(spark, "monthly_sales_stream")
+def sales_totals_stream(spark: SparkSession, data_dir: str, ledger_pattern: str, run: str) -> DataFrame:
+    """Keep (Country, YM) rows and exact sales totals under ``run`` current from ledger
+    rows landing at ``ledger_pattern``; rows of invalid files are left out."""
     validity = file_validity(read_table(spark, data_dir, "export_files")).filter("file_ok").select("file_id")
-    rows = clean_ledger(read_stream(spark, landed_files(data_dir, "ledger_rows"), LEDGER_ROWS_SCHEMA)).join(
-        validity, "file_id", "left_semi"
-    )
+    rows = clean_ledger(read_stream(spark, ledger_pattern, LEDGER_ROWS_SCHEMA)).join(validity, "file_id", "left_semi")
     base = rows.select("Country", year_month("Year", "Month_Number").alias("YM"), money_signed("Sales").alias("Sales"))
     totals = base.groupBy("Country", "YM").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("Sales").cast("decimal(28,2)").alias("Sales_c")
@@ -139,6 +137,13 @@ def monthly_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(spark, run + "/totals", ["Country", "YM"], ["rows", "Sales_c"])
 
 
+def monthly_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per country kept current as ledger rows stream in, late rows included."""
+    return sales_totals_stream(
+        spark, data_dir, landed_files(data_dir, "ledger_rows"), new_run_dir(spark, "monthly_sales_stream")
+    )
+
+
 # --------------------------------------------------------------------------- policies
 
 
@@ -172,12 +177,12 @@ def policy_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- survey
 
 
-def survey_long_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled long survey rows appended as responses stream in."""
-    run = new_run_dir(spark, "survey_long_stream")
+def long_rows_stream(spark: SparkSession, data_dir: str, responses_pattern: str, run: str) -> DataFrame:
+    """Append labelled long rows under ``run`` for survey responses landing at
+    ``responses_pattern``; the mapping is read once from ``data_dir``."""
     schema = read_survey_table(spark, data_dir, "survey_responses").schema
     entries = mapping_entries(spark, data_dir)
-    long = labelled_long(read_stream(spark, landed_files(data_dir, "survey_responses"), schema), entries)
+    long = labelled_long(read_stream(spark, responses_pattern, schema), entries)
     drain(
         lambda: long.select(*LONG_COLUMNS)
         .writeStream.format("parquet")
@@ -188,6 +193,13 @@ def survey_long_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run + "/long").select(*LONG_COLUMNS)
 
 
+def survey_long_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled long survey rows appended as responses stream in."""
+    return long_rows_stream(
+        spark, data_dir, landed_files(data_dir, "survey_responses"), new_run_dir(spark, "survey_long_stream")
+    )
+
+
 # --------------------------------------------------------------------------- text
 
 

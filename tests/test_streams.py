@@ -79,3 +79,27 @@ def test_word_counts_stream_survives_restart_between_arrivals(spark, sf001):
         jobs.word_counts_stream(spark, landing, run)
     result = jobs.latest_rows(spark, run + "/counts", ["word"], ["count"])
     assert_same(result, sf001, text.WORD_COUNT_SQL)
+
+
+def test_sales_totals_stream_counts_late_rows_after_restarts(spark, sf001):
+    """Ledger rows land newest months first, so older months keep changing after a
+    restart; totals must still equal the batch result."""
+    landing = tempfile.mkdtemp(prefix="ledger-")
+    run = tempfile.mkdtemp(prefix="totals-run-")
+    table = pq.read_table(os.path.join(sf001, "ledger_rows.parquet"))
+    order = sorted(range(table.num_rows), key=lambda i: str(table.column("year")[i]), reverse=True)
+    shuffled = table.take(order)
+    step = (shuffled.num_rows + 2) // 3
+    for i in range(3):
+        pq.write_table(shuffled.slice(i * step, step), os.path.join(landing, f"part-{i}.parquet"))
+        result = jobs.sales_totals_stream(spark, sf001, landing, run)
+    assert_same(result, sf001, jobs.MONTHLY_SALES_STREAM_SQL)
+
+
+def test_survey_stream_survives_restart_between_arrivals(spark, sf001):
+    landing = tempfile.mkdtemp(prefix="responses-")
+    run = tempfile.mkdtemp(prefix="long-run-")
+    for i, piece in enumerate(land_in_pieces(os.path.join(sf001, "survey_responses.parquet"), 2)):
+        pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
+        result = jobs.long_rows_stream(spark, sf001, landing, run)
+    assert_same(result, sf001, survey.SURVEY_LONG_SQL)
