@@ -103,3 +103,11 @@ def test_survey_stream_survives_restart_between_arrivals(spark, sf001):
         pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
         result = jobs.long_rows_stream(spark, sf001, landing, run)
     assert_same(result, sf001, survey.SURVEY_LONG_SQL)
+
+
+def test_streams_match_batch_on_odd_rows(spark, odd_dir):
+    assert_same(jobs.financial_ingest_stream(spark, odd_dir), odd_dir, financial.FINANCIAL_INGEST_SQL)
+    assert_same(jobs.monthly_sales_stream(spark, odd_dir), odd_dir, jobs.MONTHLY_SALES_STREAM_SQL)
+    assert_same(jobs.policy_pairs_stream(spark, odd_dir), odd_dir, policy.POLICY_SERVICE_USERS_SQL)
+    assert_same(jobs.survey_long_stream(spark, odd_dir), odd_dir, survey.SURVEY_LONG_SQL)
+    assert_same(jobs.word_count_stream(spark, odd_dir), odd_dir, text.WORD_COUNT_SQL)
