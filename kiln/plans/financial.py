@@ -372,9 +372,22 @@ def stacked_reports(base: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_bad_headers(spark: SparkSession, export_files: DataFrame, ledger_rows: DataFrame) -> str:
+    """Write the rows of files whose headers are bad, with the file's id and name, to a new
+    quarantine table; returns its name. Only the id columns are read from the ledger."""
+    table = new_table_name("ledger_header_quarantine")
+    _, bad = split_by_header(export_files, ledger_rows)
+    bad.write.format("parquet").option("path", new_run_dir(spark, "ledger_header_quarantine")).saveAsTable(table)
+    return table
+
+
 def financial_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw exports to the four monthly reports in one job, with no table in between."""
-    return stacked_reports(base_from_raw(spark, data_dir))
+    """Raw exports to the four monthly reports in one job, with no table in between; rows
+    of files with bad headers are written to a quarantine table."""
+    files = read_table(spark, data_dir, "export_files")
+    ledger = read_table(spark, data_dir, "ledger_rows")
+    quarantine_bad_headers(spark, files, ledger)
+    return stacked_reports(reporting_base(ingested_rows(files, ledger)))
 
 
 def report_from_table(spark: SparkSession, table: str) -> DataFrame:

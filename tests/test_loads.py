@@ -73,3 +73,26 @@ def test_table_folder_registers_by_name_in_another_catalog_entry(spark, sf001):
     assert_same(spark.table(other).select(*financial.INGEST_COLUMNS), sf001, financial.FINANCIAL_INGEST_SQL)
     reports = financial.report_from_table(spark, other)
     assert_same(reports, sf001, financial.FINANCIAL_REPORTS_SQL)
+
+
+def test_rows_of_bad_header_files_are_quarantined_with_their_file(spark, odd_dir):
+    from kiln.plans import duckdb_expr
+    from kiln.plans import financial
+    from kiln.runtime import new_run_dir, new_table_name
+    from kiln.sources.tables import read_table
+    from tests.compare import duckdb_rows
+
+    files = read_table(spark, odd_dir, "export_files")
+    ledger = read_table(spark, odd_dir, "ledger_rows")
+    table = financial.quarantine_bad_headers(spark, files, ledger)
+    got = sorted((r["file_id"], r["line_no"], r["file_name"]) for r in spark.table(table).collect())
+    _, want = duckdb_rows(
+        odd_dir,
+        f"WITH {duckdb_expr.VALID_FILES_CTE} SELECT l.file_id, l.line_no, f.file_name FROM ledger_rows l "
+        "LEFT JOIN export_files f ON f.file_id = l.file_id WHERE l.file_id NOT IN (SELECT file_id FROM valid_files)",
+    )
+    assert got == sorted(want, key=lambda r: (r[0], r[1], r[2] or ""))
+    assert all(reason == "bad_header" for (reason,) in spark.table(table).select("reason").collect())
+    ingest_table = new_table_name("ledger_q")
+    financial.write_ingest(spark, files, ledger, ingest_table, new_run_dir(spark, "ledger_q"))
+    assert spark.table(ingest_table + "_quarantine").count() == len(want)
