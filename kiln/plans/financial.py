@@ -264,6 +264,7 @@ def reporting_base(ingested: DataFrame, signed: bool = True) -> DataFrame:
 
 
 def base_from_raw(spark: SparkSession, data_dir: str, signed: bool = True) -> DataFrame:
+    """The reporting base straight from the raw exports (valid files only), no table between."""
     return reporting_base(
         ingested_rows(read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "ledger_rows")),
         signed,
@@ -311,18 +312,22 @@ def lowest_profit_products(base: DataFrame, k: int = 2, formatted: bool = True)
 
 
 def monthly_top_sales_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the three countries with the highest total sales, ties included."""
     return top_sales_countries(base_from_raw(spark, data_dir))
 
 
 def monthly_top_profit_ratio_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the three countries with the highest profit over cost of goods sold."""
     return top_profit_ratio_countries(base_from_raw(spark, data_dir))
 
 
 def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the two products with the most units sold, ties included."""
     return top_products(base_from_raw(spark, data_dir))
 
 
 def monthly_lowest_profit_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the two products with the lowest total profit, losses negative."""
     return lowest_profit_products(base_from_raw(spark, data_dir))
 
 
@@ -434,6 +439,7 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_country_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and totals per country, product and month over the reporting base."""
     return country_product_totals(base_from_raw(spark, data_dir))
 
 
