@@ -44,10 +44,6 @@ def plain_number(c: Column | str) -> Column:
     return F.when(c.rlike(PLAIN_NUMBER), c.cast("double"))
 
 
-def is_integer_text(c: Column | str) -> Column:
-    return _col(c).rlike(r"^-?[0-9]+$")
-
-
 def space_split(c: Column | str) -> Column:
     """Split at every U+0020, keeping empty pieces (``limit=-1``)."""
     return F.split(_col(c), " ", -1)

@@ -90,6 +90,7 @@ def monthly_country_sales_forecast(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def rating(value: str = "Value") -> F.Column:
+    """A trimmed answer of 1 to 5 as an integer; anything else is NULL."""
     v = ctrl_trim(value)
     return F.when(v.isin(*RATINGS), v.cast("int"))
 

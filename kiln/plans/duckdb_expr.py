@@ -15,6 +15,7 @@ def trim(x: str) -> str:
 
 
 def money_signed(x: str) -> str:
+    """Signed money text to DECIMAL(18,2), as the Spark expression of the same name."""
     s = rf"regexp_replace({trim(x)}, '[$ ]', '', 'g')"
     return (
         f"(CASE WHEN {s} = '-' THEN CAST(0 AS DECIMAL(18,2)) "
@@ -25,6 +26,7 @@ def money_signed(x: str) -> str:
 
 
 def money_unsigned(x: str) -> str:
+    """Money under the old unsigned rule, as the Spark expression of the same name."""
     t = trim(f"regexp_replace({trim(x)}, '^[$]', '')")
     body = (
         f"(CASE WHEN strpos({t}, '(') = 0 THEN {t} "
@@ -39,14 +41,17 @@ def money_unsigned(x: str) -> str:
 
 
 def plain_number(x: str) -> str:
+    """A plain decimal number as DOUBLE; anything else is NULL."""
     return rf"(CASE WHEN regexp_full_match({x}, '-?[0-9]+(\.[0-9]+)?') THEN CAST({x} AS DOUBLE) END)"
 
 
 def two_decimals(x: str) -> str:
+    """A number as text with exactly two decimals, half away from zero."""
     return f"CAST(CAST(round(CAST({x} AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR)"
 
 
 def clean_header(x: str) -> str:
+    """A raw header cell cleaned the way export headers are."""
     head = f"regexp_extract({trim(x)}, '^([^(（]*)', 1)"
     return f"replace({trim(head)}, ' ', '_')"
 

@@ -28,6 +28,7 @@ from kiln.sources.tables import read_table
 
 
 def loaded_file_ids(spark: SparkSession, table: str) -> DataFrame | None:
+    """The distinct file ids already in ``table``, or None when it does not exist yet."""
     if not spark.catalog.tableExists(table):
         return None
     return spark.table(table).select("file_id").distinct()

@@ -48,6 +48,7 @@ EXPORT_DOCUMENT = StructType(
 
 
 def size_or_zero(c: Column | str) -> Column:
+    """Array length, with a NULL array counting as empty."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast("int")
 
@@ -63,6 +64,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
 
 def valid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed exports whose body is well-formed JSON."""
     return parse_exports(read_table(spark, data_dir, "policy_exports")).filter("valid_json")
 
 
@@ -142,6 +144,7 @@ def policy_item_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_user_pairs(valid_docs: DataFrame) -> DataFrame:
+    """Distinct (service, user) pairs named by allow items."""
     return item_users(valid_docs).select("service", "user").distinct()
 
 

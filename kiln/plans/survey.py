@@ -60,6 +60,7 @@ def mapping_entries(spark: SparkSession, data_dir: str) -> list[Entry]:
 
 
 def distinct_questions(entries: list[Entry]) -> list[str]:
+    """The distinct mapped question names in code-point order."""
     return sorted({e.question for e in entries})
 
 
@@ -71,6 +72,7 @@ def require_columns(responses: DataFrame, questions: list[str]) -> None:
 
 
 def answer(q: str) -> Column:
+    """The response column holding the answers to question ``q``."""
     return F.col(quote_name(q))
 
 
@@ -79,10 +81,12 @@ def answer(q: str) -> Column:
 
 
 def quote_name(name: str) -> str:
+    """A column name quoted for Spark SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def sql_text(value: str) -> str:
+    """A Python string as a Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -102,6 +106,7 @@ def labelled_long(responses: DataFrame, entries: list[Entry], extra: list[str] |
 
 
 def responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey responses, every column as text."""
     return read_survey_table(spark, data_dir, "survey_responses")
 
 
@@ -111,6 +116,7 @@ def attribute_map_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_long_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled long rows of every response row, without writing them."""
     return labelled_long(responses_table(spark, data_dir), mapping_entries(spark, data_dir))
 
 
@@ -184,6 +190,7 @@ def split_packed(packed: DataFrame) -> DataFrame:
 
 
 def survey_packed_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed answer text split back into (ResponseId, Question, Value) rows."""
     return split_packed(survey_answers_packed(spark, data_dir))
 
 
@@ -237,6 +244,7 @@ def current_submissions(responses: DataFrame) -> DataFrame:
 
 
 def current_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled long rows of each respondent's current submission."""
     return labelled_long(current_submissions(responses_table(spark, data_dir)), mapping_entries(spark, data_dir))
 
 
@@ -296,6 +304,7 @@ RESPONDENT_BUCKETS = 64
 
 
 def respondent_bucket(c: Column | str, buckets: int = RESPONDENT_BUCKETS) -> Column:
+    """The table partition of a respondent: a hash of its id modulo ``buckets``."""
     c = F.col(c) if isinstance(c, str) else c
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 

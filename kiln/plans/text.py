@@ -18,6 +18,7 @@ from kiln.sources.tables import read_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines table with its declared schema."""
     return read_table(spark, data_dir, "text_lines")
 
 
@@ -27,6 +28,7 @@ def words(text_lines: DataFrame) -> DataFrame:
 
 
 def count_words(tokens: DataFrame, column: str = "word") -> DataFrame:
+    """Occurrences per distinct value of ``column``."""
     return tokens.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
 
 

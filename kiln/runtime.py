@@ -39,6 +39,7 @@ def new_table_name(label: str) -> str:
 
 
 def session_time_zone(spark: SparkSession) -> str:
+    """The session's time zone, used to read timestamps as UTC wall-clock time."""
     return spark.conf.get("spark.sql.session.timeZone")
 
 

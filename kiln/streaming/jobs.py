@@ -51,6 +51,7 @@ def landed_files(data_dir: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, pattern: str, schema: StructType, files_per_batch: int = 100) -> DataFrame:
+    """A file stream over ``pattern`` with an explicit schema, a bounded number of files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
