@@ -117,14 +117,24 @@ def write_documents(text_lines: DataFrame, path: str) -> None:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read text files back as ``(doc_id, line_no, line)`` with 1-based line numbers.
 
-    Each file is read whole so line numbers follow file order; no row follows a final
-    line feed.
+    Files are read line by line and split across tasks like any text input. Within a split
+    Spark emits lines in file order, so a line's number is the number of lines in the
+    file's earlier splits plus its place in its own split. Only per-split counts are
+    aggregated and joined back; the lines themselves are never shuffled or gathered per file.
     """
-    files = spark.read.schema(TEXT_FILE_SCHEMA).text(path, wholetext=True)
-    body = F.regexp_replace("value", r"\n\z", "")
-    return files.select("doc_id", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "doc_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    lines = spark.read.schema(TEXT_FILE_SCHEMA).text(path).select(
+        "doc_id",
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
     )
+    splits = lines.groupBy("file", "block").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = lines.join(offsets, ["file", "block"])
+    line_no = F.col("offset") + (F.col("seq") - F.col("first")) + 1
+    return numbered.select("doc_id", line_no.cast("int").alias("line_no"), "line")
 
 
 def text_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:

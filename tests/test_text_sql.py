@@ -48,3 +48,26 @@ def test_top_k_approx_bounds(spark, sf001):
     for word, c in counts.items():
         if c > hundredth + 0.002 * n:
             assert word in reported
+
+
+def test_line_numbers_hold_when_files_split_into_many_tasks(spark, sf001):
+    """Small split sizes cut every document file into several splits; numbering must
+    still follow file order."""
+    import os
+    import tempfile
+
+    from kiln.sources.tables import read_table
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="docs-"), "docs")
+    text.write_documents(read_table(spark, sf001, "text_lines"), folder)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    previous_open = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        result = text.read_documents(spark, folder)
+        assert result.rdd.getNumPartitions() > 8
+        assert_same(result, sf001, text.TEXT_FILE_SCAN_SQL)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        spark.conf.set("spark.sql.files.openCostInBytes", previous_open)
