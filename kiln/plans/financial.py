@@ -138,15 +138,21 @@ def trim_ledger(ledger_rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_ledger(ledger_rows: DataFrame) -> DataFrame:
-    """Ledger rows with trimmed values under the ingested column names; ``Date`` uses dashes."""
-    value = dict(zip(LEDGER_VALUE_COLUMNS, EXPECTED_HEADERS))
+def clean_columns() -> list[Column]:
+    """The ingested columns as expressions over raw ledger columns: trimmed values under
+    the expected names, ``Date`` with dashes, ids passed through."""
+    raw_name = dict(zip(EXPECTED_HEADERS, LEDGER_VALUE_COLUMNS))
     cols: list[Column] = [F.col("file_id"), F.col("line_no")]
     for name in INGEST_COLUMNS[2:]:
-        source = next(raw for raw, clean in value.items() if clean == name)
+        source = raw_name[name]
         expr = dash_date(source) if name == "Date" else ctrl_trim(source)
         cols.append(expr.alias(name))
-    return ledger_rows.select(*cols)
+    return cols
+
+
+def clean_ledger(ledger_rows: DataFrame) -> DataFrame:
+    """Ledger rows with trimmed values under the ingested column names; ``Date`` uses dashes."""
+    return ledger_rows.select(*clean_columns())
 
 
 def split_by_header(export_files: DataFrame, ledger_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,16 +7,22 @@ so a file holding a large share of all rows sends one partial row per task, not
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from kiln.plans import duckdb_expr as _d
 from kiln.functions.money import money_signed
 from kiln.functions.text import PLAIN_NUMBER, clean_header, ctrl_trim
-from kiln.plans.financial import EXPECTED_HEADERS, INGEST_COLUMNS, PARTITION_COLUMNS, clean_ledger, file_validity
+from kiln.plans.financial import (
+    EXPECTED_HEADERS,
+    INGEST_SCHEMA,
+    PARTITION_COLUMNS,
+    clean_columns,
+    file_validity,
+)
 from kiln.runtime import new_run_dir, new_table_name, session_time_zone
-from kiln.sources.files import append_partitioned
+from kiln.sources.files import register_partitioned_table
 from kiln.sources.tables import MONEY_COLUMNS, read_table
 
 
@@ -146,27 +152,42 @@ def quarantine_reasons(ledger_rows: DataFrame, validity: DataFrame) -> DataFrame
     return flagged.select(*joined.columns, reasons.alias("reasons"))
 
 
+QUARANTINE_SCHEMA = StructType(INGEST_SCHEMA.fields[:-2] + [StructField("reasons", ArrayType(StringType()))] + INGEST_SCHEMA.fields[-2:])
+
+
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split ledger rows into a clean ledger table and a quarantine table listing every
-    reason a row is unusable; returns the quarantined rows."""
-    files = read_table(spark, data_dir, "export_files")
-    ledger = read_table(spark, data_dir, "ledger_rows")
-    # Both outputs come from one classification pass; the persisted blocks are
-    # recomputed from the scan if an executor holding them is lost.
-    classified = quarantine_reasons(ledger, file_validity(files)).persist(StorageLevel.MEMORY_AND_DISK)
-    run = new_run_dir(spark, "ledger_quarantine")
-    quarantine_table = new_table_name("ledger_quarantine")
-    (
-        classified.filter(F.size("reasons") > 0)
-        .select("file_id", "line_no", "reasons")
-        .write.format("parquet")
-        .option("path", run + "/quarantine")
-        .saveAsTable(quarantine_table)
+    reason a row is unusable; returns the quarantined rows' ids and reasons.
+
+    One scan and one write produce both tables: rows are written partitioned by
+    ``status`` (clean or quarantined), then by ``Year`` and ``Month_Number``, and each
+    status folder is declared as its own catalog table.
+    """
+    tables = split_ledger(
+        spark, read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "ledger_rows"),
+        new_run_dir(spark, "ledger_quarantine"),
     )
-    clean = clean_ledger(classified.filter(F.size("reasons") == 0).drop("reasons", "file_ok"))
-    append_partitioned(clean.select(*INGEST_COLUMNS), new_table_name("ledger_clean"), run + "/clean", PARTITION_COLUMNS)
-    classified.unpersist()
-    return spark.table(quarantine_table)
+    return spark.table(tables["quarantined"]).select("file_id", "line_no", "reasons")
+
+
+def split_ledger(spark: SparkSession, export_files: DataFrame, ledger_rows: DataFrame, run: str) -> dict[str, str]:
+    """Write cleaned ledger rows under ``run`` split by status and declare a catalog table
+    for each; returns the table names under ``clean`` and ``quarantined``."""
+    classified = quarantine_reasons(ledger_rows, file_validity(export_files))
+    status = F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean")).alias("status")
+    rows = classified.select(*clean_columns(), "reasons", status)
+    ordered = rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields[:-2]], "status", *PARTITION_COLUMNS)
+    parts = ["status", *PARTITION_COLUMNS]
+    ordered.hint("rebalance", *parts).write.format("parquet").partitionBy(*parts).save(run)
+    written = {seg for f in spark.read.parquet(run).inputFiles() for seg in f.split("/") if seg.startswith("status=")}
+    tables = {}
+    for name, schema in [("clean", INGEST_SCHEMA), ("quarantined", QUARANTINE_SCHEMA)]:
+        folder = f"{run}/status={name}"
+        if f"status={name}" not in written:
+            spark.createDataFrame([], schema).write.format("parquet").partitionBy(*PARTITION_COLUMNS).save(folder)
+        tables[name] = new_table_name(f"ledger_{name}")
+        register_partitioned_table(spark, tables[name], folder, schema, PARTITION_COLUMNS)
+    return tables
 
 
 def ledger_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,20 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 def test_header_variants_match_sql(spark, sf001, odd_dir):
     assert_same(lq.export_header_variants(spark, sf001), sf001, lq.EXPORT_HEADER_VARIANTS_SQL)
     assert_same(lq.export_header_variants(spark, odd_dir), odd_dir, lq.EXPORT_HEADER_VARIANTS_SQL)
+
+
+def test_split_ledger_puts_every_row_in_exactly_one_table(spark, odd_dir):
+    import tempfile
+
+    from kiln.sources.tables import read_table
+
+    ledger = read_table(spark, odd_dir, "ledger_rows")
+    run = tempfile.mkdtemp(prefix="split-") + "/ledger"
+    tables = lq.split_ledger(spark, read_table(spark, odd_dir, "export_files"), ledger, run)
+    clean = spark.table(tables["clean"])
+    quarantined = spark.table(tables["quarantined"])
+    assert clean.count() + quarantined.count() == ledger.count()
+    assert clean.columns == fin.INGEST_COLUMNS
+    overlap = clean.select("file_id", "line_no").intersect(quarantined.select("file_id", "line_no"))
+    assert overlap.count() == 0
+    assert quarantined.filter("size(reasons) = 0").count() == 0
