@@ -66,3 +66,33 @@ def test_split_ledger_puts_every_row_in_exactly_one_table(spark, odd_dir):
     overlap = clean.select("file_id", "line_no").intersect(quarantined.select("file_id", "line_no"))
     assert overlap.count() == 0
     assert quarantined.filter("size(reasons) = 0").count() == 0
+
+
+def test_quantiles_lie_within_one_percent_of_their_rank(spark, sf001):
+    from collections import defaultdict
+
+    from tests.compare import duckdb_rows
+    from kiln.plans import duckdb_expr
+
+    _, rows = duckdb_rows(sf001, f"WITH {duckdb_expr.BASE_CTE} SELECT YM, Sales FROM base WHERE Sales IS NOT NULL")
+    by_month = defaultdict(list)
+    for ym, sales in rows:
+        by_month[ym].append(sales)
+    result = {r["YM"]: r for r in fin.monthly_sales_quantiles_approx(spark, sf001).collect()}
+    assert set(result) >= set(by_month)
+    for ym, values in by_month.items():
+        values.sort()
+        n = len(values)
+        got = result[ym]
+        assert got["rows"] == n
+        for q, col in [(0.5, "sales_p50"), (0.9, "sales_p90")]:
+            value = got[col]
+            low = sum(1 for v in values if v < value) + 1
+            high = sum(1 for v in values if v <= value)
+            target = q * n
+            assert value in values
+            # Ranks are whole numbers while q * n need not be, hence one rank of slack.
+            assert low - 0.01 * n - 1 <= target <= high + 0.01 * n + 1
+    for ym, got in result.items():
+        if ym not in by_month:
+            assert got["rows"] == 0 and got["sales_p50"] is None and got["sales_p90"] is None
