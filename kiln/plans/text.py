@@ -22,9 +22,15 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
 
 
-def words(text_lines: DataFrame) -> DataFrame:
-    """One row per word occurrence (non-empty pieces between single spaces)."""
-    return text_lines.select(F.explode(space_tokens("line")).alias("word"))
+def words(text_lines: DataFrame, *keep: str) -> DataFrame:
+    """One row per word occurrence (non-empty pieces between single spaces), with the
+    ``keep`` columns of its line.
+
+    Pieces are exploded first and empty ones dropped by a plain filter, which stays in
+    generated code (an array lambda would be interpreted row by row).
+    """
+    pieces = text_lines.select(*keep, F.explode(F.split("line", " ", -1)).alias("word"))
+    return pieces.filter(F.col("word") != "")
 
 
 def count_words(tokens: DataFrame, column: str = "word") -> DataFrame:
@@ -75,7 +81,7 @@ def word_count_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each word within each document."""
-    tokens = lines(spark, data_dir).select("doc_id", F.explode(space_tokens("line")).alias("word"))
+    tokens = words(lines(spark, data_dir), "doc_id")
     return tokens.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -23,10 +23,10 @@ from pyspark.sql.types import StructType
 
 from kiln.functions.money import money_signed
 from kiln.plans import duckdb_expr as _d
-from kiln.functions.text import space_tokens
 from kiln.plans.financial import INGEST_COLUMNS, INGEST_SCHEMA, clean_ledger, file_validity, year_month
 from kiln.plans.policy import item_users, parse_exports
 from kiln.plans.survey import LONG_COLUMNS, labelled_long, mapping_entries
+from kiln.plans.text import words
 from kiln.runtime import new_run_dir
 from kiln.sources.tables import (
     LEDGER_ROWS_SCHEMA,
@@ -207,7 +207,7 @@ def survey_long_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_counts_stream(spark: SparkSession, lines_pattern: str, run: str) -> DataFrame:
     """Keep word counts under ``run`` current from text lines landing at ``lines_pattern``."""
     lines = read_stream(spark, lines_pattern, TEXT_LINES_SCHEMA)
-    counts = lines.select(F.explode(space_tokens("line")).alias("word")).groupBy("word").agg(
+    counts = words(lines).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
     drain(
