@@ -69,15 +69,21 @@ def legacy_space_tokens(c: Column | str) -> Column:
     )
 
 
+# Unicode white space (the White_Space property), the separator for normalised words.
+WHITE_SPACE_RUN = r"\p{IsWhite_Space}+"
+
+
+def normalize_word(piece: Column | str) -> Column:
+    """Lower-case a piece by Unicode default case mapping and strip characters that are
+    neither letters nor digits (categories L and N) from both ends."""
+    return F.regexp_replace(F.lower(_col(piece)), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+
+
 def normalized_words(c: Column | str) -> Column:
     """Words regardless of case, kind of white space and surrounding punctuation.
 
     Split at runs of Unicode white space, lower-case, strip characters that are neither
     letters nor digits (Unicode categories L and N) from both ends, drop empty results.
     """
-    pieces = F.split(_col(c), r"\p{IsWhite_Space}+", -1)
-    words = F.transform(
-        pieces,
-        lambda p: F.regexp_replace(F.lower(p), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""),
-    )
-    return F.filter(words, lambda w: w != "")
+    pieces = F.split(_col(c), WHITE_SPACE_RUN, -1)
+    return F.filter(F.transform(pieces, normalize_word), lambda w: w != "")

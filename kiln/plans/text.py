@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from kiln.functions.text import legacy_space_tokens, normalized_words, space_tokens
+from kiln.functions.text import WHITE_SPACE_RUN, legacy_space_tokens, normalize_word, space_tokens
 from kiln.operators.sketches import frequent_items
 from kiln.runtime import new_run_dir
 from kiln.sources.tables import read_table
@@ -58,7 +58,8 @@ def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts ignoring case, kind of white space and surrounding punctuation."""
-    tokens = lines(spark, data_dir).select(F.explode(normalized_words("line")).alias("word"))
+    pieces = lines(spark, data_dir).select(F.explode(F.split("line", WHITE_SPACE_RUN, -1)).alias("piece"))
+    tokens = pieces.select(normalize_word("piece").alias("word")).filter(F.col("word") != "")
     return count_words(tokens)
 
 

@@ -37,8 +37,9 @@ def brute_force(lines) -> Counter:
     return counts
 
 
-def test_normalized_counts_match_brute_force(spark, odd_dir):
-    lines = pq.read_table(os.path.join(odd_dir, "text_lines.parquet")).column("line").to_pylist()
-    want = brute_force(lines)
-    got = {r["word"]: r["count"] for r in text.word_count_normalized(spark, odd_dir).collect()}
-    assert got == dict(want)
+def test_normalized_counts_match_brute_force(spark, odd_dir, sf001):
+    for folder in (odd_dir, sf001):
+        lines = pq.read_table(os.path.join(folder, "text_lines.parquet")).column("line").to_pylist()
+        want = brute_force(lines)
+        got = {r["word"]: r["count"] for r in text.word_count_normalized(spark, folder).collect()}
+        assert got == dict(want)
