@@ -2,7 +2,7 @@
 segments, and a perceptual map of brands and attributes.
 
 The heavy lifting (aggregating ledger lines and survey answers) runs as Spark jobs with
-partial aggregation. What reaches the driver is bounded by the questionnaire or the
+partial aggregation. What reaches the Spark driver is bounded by the questionnaire or the
 calendar, never by the number of rows: the correspondence analysis decomposes a
 brands-by-attributes table, and the segmentation uses Spark ML's distributed k-means.
 """
@@ -188,7 +188,7 @@ def brand_attribute_correspondence(spark: SparkSession, data_dir: str) -> DataFr
     """Brands and attributes on a two-dimensional perceptual map.
 
     Spark counts positive ratings per (brand, attribute); the resulting table has one
-    cell per mapping entry, so its decomposition runs on the driver.
+    cell per mapping entry, so its decomposition runs on the Spark driver.
     """
     cells = brand_attribute_table(spark, data_dir).toPandas()
     table = cells.pivot_table(index="Brand", columns="Attribute", values="positive", aggfunc="sum", fill_value=0)

@@ -2,7 +2,7 @@
 scores, completeness and segments built on the current submission of each respondent.
 
 The mapping matrix is tiny and fixed by the questionnaire: its entries are bounded by the
-width of the response table, so they are read to the driver once to build the plan
+width of the response table, so they are read to the Spark driver once to build the plan
 (column names to select and the labels to attach). Answers are reshaped with one
 generator over an array of ``(Brand, Attribute, Value)`` structs: a single scan of the
 wide table, no union per question and no join to attach labels.
