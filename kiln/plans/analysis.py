@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.plans.financial import base_from_raw
@@ -86,6 +86,44 @@ def monthly_country_sales_forecast(spark: SparkSession, data_dir: str) -> DataFr
     return forecast_next_month(monthly_country_sales(spark, data_dir))
 
 
+def dense_monthly_sales(monthly: DataFrame) -> DataFrame:
+    """Every country's monthly sales from its first to its last month, missing months as 0."""
+    bounds = monthly.groupBy("Country").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    grid = bounds.select("Country", F.explode(F.sequence("first", "last")).alias("month"))
+    history = monthly.select(F.col("Country").alias("c"), F.col("month").alias("m"), "sales")
+    same = grid["Country"].eqNullSafe(history["c"]) & (grid["month"] == history["m"])
+    return grid.join(history, same, "left").select("Country", "month", F.coalesce("sales", F.lit(0.0)).alias("sales"))
+
+
+def backtest_forecasts(monthly: DataFrame, window_months: int = 12) -> DataFrame:
+    """Mean absolute error of the three forecasts over every month that has a full
+    ``window_months`` of history, each forecast made only from the months before it."""
+    dense = dense_monthly_sales(monthly)
+    before = Window.partitionBy("Country").orderBy("month").rowsBetween(-window_months, -1)
+    ordered = Window.partitionBy("Country").orderBy("month")
+    fitted = dense.select(
+        "Country",
+        "month",
+        "sales",
+        F.count(F.lit(1)).over(before).alias("history"),
+        F.lag("sales", 1).over(ordered).alias("naive"),
+        F.avg("sales").over(before).alias("mean"),
+        (F.regr_intercept("sales", "month").over(before) + F.regr_slope("sales", "month").over(before) * F.col("month")).alias("trend"),
+    ).filter(F.col("history") == window_months)
+    return fitted.groupBy("Country").agg(
+        F.count(F.lit(1)).alias("months_tested"),
+        F.avg(F.abs(F.col("naive") - F.col("sales"))).alias("naive_mae"),
+        F.avg(F.abs(F.col("mean") - F.col("sales"))).alias("trailing_mean_mae"),
+        F.avg(F.abs(F.coalesce("trend", "mean") - F.col("sales"))).alias("trend_mae"),
+    )
+
+
+def monthly_country_sales_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the monthly sales forecasts: for every country, the mean
+    absolute error of the naive, trailing-mean and trend forecasts over its history."""
+    return backtest_forecasts(monthly_country_sales(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- survey analyses
 
 

@@ -22,7 +22,7 @@ def test_forecast_matches_least_squares(spark, sf001):
     for country in countries:
         last = max(m for c, m in monthly if c == country)
         xs = np.arange(last - 11, last + 1, dtype=float)
-        ys = np.array([monthly.get((country, int(x)), 0.0) for x in xs])
+        ys = np.array([monthly.get((country, int(x))) or 0.0 for x in xs])
         slope, intercept = np.polyfit(xs, ys, 1)
         want = intercept + slope * (last + 1)
         got = float(result[country]["trend_forecast"])
@@ -109,3 +109,29 @@ def test_straightlining_on_invented_answers(spark):
     pq.write_table(pa.table(responses), os.path.join(folder, "survey_responses.parquet"))
     rows = [tuple(r) for r in analysis.survey_straightlining(spark, folder).collect()]
     assert rows == [("R_same", "is sturdy", 5, 4)]
+
+
+def test_backtest_matches_brute_force(spark, sf001):
+    monthly = {}
+    for r in analysis.monthly_country_sales(spark, sf001).collect():
+        monthly.setdefault(r["Country"], {})[r["month"]] = r["sales"]
+    result = {r["Country"]: r for r in analysis.monthly_country_sales_backtest(spark, sf001).collect()}
+    for country, series in monthly.items():
+        months = list(range(min(series), max(series) + 1))
+        sales = [series.get(m) or 0.0 for m in months]
+        errors = {"naive": [], "mean": [], "trend": []}
+        for i in range(12, len(months)):
+            xs = np.array(months[i - 12 : i], dtype=float)
+            ys = np.array(sales[i - 12 : i])
+            slope, intercept = np.polyfit(xs, ys, 1)
+            errors["naive"].append(abs(sales[i - 1] - sales[i]))
+            errors["mean"].append(abs(ys.mean() - sales[i]))
+            errors["trend"].append(abs(intercept + slope * months[i] - sales[i]))
+        if not errors["naive"]:
+            assert country not in result
+            continue
+        got = result[country]
+        assert got["months_tested"] == len(errors["naive"])
+        assert math.isclose(got["naive_mae"], np.mean(errors["naive"]), rel_tol=1e-9)
+        assert math.isclose(got["trailing_mean_mae"], np.mean(errors["mean"]), rel_tol=1e-9)
+        assert math.isclose(got["trend_mae"], np.mean(errors["trend"]), rel_tol=1e-6)
