@@ -78,10 +78,13 @@ def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file = per_line.groupBy("file_id").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_lines")
     )
-    earlier = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
+    # The first version of each name comes from a grouped minimum (pre-aggregated per
+    # task), so a name sent very many times is never gathered into one task.
+    first = files.groupBy("file_name").agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
     validity = file_validity(files).select("file_id", F.col("file_ok").alias("header_ok"))
     report = (
-        files.select("file_id", "file_name", "landed_at", (F.row_number().over(earlier) > 1).alias("resend"))
+        files.join(first, "file_name")
+        .select("file_id", "file_name", "landed_at", (F.struct("landed_at", "file_id") != F.col("first")).alias("resend"))
         .join(validity, "file_id")
         .join(per_file, "file_id", "left")
     )
