@@ -43,3 +43,12 @@ def test_survey_reshape_is_one_generator_over_one_scan(spark, sf001):
 def test_word_count_aggregates_partially_before_the_shuffle(spark, sf001):
     plan = text.word_count(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("HashAggregate") >= 2
+
+
+def test_top_words_threshold_reuses_the_word_count_shuffle(spark, sf001):
+    df = text.word_count_top_k(spark, sf001)
+    df.collect()
+    plan = physical(df)
+    final = plan.split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final
