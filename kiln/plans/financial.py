@@ -360,10 +360,16 @@ def stacked_reports(base: DataFrame) -> DataFrame:
     re-aggregates that small cube, so the ledger is scanned and shuffled once.
     """
     cube = country_product_totals(base)
+    # Re-summed cube totals go back to decimal(28,2), so ratios keep the same precision
+    # (ten decimals) as when they are computed from the base directly.
     by_country = cube.groupBy("Country", "YM").agg(
-        F.sum("sales").alias("sales"), F.sum("cogs").alias("cogs"), F.sum("profit").alias("profit")
+        F.sum("sales").cast("decimal(28,2)").alias("sales"),
+        F.sum("cogs").cast("decimal(28,2)").alias("cogs"),
+        F.sum("profit").cast("decimal(28,2)").alias("profit"),
+    )
+    by_product = cube.groupBy("Product", "YM").agg(
+        F.sum("units").alias("units"), F.sum("profit").cast("decimal(28,2)").alias("profit")
     )
-    by_product = cube.groupBy("Product", "YM").agg(F.sum("units").alias("units"), F.sum("profit").alias("profit"))
 
     def stack(name: str, df: DataFrame, entity: str, measure: Column, descending: bool, k: int) -> DataFrame:
         ranked = top_k(df.withColumn("measure", measure), ["YM"], "measure", k, descending)

@@ -96,3 +96,18 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, sf001):
     for ym, got in result.items():
         if ym not in by_month:
             assert got["rows"] == 0 and got["sales_p50"] is None and got["sales_p90"] is None
+
+
+def test_stacked_reports_equal_the_four_single_reports(spark, sf001):
+    stacked = {}
+    for r in fin.financial_reports(spark, sf001).collect():
+        stacked.setdefault(r["report"], set()).add((r["entity"], r["YM"], r["value"], r["top"]))
+    singles = {
+        "top_sales_countries": fin.monthly_top_sales_countries(spark, sf001),
+        "top_profit_ratio_countries": fin.monthly_top_profit_ratio_countries(spark, sf001),
+        "lowest_profit_products": fin.monthly_lowest_profit_products(spark, sf001),
+    }
+    for name, df in singles.items():
+        assert stacked[name] == {tuple(r) for r in df.collect()}
+    units = {(r[0], r[1], f"{r[2]:.2f}" if r[2] is not None else None, r[3]) for r in fin.monthly_top_products(spark, sf001).collect()}
+    assert stacked["top_products"] == units
