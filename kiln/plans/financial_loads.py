@@ -10,7 +10,7 @@ table differs from their landed row count and reloads them whole.
 
 Re-sent files are merged in landing order: each batch computes the winning version of
 every file name among the table's files and the batch's files, and rewrites only the
-month partitions that change (see ``kiln.operators.snapshots``).
+month partitions that change (see ``kiln.operators.merges``).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators.snapshots import partition_filter, replace_partitions
+from kiln.operators.merges import partition_filter, replace_partitions
 from kiln.plans import duckdb_expr as _d
 from kiln.plans.financial import INGEST_COLUMNS, PARTITION_COLUMNS, clean_ledger, file_validity
 from kiln.plans.financial import FINANCIAL_INGEST_SQL

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.text import ctrl_trim
 from kiln.operators.ranking import top_k
-from kiln.operators.snapshots import partition_filter, replace_partitions
+from kiln.operators.merges import partition_filter, replace_partitions
 from kiln.runtime import new_run_dir, new_table_name
 from kiln.sources.files import append_partitioned, read_csv, write_csv
 from kiln.sources.tables import read_survey_table
