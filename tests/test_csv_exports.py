@@ -56,3 +56,13 @@ def test_csv_export_ingests_like_the_table_rows(spark, sf001):
     )
     # NULL is written as an empty unquoted field and '' as a quoted one, as exports do.
     assert got == want
+
+
+def test_csv_export_with_missing_columns_is_rejected(spark):
+    folder = tempfile.mkdtemp(prefix="csv-short-")
+    with open(os.path.join(folder, "export.csv"), "w", newline="", encoding="utf-8") as handle:
+        writer = csv.writer(handle)
+        writer.writerow(["Segment", " Country ", "Product (name)"])
+        writer.writerow(["Government", "Valdoria", "Quill"])
+    with pytest.raises(ValueError, match="lacks columns"):
+        financial.ingest_csv_export(spark, folder, new_table_name("csv_short"), new_run_dir(spark, "csv_short"))
