@@ -151,10 +151,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return rows
 
 
-def remove_passages(documents: DataFrame, benchmark: DataFrame, most_hit: float = 0.2) -> DataFrame:
-    """Documents of which benchmark windows cover at most the share ``most_hit`` of the words."""
-    counted = _with_counts(find_passages(documents, benchmark))
-    return counted.where(F.col("n_hit") <= most_hit * F.col("n_words")).select(*documents.columns)
+def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark window occurs."""
+    return find_passages(documents, benchmark).where(F.size("items") == 0).select(*documents.columns)
 
 
 def _with_counts(found: DataFrame) -> DataFrame:

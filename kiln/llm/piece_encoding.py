@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from kiln.sources.tables import read_table
@@ -201,17 +202,20 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.drop("decoded").mapInArrow(decoded, schema.add("decoded", "string"))
 
 
-def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Token ids of every document, their number, and whether they decode to the same text.
+def with_pieces(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Add ``n_tokens``, ``token_ids`` and ``round_trip``, whether the ids decode to the same
+    text, to ``documents``.
 
     ``model_path`` defaults to the 32,000-piece model in the folder ``TOKENIZER_DIR`` names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     both = decode_pieces(encode_pieces(documents, path), path)
-    return both.selectExpr(
-        "doc_id",
-        "size(token_ids) AS n_tokens",
-        "token_ids",
-        "decoded = coalesce(text, '') AS round_trip",
-    )
+    return both.withColumns(
+        {"n_tokens": F.size("token_ids"), "round_trip": F.col("decoded") == F.coalesce("text", F.lit(""))}
+    ).drop("decoded")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, their number, and whether they decode to the same text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_pieces(documents).select("doc_id", "n_tokens", "token_ids", "round_trip")
