@@ -39,7 +39,9 @@ ANCHOR = 24
 REACH = LENGTH - ANCHOR
 WIDTH = REACH + LENGTH
 # Text whose anchors, and whose contexts, one task takes on.
-BUCKET_BYTES = 24_000_000
+BUCKET_BYTES = 12_000_000
+# Contexts, of whole anchors, that are compared at once.
+SETTLED_TOGETHER = 20_000
 _OUTSIDE = 255  # never occurs in UTF-8
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -194,8 +196,8 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
             origin.clear()
 
         for run, shared, string in merged(runs, WIDTH):
-            # Another anchor begins: no string before it can equal one after it.
-            if shared < ANCHOR:
+            # Where another anchor begins, no string before it can equal one after it.
+            if shared < ANCHOR and len(strings) >= SETTLED_TOGETHER:
                 settle()
             strings.append(string)
             origin.append((run, taken[run]))
@@ -212,8 +214,8 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
 
 
 def _late_strings(strings: list[bytes], docs: list, places: list, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Documents and starts of the 50-byte strings in contexts of one anchor that a smaller
-    document among them also has."""
+    """Documents and starts of the 50-byte strings in sorted contexts that a smaller document
+    among them also has."""
     rows = np.frombuffer(b"".join(strings), np.uint8).reshape(-1, WIDTH)
     doc = np.array([docs[r][i] for r, i in origin])
     spot = np.array([places[r][i] for r, i in origin])
