@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from kiln.llm.batches import RangeHasher, mixed, powers, text_bytes, text_slices
 from kiln.llm.suffix_merge import front_coded, merged
 from kiln.llm.tables import join_counted
+from kiln.runtime import new_run_dir
 from kiln.sources.tables import read_table
 
 LENGTH = 50
@@ -56,17 +57,20 @@ def anchors(data: np.ndarray, offsets: np.ndarray, hasher: RangeHasher) -> tuple
     if len(data) < LENGTH:
         return none, none.astype(np.uint64), none
     hasher.load(data)
-    starts = np.arange(len(data) - ANCHOR + 1)
-    value = hasher.hashes(starts, starts + ANCHOR)
-    least, place, span = value, starts.astype(np.int32), 1
-    # The first smallest hash among the next REACH + 1 positions, by doubling.
+    count = len(data) - ANCHOR + 1
+    value = mixed((hasher.sums[ANCHOR:] - hasher.sums[:-ANCHOR]) * hasher.down[:count])
+    # Leading bits of the hash with the position below them: the minimum over a window is its
+    # first smallest hash. Doubling takes it over the next REACH + 1 positions.
+    bits = np.uint64(count.bit_length())
+    least, span = (value >> bits << bits) | np.arange(count, dtype=np.uint64), 1
     while span < REACH + 1:
         step = min(span, REACH + 1 - span)
-        later = least[step:] < least[:-step]
-        least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
+        least = np.minimum(least[step:], least[:-step])
         span += step
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
-    found = np.unique(place[np.arange(len(least)) + LENGTH <= ends]).astype(np.int64)
+    place = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    place = place[np.arange(len(least)) + LENGTH <= ends]
+    found = place[np.diff(place, prepend=-1) != 0]
     return found, value[found], np.searchsorted(offsets, found, side="right") - 1
 
 
@@ -242,7 +246,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     known = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     size = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = 1 + size // BUCKET_BYTES
-    spans = _repeated_spans(known, _shared_anchors(known, buckets), buckets)
+    path = new_run_dir(documents.sparkSession, "repeated-spans")
+    _repeated_spans(known, _shared_anchors(known, buckets), buckets).write.parquet(path)
+    spans = documents.sparkSession.read.parquet(path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
