@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -29,14 +29,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from kiln.llm.batches import text_slices
 from kiln.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_STRETCHES = 150_000
+REMEMBERED_STRETCHES = 100_000
 
 _NEVER = float("-inf")
 _HEAD = 5
@@ -158,6 +158,11 @@ class PieceVocabulary:
         return b"".join([self.decoded[i] for i in ids]).decode()
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+
+
 def _vocabulary(name: str) -> PieceVocabulary:
     return PieceVocabulary(SparkFiles.get(name))
 
@@ -170,13 +175,9 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                piece = batch.slice(start, 1000)
-                ids = [vocabulary.encode(t.as_py() or "") for t in piece.column("text")]
-                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([*piece.columns, lists], [*piece.schema.names, "token_ids"])
+        for piece in text_slices(batches):
+            lists = _id_lists([vocabulary.encode(t.as_py() or "") for t in piece.column("text")])
+            yield pa.RecordBatch.from_arrays([*piece.columns, lists], [*piece.schema.names, "token_ids"])
 
     schema = documents.drop("token_ids").schema
     return documents.drop("token_ids").mapInArrow(encoded, schema.add("token_ids", ArrayType(IntegerType())))
@@ -209,10 +210,25 @@ def with_pieces(documents: DataFrame, model_path: str | None = None) -> DataFram
     ``model_path`` defaults to the 32,000-piece model in the folder ``TOKENIZER_DIR`` names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    both = decode_pieces(encode_pieces(documents, path), path)
-    return both.withColumns(
-        {"n_tokens": F.size("token_ids"), "round_trip": F.col("decoded") == F.coalesce("text", F.lit(""))}
-    ).drop("decoded")
+    documents.sparkSession.sparkContext.addFile(path)
+    name = os.path.basename(path)
+
+    def checked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Encoding and decoding in one task's process needs one vocabulary in memory.
+        vocabulary = _vocabulary(name)
+        for piece in text_slices(batches):
+            texts = [t or "" for t in piece.column("text").to_pylist()]
+            ids = [vocabulary.encode(t) for t in texts]
+            same = pa.array([vocabulary.decode(i.tolist()) == t for i, t in zip(ids, texts)])
+            counts = pa.array([*map(len, ids)], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*piece.columns, counts, _id_lists(ids), same], [*piece.schema.names, "n_tokens", "token_ids", "round_trip"]
+            )
+
+    rows = documents.drop("n_tokens", "token_ids", "round_trip")
+    schema = documents.drop("n_tokens", "token_ids", "round_trip").schema.add("n_tokens", "integer")
+    schema = schema.add("token_ids", ArrayType(IntegerType())).add("round_trip", "boolean")
+    return rows.mapInArrow(checked, schema)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
