@@ -29,11 +29,10 @@ def spark() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        # Tests run on one machine, so a fresh local folder stands in for the shared one.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kiln-tests-"))
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a fresh local folder stands in for the shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kiln-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
