@@ -35,13 +35,13 @@ def dash_date(c: Column | str) -> Column:
 
 
 # A plain decimal number: digits, optionally a point and more digits ("816.5"; not "1,618").
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def plain_number(c: Column | str) -> Column:
     """Read text that is a plain decimal number as a double; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(PLAIN_NUMBER), c.cast("double"))
+    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
 
 
 def space_split(c: Column | str) -> Column:
@@ -61,7 +61,7 @@ def legacy_space_tokens(c: Column | str) -> Column:
     an empty line gives one empty piece and an all-space line none.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, " +$", "")
+    stripped = F.regexp_replace(c, r" +\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -77,13 +77,3 @@ def normalize_word(piece: Column | str) -> Column:
     """Lower-case a piece by Unicode default case mapping and strip characters that are
     neither letters nor digits (categories L and N) from both ends."""
     return F.regexp_replace(F.lower(_col(piece)), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
-
-
-def normalized_words(c: Column | str) -> Column:
-    """Words regardless of case, kind of white space and surrounding punctuation.
-
-    Split at runs of Unicode white space, lower-case, strip characters that are neither
-    letters nor digits (Unicode categories L and N) from both ends, drop empty results.
-    """
-    pieces = F.split(_col(c), WHITE_SPACE_RUN, -1)
-    return F.filter(F.transform(pieces, normalize_word), lambda w: w != "")

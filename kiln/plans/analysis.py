@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kiln.plans.financial import base_from_raw
 from kiln.plans.ledger_quality import int_text
+from kiln.sources.tables import read_table
 from kiln.plans.survey import (
     RATINGS,
     current_submissions,
@@ -33,14 +34,18 @@ from kiln.functions.text import ctrl_trim
 
 def monthly_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per country and calendar month (``month`` counts months since year 0), from
-    the reporting base; rows without an integer year and month 1-12 are left out."""
+    the reporting base. Rows without an integer year and month 1-12 are left out, and so are
+    months after the last export landed: nothing was sold then yet."""
     base = base_from_raw(spark, data_dir)
     ingested = base.select("Country", "Sales", "YM")
     parts = F.split("YM", "-")
     year, month = int_text(F.get(parts, 0)), int_text(F.get(parts, 1))
+    landed = read_table(spark, data_dir, "export_files").agg(F.max("landed_at").alias("at"))
+    last = landed.select(F.year("at") * 12 + F.month("at") - 1).scalar()
+    plausible = year.between(1, 9999) & month.between(1, 12) & (F.size(parts) == 2)
     dated = ingested.select(
-        "Country", "Sales", F.when((month >= 1) & (month <= 12), year * 12 + month - 1).alias("month")
-    ).filter(F.col("month").isNotNull() & (F.size(F.split("YM", "-")) == 2))
+        "Country", "Sales", F.when(plausible, (year * 12 + month - 1).try_cast("int")).alias("month")
+    ).filter(F.col("month") <= last)
     return dated.groupBy("Country", "month").agg(F.sum("Sales").cast("double").alias("sales"))
 
 

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, LongType
 
 from kiln.plans import duckdb_expr as _d
-from kiln.functions.money import MONEY_TYPE, money_signed, money_unsigned, two_decimals
+from kiln.functions.money import MONEY_TYPE, exact_ratio, money_signed, money_unsigned, ratio_text, two_decimals
 from kiln.functions.text import clean_header, ctrl_trim, dash_date, plain_number
 from kiln.operators.ranking import bottom_k, rank_within, top_k
 from kiln.runtime import new_run_dir, new_table_name
 from kiln.operators.headers import normalize_headers
-from kiln.sources.files import append_partitioned, read_csv, register_partitioned_table
+from kiln.sources.files import append_partitioned, read_csv, read_partitioned, register_partitioned_table
 from kiln.sources.tables import LEDGER_VALUE_COLUMNS, MONEY_COLUMNS, read_table
 
 # The sixteen column names a valid export carries, in file order (compared ignoring case).
@@ -195,7 +195,7 @@ def financial_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     write_ingest(
         spark, read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "ledger_rows"), table, path
     )
-    return spark.table(table).select(*INGEST_COLUMNS)
+    return read_partitioned(spark, table, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
 
 
 def ingest_csv_export(spark: SparkSession, csv_path: str, table: str, path: str) -> None:
@@ -295,18 +295,17 @@ def top_sales_countries(base: DataFrame, k: int = 3, formatted: bool = True) ->
 
 def top_profit_ratio_countries(base: DataFrame, k: int = 3, formatted: bool = True) -> DataFrame:
     """Top ``k`` countries per month by ``sum(Profit) / sum(COGS)`` (cost, not sales)."""
-    ratios = base.groupBy("Country", "YM").agg(
-        F.try_divide(F.sum("Profit"), F.sum("COGS")).alias("Profit_ratio")
-    )
-    ranked = top_k(ratios, ["YM"], "Profit_ratio", k)
-    value = two_decimals("Profit_ratio") if formatted else F.col("Profit_ratio")
+    sums = base.groupBy("Country", "YM").agg(F.sum("Profit").alias("profit"), F.sum("COGS").alias("cogs"))
+    ranked = top_k(sums.withColumn("ratio", exact_ratio("profit", "cogs")), ["YM"], "ratio", k)
+    value = ratio_text("profit", "cogs") if formatted else F.try_divide("profit", "cogs")
     return ranked.select("Country", "YM", value.alias("Profit_ratio"), "top")
 
 
 def top_products(base: DataFrame, k: int = 2) -> DataFrame:
     """Top ``k`` products per month by units sold, ties included; the measure stays a number."""
-    sums = base.groupBy("Product", "YM").agg(F.sum("Units_Sold").alias("Units_Sold_p"))
-    return top_k(sums, ["YM"], "Units_Sold_p", k).select("Product", "YM", "Units_Sold_p", "top")
+    sums = base.groupBy("Product", "YM").agg(exact_units("Units_Sold").alias("units"))
+    ranked = top_k(sums, ["YM"], "units", k)
+    return ranked.select("Product", "YM", F.col("units").cast("double").alias("Units_Sold_p"), "top")
 
 
 def lowest_profit_products(base: DataFrame, k: int = 2, formatted: bool = True) -> DataFrame:
@@ -342,11 +341,16 @@ def monthly_lowest_profit_products_unsigned(spark: SparkSession, data_dir: str)
     return lowest_profit_products(base_from_raw(spark, data_dir, signed=False))
 
 
+def exact_units(units: str) -> Column:
+    """Sum of units as a decimal, so that equal totals are equal in whatever order they add up."""
+    return F.try_sum(F.col(units).try_cast("decimal(38,8)"))
+
+
 def country_product_totals(base: DataFrame) -> DataFrame:
     """Rows and sums per (Country, Product, YM): the small cube every monthly report derives from."""
     return base.groupBy("Country", "Product", "YM").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("Units_Sold").alias("units"),
+        exact_units("Units_Sold").alias("units"),
         F.sum("Sales").cast("decimal(28,2)").alias("sales"),
         F.sum("COGS").cast("decimal(28,2)").alias("cogs"),
         F.sum("Profit").cast("decimal(28,2)").alias("profit"),
@@ -360,30 +364,34 @@ def stacked_reports(base: DataFrame) -> DataFrame:
     re-aggregates that small cube, so the ledger is scanned and shuffled once.
     """
     cube = country_product_totals(base)
-    # Re-summed cube totals go back to decimal(28,2), so ratios keep the same precision
-    # (ten decimals) as when they are computed from the base directly.
     by_country = cube.groupBy("Country", "YM").agg(
         F.sum("sales").cast("decimal(28,2)").alias("sales"),
         F.sum("cogs").cast("decimal(28,2)").alias("cogs"),
         F.sum("profit").cast("decimal(28,2)").alias("profit"),
     )
     by_product = cube.groupBy("Product", "YM").agg(
-        F.sum("units").alias("units"), F.sum("profit").cast("decimal(28,2)").alias("profit")
+        F.try_sum("units").alias("units"), F.sum("profit").cast("decimal(28,2)").alias("profit")
     )
 
-    def stack(name: str, df: DataFrame, entity: str, measure: Column, descending: bool, k: int) -> DataFrame:
+    def stack(
+        name: str, df: DataFrame, entity: str, measure: Column, descending: bool, k: int, value: Column | None = None
+    ) -> DataFrame:
         ranked = top_k(df.withColumn("measure", measure), ["YM"], "measure", k, descending)
         return ranked.select(
             F.lit(name).alias("report"),
             F.col(entity).alias("entity"),
             "YM",
-            two_decimals("measure").alias("value"),
+            (two_decimals("measure") if value is None else value).alias("value"),
             "top",
         )
 
     return (
         stack(REPORT_NAMES[0], by_country, "Country", F.col("sales"), True, 3)
-        .unionByName(stack(REPORT_NAMES[1], by_country, "Country", F.try_divide("profit", "cogs"), True, 3))
+        .unionByName(
+            stack(
+                REPORT_NAMES[1], by_country, "Country", exact_ratio("profit", "cogs"), True, 3, ratio_text("profit", "cogs")
+            )
+        )
         .unionByName(stack(REPORT_NAMES[2], by_product, "Product", F.col("units"), True, 2))
         .unionByName(stack(REPORT_NAMES[3], by_product, "Product", F.col("profit"), False, 2))
     )
@@ -409,8 +417,9 @@ def financial_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_from_table(spark: SparkSession, table: str) -> DataFrame:
     """Stage two of the staged reports: read the ledger table by name through SQL and report."""
+    read_partitioned(spark, table, PARTITION_COLUMNS).createOrReplaceTempView(f"{table}_rows")
     selected = spark.sql(
-        f"SELECT Country, Product, Units_Sold, Sales, COGS, Profit, Year, Month_Number AS Month FROM `{table}`"
+        f"SELECT Country, Product, Units_Sold, Sales, COGS, Profit, Year, Month_Number AS Month FROM `{table}_rows`"
     )
     base = selected.select(
         "Country",
@@ -443,7 +452,7 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     base = base_from_raw(spark, data_dir)
     return base.groupBy("YM").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("Units_Sold").alias("units"),
+        exact_units("Units_Sold").cast("double").alias("units"),
         F.sum("Sales").cast("decimal(28,2)").alias("sales"),
         F.sum("COGS").cast("decimal(28,2)").alias("cogs"),
         F.sum("Profit").cast("decimal(28,2)").alias("profit"),
@@ -452,7 +461,7 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_country_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and totals per country, product and month over the reporting base."""
-    return country_product_totals(base_from_raw(spark, data_dir))
+    return country_product_totals(base_from_raw(spark, data_dir)).withColumn("units", F.col("units").cast("double"))
 
 
 def monthly_country_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:

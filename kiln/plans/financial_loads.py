@@ -23,7 +23,7 @@ from kiln.plans import duckdb_expr as _d
 from kiln.plans.financial import INGEST_COLUMNS, PARTITION_COLUMNS, clean_ledger, file_validity
 from kiln.plans.financial import FINANCIAL_INGEST_SQL
 from kiln.runtime import new_run_dir, new_table_name
-from kiln.sources.files import append_partitioned
+from kiln.sources.files import append_partitioned, read_partitioned
 from kiln.sources.tables import read_table
 
 
@@ -91,7 +91,7 @@ def financial_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFram
     ingest_new_files(spark, files, ledger, table, path, landed_until=median_landing)
     ingest_new_files(spark, files, ledger, table, path)
     ingest_new_files(spark, files, ledger, table, path)
-    return spark.table(table).select(*INGEST_COLUMNS)
+    return read_partitioned(spark, table, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
 
 
 # --------------------------------------------------------------------------- re-sent files
@@ -161,7 +161,7 @@ def financial_resend_upsert(spark: SparkSession, data_dir: str, batches: int = 3
             batch = batch.filter(F.col("landed_at") <= F.lit(upper))
         merge_file_versions(spark, table, root, files, ledger, batch.select("file_id"))
         lower = upper if upper is not None else lower
-    return spark.table(table).select(*INGEST_COLUMNS)
+    return read_partitioned(spark, table, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -7,7 +7,7 @@ so a file holding a large share of all rows sends one partial row per task, not
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -22,14 +22,16 @@ from kiln.plans.financial import (
     file_validity,
 )
 from kiln.runtime import new_run_dir, new_table_name, session_time_zone
-from kiln.sources.files import register_partitioned_table
+from kiln.sources.files import path_exists, register_partitioned_table
 from kiln.sources.tables import MONEY_COLUMNS, read_table
 
 
 def int_text(c: Column | str) -> Column:
-    """Trimmed text read as an integer when it is one; otherwise NULL."""
+    """Trimmed text read as an integer when it is one, however long; otherwise NULL. Beyond 36
+    digits only the sign and "very large" are kept, which is enough to compare."""
     t = ctrl_trim(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
+    huge = F.when(t.startswith("-"), F.lit(f"-{10**36}")).otherwise(F.lit(f"{10**36}"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), F.coalesce(t.try_cast("decimal(36,0)"), huge.cast("decimal(37,0)")))
 
 
 def ledger_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,21 +111,21 @@ def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("clean_country", ctrl_trim("raw_country"))
     )
-    same_clean = Window.partitionBy("clean_country")
-    return spellings.select(
-        "raw_country", "clean_country", "rows", F.count(F.lit(1)).over(same_clean).cast("bigint").alias("variants")
+    # A count and a join: a window would bring all spellings of one name into one task.
+    variants = spellings.groupBy(F.col("clean_country").alias("name")).agg(F.count(F.lit(1)).alias("variants"))
+    return spellings.join(variants, F.col("clean_country") == F.col("name")).select(
+        "raw_country", "clean_country", "rows", "variants"
     )
 
 
 def is_calendar_date(text: Column) -> Column:
     """True when ``text`` is ``y/m/d`` integers forming a real calendar date."""
     parts = F.split(text, "/")
-    y, m, d = (F.get(parts, i) for i in range(3))
-    shaped = text.rlike(r"^[0-9]{1,4}/[0-9]{1,2}/[0-9]{1,2}$")
-    yi, mi, di = y.cast("int"), m.cast("int"), d.cast("int")
-    month_ok = (yi >= 1) & (mi >= 1) & (mi <= 12) & (di >= 1)
-    last_day = F.dayofmonth(F.last_day(F.make_date(yi, mi, F.lit(1))))
-    return F.when(shaped & month_ok, di <= last_day).otherwise(F.lit(False))
+    y, m, d = (F.get(parts, i).try_cast("decimal(38,0)") for i in range(3))
+    leap = (y % 4 == 0) & ((y % 100 != 0) | (y % 400 == 0))
+    last_day = F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
+    real = (y >= 1) & m.between(1, 12) & (d >= 1) & (d <= last_day)
+    return F.coalesce(text.rlike(r"^[0-9]+/[0-9]+/[0-9]+\z") & real, F.lit(False))
 
 
 def quarantine_reasons(ledger_rows: DataFrame, validity: DataFrame) -> DataFrame:
@@ -155,7 +157,12 @@ def quarantine_reasons(ledger_rows: DataFrame, validity: DataFrame) -> DataFrame
     return flagged.select(*joined.columns, reasons.alias("reasons"))
 
 
-QUARANTINE_SCHEMA = StructType(INGEST_SCHEMA.fields[:-2] + [StructField("reasons", ArrayType(StringType()))] + INGEST_SCHEMA.fields[-2:])
+QUARANTINE_SCHEMA = StructType(
+    INGEST_SCHEMA.fields[:-2]
+    + [StructField(f"Raw_{c}", StringType()) for c in PARTITION_COLUMNS]
+    + [StructField("reasons", ArrayType(StringType()))]
+    + INGEST_SCHEMA.fields[-2:]
+)
 
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,14 +186,16 @@ def split_ledger(spark: SparkSession, export_files: DataFrame, ledger_rows: Data
     classified = quarantine_reasons(ledger_rows, file_validity(export_files))
     status = F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean")).alias("status")
     rows = classified.select(*clean_columns(), "reasons", status)
-    ordered = rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields[:-2]], "status", *PARTITION_COLUMNS)
+    # Quarantined rows have whatever text they came with, so it doesn't name their folders.
+    folders = [F.when(F.col("status") == "clean", F.col(c)).otherwise("all").alias(c) for c in PARTITION_COLUMNS]
+    original = [F.col(c).alias(f"Raw_{c}") for c in PARTITION_COLUMNS]
+    ordered = rows.select(*[f.name for f in INGEST_SCHEMA.fields[:-2]], *original, "reasons", "status", *folders)
     parts = ["status", *PARTITION_COLUMNS]
     ordered.hint("rebalance", *parts).write.format("parquet").partitionBy(*parts).save(run)
-    written = {seg for f in spark.read.parquet(run).inputFiles() for seg in f.split("/") if seg.startswith("status=")}
     tables = {}
     for name, schema in [("clean", INGEST_SCHEMA), ("quarantined", QUARANTINE_SCHEMA)]:
         folder = f"{run}/status={name}"
-        if f"status={name}" not in written:
+        if not path_exists(spark, folder):
             spark.createDataFrame([], schema).write.format("parquet").partitionBy(*PARTITION_COLUMNS).save(folder)
         tables[name] = new_table_name(f"ledger_{name}")
         register_partitioned_table(spark, tables[name], folder, schema, PARTITION_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -23,6 +24,7 @@ from kiln.runtime import new_run_dir, new_table_name
 from kiln.sources.tables import read_table
 
 CORRUPT = "_corrupt_record"
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ACCESS = StructType([StructField("type", StringType()), StructField("isAllowed", BooleanType())])
 ITEM = StructType(
@@ -55,12 +57,20 @@ def size_or_zero(c: Column | str) -> Column:
 
 def parse_exports(exports: DataFrame) -> DataFrame:
     """Exports with ``doc`` (the parsed document) and ``valid_json``."""
-    doc = F.from_json(
-        "body", EXPORT_DOCUMENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    )
-    parsed = exports.select("export_id", "exported_at", "host", doc.alias("doc"))
-    valid = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    return parsed.withColumn("valid_json", F.coalesce(valid, F.lit(False)))
+    doc = F.from_json("body", EXPORT_DOCUMENT, STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT})
+    valid = is_json_object(F.col("body")).alias("valid_json")
+    return exports.select("export_id", "exported_at", "host", doc.alias("doc"), valid)
+
+
+def is_json_object(body: Column) -> Column:
+    """Whether ``body`` is one well-formed JSON object and nothing else.
+
+    Tested apart from the schema: a field of an unexpected type makes its own value NULL, not
+    the document malformed.
+    """
+    members = F.from_json(body, MapType(StringType(), StringType()), STRICT_JSON)
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(members.isNotNull() & single & F.btrim(body, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
 def valid_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,13 +66,14 @@ def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words with ties (rank 1, 1, 3 ...).
 
-    The k-th largest count is found with a bounded top-k (each task keeps k rows) and
-    used as a scalar threshold; ranking then runs on the few surviving rows only.
+    Only the at most ``k`` largest distinct counts are ranked, by how many words have a larger
+    one. They are then joined to the words, so any number of tied words stays spread out.
     """
-    kth = counts.select("count").orderBy(F.col("count").desc()).limit(k).agg(F.min("count"))
-    survivors = counts.filter(F.col("count") >= F.coalesce(kth.scalar(), F.lit(0)))
-    ranked = survivors.withColumn("rank", F.rank().over(Window.orderBy(F.col("count").desc())).cast("int"))
-    return ranked.select("word", "count", "rank")
+    largest = counts.groupBy("count").agg(F.count(F.lit(1)).alias("words")).orderBy(F.col("count").desc()).limit(k)
+    above = Window.orderBy(F.col("count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = largest.withColumn("rank", (F.coalesce(F.sum("words").over(above), F.lit(0)) + 1).cast("int"))
+    ranks = ranks.where(F.col("rank") <= k).select("count", "rank")
+    return counts.join(F.broadcast(ranks), "count").select("word", "count", "rank")
 
 
 def word_count_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def read_lines(spark: SparkSession, path: str, with_file: bool = True) -> DataFrame:
@@ -73,17 +73,37 @@ def read_json_documents(
     return spark.read.schema(schema).option("multiLine", True).option("mode", mode).json(path)
 
 
+# Spark stores an empty partition value like a missing one. Partition text is trimmed, so one
+# space can stand for an empty value in folder names.
+BLANK_PARTITION = " "
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever file system it names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def append_partitioned(
     df: DataFrame, table: str, path: str, partition_by: Sequence[str]
 ) -> None:
     """Append ``df`` to catalog table ``table`` stored as Parquet at ``path``, partitioned by
     ``partition_by``; the table is created on first use.
 
-    Rows are rebalanced by the partition columns before the write so each table partition
-    gets few files, while adaptive execution still splits a partition that is too large.
+    A later application, whose catalog doesn't know the table yet, first declares it over the
+    existing folder, so earlier loads stay. Rows are rebalanced by the partition columns
+    before the write so each table partition gets few files, while adaptive execution still
+    splits a partition that is too large.
     """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table) and path_exists(spark, path):
+        fields = [f for f in df.schema.fields if f.name not in partition_by]
+        schema = StructType(fields + [df.schema[p] for p in partition_by])
+        register_partitioned_table(spark, table, path, schema, partition_by)
+    kept = {p: F.when(F.col(p) == "", BLANK_PARTITION).otherwise(F.col(p)) for p in partition_by if df.schema[p].dataType == StringType()}
     (
-        df.hint("rebalance", *partition_by)
+        df.withColumns(kept)
+        .hint("rebalance", *partition_by)
         .write.mode("append")
         .format("parquet")
         .partitionBy(*partition_by)
@@ -92,6 +112,13 @@ def append_partitioned(
     )
 
 
+def read_partitioned(spark: SparkSession, table: str, partition_by: Sequence[str]) -> DataFrame:
+    """A table written by ``append_partitioned``, with its empty partition values back."""
+    stored = spark.table(table)
+    blank = {p: F.when(F.col(p) == BLANK_PARTITION, "").otherwise(F.col(p)) for p in partition_by}
+    return stored.withColumns(blank)
+
+
 def register_partitioned_table(
     spark: SparkSession,
     table: str,

@@ -13,7 +13,8 @@ from kiln.functions.text import (
     ctrl_trim,
     dash_date,
     legacy_space_tokens,
-    normalized_words,
+    WHITE_SPACE_RUN,
+    normalize_word,
     plain_number,
     space_tokens,
 )
@@ -111,12 +112,14 @@ def test_tokens(spark):
     lines = ["Hi hi,", " a  b ", "", "   ", None]
     assert one_column(spark, lines, space_tokens) == [["Hi", "hi,"], ["a", "b"], [], [], None]
     assert one_column(spark, lines, legacy_space_tokens) == [["Hi", "hi,"], ["", "a", "", "b"], [""], [], None]
+    assert one_column(spark, ["hello \r"], legacy_space_tokens) == [["hello", "\r"]]
 
 
 def test_normalized_words(spark):
     # Made-up lines mixing case, punctuation, tabs and no-break spaces.
     lines = ["Word, word\tWORD.", "«Élan» don't", "--", "x-ray 42!"]
-    got = one_column(spark, lines, normalized_words)
+    pieces = lambda c: F.transform(F.split(c, WHITE_SPACE_RUN, -1), normalize_word)
+    got = one_column(spark, lines, lambda c: F.filter(pieces(c), lambda w: w != ""))
     assert got == [["word", "word", "word"], ["élan", "don't"], [], ["x-ray", "42"]]
 
 
