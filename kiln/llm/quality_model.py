@@ -181,7 +181,7 @@ def quality_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1) to ``documents``, which has ``text`` and any other columns.
 
     ``labelled`` has ``doc_id``, ``text`` and ``label`` (1 is good). Word vectors come from all
-    of ``documents``; the network is fitted on at most ``TRAINING_ROWS`` labelled rows.
+    of ``documents``; the network is fitted on about ``TRAINING_ROWS`` labelled rows.
     """
     spark = documents.sparkSession
     vectors = spark.sparkContext.broadcast(word_vectors(documents))

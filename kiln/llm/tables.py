@@ -36,5 +36,8 @@ def labelled_text(documents: DataFrame, labels: DataFrame, label: str) -> DataFr
 
 
 def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """The ``size`` rows with the smallest key hashes, the same ones in every run."""
-    return rows.orderBy(F.xxhash64(key), key).limit(size)
+    """About ``size`` rows chosen by the hash of their key, the same ones in every run, or all
+    rows if there are fewer. Each row is judged by itself, so nothing is gathered or sorted."""
+    share = min(1.0, size / max(1, rows.count()))
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
+    return rows.where(place < int(share * (1 << 30)))

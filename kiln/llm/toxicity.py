@@ -159,7 +159,7 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1) to ``documents`` (``doc_id``, ``text`` and any other columns).
 
     ``labelled`` has ``doc_id``, ``text`` and ``label`` (1 is toxic). All of its rows are
-    counted. The logistic curve is fitted on at most ``CALIBRATION_ROWS`` rows of one fifth,
+    counted. The logistic curve is fitted on about ``CALIBRATION_ROWS`` rows of one fifth,
     scored by models of the other four, so that it has only seen evidence from unseen texts.
     """
     fold = id_remainder("doc_id", 5)
