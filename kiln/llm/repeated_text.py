@@ -191,11 +191,14 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
             found, spans = _union(doc, spans[:, 0], spans[:, 1])
             return pa.Table.from_batches([_batch(_packed(found, spans), ["doc_id", "spans"])])
         runs = [*zip(table["shared"].to_pylist(), table["rest"].to_pylist())]
-        taken, strings, origin, late = [0] * len(runs), [], [], []
+        # Number of each run's next string among the strings of all runs.
+        number = np.cumsum([0, *map(len, docs)]).tolist()
+        docs, places = np.concatenate(docs), np.concatenate(places)
+        strings, origin, late = [], [], []
 
         def settle() -> None:
             if len(origin) > 1:
-                late.append(_late_strings(strings, docs, places, np.array(origin)))
+                late.append(_late_strings(strings, docs[origin], places[origin]))
             strings.clear()
             origin.clear()
 
@@ -204,8 +207,8 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
             if shared < ANCHOR and len(strings) >= SETTLED_TOGETHER:
                 settle()
             strings.append(string)
-            origin.append((run, taken[run]))
-            taken[run] += 1
+            origin.append(number[run])
+            number[run] += 1
         settle()
         doc, start = (np.concatenate([x[k] for x in late] or [np.zeros(0, np.int64)]) for k in (0, 1))
         found, spans = _union(doc, start, start + LENGTH)
@@ -217,12 +220,10 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
     return found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
 
-def _late_strings(strings: list[bytes], docs: list, places: list, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _late_strings(strings: list[bytes], doc: np.ndarray, spot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Documents and starts of the 50-byte strings in sorted contexts that a smaller document
     among them also has."""
     rows = np.frombuffer(b"".join(strings), np.uint8).reshape(-1, WIDTH)
-    doc = np.array([docs[r][i] for r, i in origin])
-    spot = np.array([places[r][i] for r, i in origin])
     if (doc == doc[0]).all():
         return doc[:0], spot[:0]
     rows = np.concatenate((rows[:, LENGTH:], rows[:, :LENGTH]), 1)

@@ -49,10 +49,15 @@ def merged(runs: list[tuple[bytes, bytes]], width: int) -> Iterator[tuple[int, i
             return (one, other) if known > same else (other, one)
         if known < 0:
             return one, other
-        x, y = strings[one], strings[other]
-        while known < width and x[known] == y[known]:
-            known += 1
-        if known == width or x[known] < y[known]:
+        x, y = strings[one][known:], strings[other][known:]
+        if x == y:
+            shared[other] = width
+            return one, other
+        if x[0] == y[0]:
+            # The highest differing bit of the rests as numbers lies in their first differing byte.
+            differing = int.from_bytes(x, "big") ^ int.from_bytes(y, "big")
+            known = width - (differing.bit_length() + 7) // 8
+        if x < y:
             shared[other] = known
             return one, other
         shared[one] = known
@@ -67,5 +72,10 @@ def merged(runs: list[tuple[bytes, bytes]], width: int) -> Iterator[tuple[int, i
         shared[best], strings[best] = next(sources[best], end)
         node = (best + leaves) >> 1
         while node:
-            best, losers[node] = play(best, losers[node])
+            # Most meetings are decided by the known prefixes alone.
+            other = losers[node]
+            if shared[best] < shared[other]:
+                best, losers[node] = other, best
+            elif shared[best] == shared[other]:
+                best, losers[node] = play(best, other)
             node >>= 1
