@@ -1,82 +1,60 @@
 """Repeatable ledger loads: incremental ingest of new export files, and keeping only the
 latest version of files that were sent more than once.
 
-Incremental ingest records loaded files in the table itself: a file counts as loaded
-when its rows are in the table, and each run appends its files in one Spark write, whose
-job commit makes rows visible all at once. A run that stops before its commit leaves no
-rows behind, so the next run loads those files again. A run lost during the commit
-itself can leave part of a file visible; the next run finds files whose row count in the
-table differs from their landed row count and reloads them whole.
-
-Re-sent files are merged in landing order: each batch computes the winning version of
-every file name among the table's files and the batch's files, and rewrites only the
-month partitions that change (see ``kiln.operators.merges``).
+Every run writes the rows and the list of its files, and publishes both in one step (see
+``kiln.sources.loads``). The list says which files are loaded, so a run costs as much as its new
+files, and a stopped run is repeated without losing or doubling a row.
+
+A re-sent file hides its earlier versions from the moment when its load is published;
+``drop_superseded`` then rewrites the table without them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators.merges import partition_filter, replace_partitions
 from kiln.plans import duckdb_expr as _d
-from kiln.plans.financial import INGEST_COLUMNS, PARTITION_COLUMNS, clean_ledger, file_validity
-from kiln.plans.financial import FINANCIAL_INGEST_SQL
-from kiln.runtime import new_run_dir, new_table_name
-from kiln.sources.files import append_partitioned, read_partitioned
+from kiln.plans.financial import (
+    FINANCIAL_INGEST_SQL,
+    INGEST_COLUMNS,
+    INGEST_SCHEMA,
+    PARTITION_COLUMNS,
+    clean_ledger,
+    file_validity,
+)
+from kiln.runtime import new_run_dir
+from kiln.sources.loads import loaded_files, loaded_rows, publish_load
 from kiln.sources.tables import read_table
 
 
-def loaded_file_ids(spark: SparkSession, table: str) -> DataFrame | None:
-    """The distinct file ids already in ``table``, or None when it does not exist yet."""
-    if not spark.catalog.tableExists(table):
-        return None
-    return spark.table(table).select("file_id").distinct()
+def valid_files(export_files: DataFrame) -> DataFrame:
+    """``file_id``, ``file_name`` and ``landed_at`` of files whose headers are as expected."""
+    valid = file_validity(export_files).filter("file_ok").select("file_id")
+    return export_files.select("file_id", "file_name", "landed_at").join(valid, "file_id", "left_semi")
+
+
+def _load(spark: SparkSession, root: str, files: DataFrame, ledger_rows: DataFrame) -> None:
+    """Publish one load of ``files``, unless there are none."""
+    if files.isEmpty():
+        return
+    cleaned = clean_ledger(ledger_rows).select(*INGEST_COLUMNS)
+    publish_load(spark, root, files, lambda listed: cleaned.join(listed, "file_id", "left_semi"), PARTITION_COLUMNS)
 
 
 def ingest_new_files(
     spark: SparkSession,
     export_files: DataFrame,
     ledger_rows: DataFrame,
-    table: str,
-    path: str,
-    landed_until: F.Column | None = None,
+    root: str,
+    landed_until: Column | None = None,
 ) -> None:
-    """Bring ``table`` up to date with the valid files landed so far.
-
-    Files whose rows are partly in the table (a run lost during its commit) are
-    reloaded whole by rewriting the partitions holding them; files not in the table are
-    appended. ``landed_until`` optionally limits the run to files landed up to that time,
-    as a scheduled run sees only the files landed so far.
-    """
-    valid = file_validity(export_files.select("file_id", "file_name", "headers", "landed_at"))
-    todo = valid.filter("file_ok").select("file_id")
+    """Load the valid files that the table at ``root`` lacks; with ``landed_until``, only those
+    that landed up to that time, as a scheduled run sees them."""
+    files = valid_files(export_files)
     if landed_until is not None:
-        landed = export_files.filter(F.col("landed_at") <= landed_until).select("file_id")
-        todo = todo.join(landed, "file_id", "left_semi")
-    cleaned = clean_ledger(ledger_rows)
-    if spark.catalog.tableExists(table):
-        stored = spark.table(table)
-        loaded = stored.groupBy("file_id").agg(F.count(F.lit(1)).alias("stored"))
-        expected = ledger_rows.join(todo, "file_id", "left_semi").groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("expected")
-        )
-        partial = loaded.join(expected, "file_id").filter(F.col("stored") != F.col("expected")).select("file_id")
-        repair = cleaned.join(partial, "file_id", "left_semi").select(*INGEST_COLUMNS)
-        touched = (
-            stored.join(partial, "file_id", "left_semi").select(*PARTITION_COLUMNS)
-            .unionByName(repair.select(*PARTITION_COLUMNS))
-            .distinct()
-        )
-        affected = [tuple(r) for r in touched.collect()]
-        if affected:
-            kept = stored.filter(partition_filter(PARTITION_COLUMNS, affected)).join(partial, "file_id", "left_anti")
-            replace_partitions(
-                spark, table, kept.select(*INGEST_COLUMNS).unionByName(repair), f"{path}_repairs", PARTITION_COLUMNS, affected
-            )
-        todo = todo.join(loaded.select("file_id"), "file_id", "left_anti")
-    rows = cleaned.join(todo, "file_id", "left_semi").select(*INGEST_COLUMNS)
-    append_partitioned(rows, table, path, PARTITION_COLUMNS)
+        files = files.filter(F.col("landed_at") <= landed_until)
+    _load(spark, root, files.join(loaded_files(spark, root), "file_id", "left_anti"), ledger_rows)
 
 
 def financial_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,62 +63,44 @@ def financial_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFram
     Returns the table's final content, which equals one full ingest."""
     files = read_table(spark, data_dir, "export_files")
     ledger = read_table(spark, data_dir, "ledger_rows")
-    table = new_table_name("ledger_incremental")
-    path = new_run_dir(spark, "financial_ingest_incremental")
+    root = new_run_dir(spark, "financial_ingest_incremental")
     median_landing = files.agg(F.percentile_approx("landed_at", 0.5)).scalar()
-    ingest_new_files(spark, files, ledger, table, path, landed_until=median_landing)
-    ingest_new_files(spark, files, ledger, table, path)
-    ingest_new_files(spark, files, ledger, table, path)
-    return read_partitioned(spark, table, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
+    ingest_new_files(spark, files, ledger, root, landed_until=median_landing)
+    ingest_new_files(spark, files, ledger, root)
+    ingest_new_files(spark, files, ledger, root)
+    return loaded_rows(spark, root, INGEST_SCHEMA, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
 
 
 # --------------------------------------------------------------------------- re-sent files
 
 
+def latest_versions(files: DataFrame) -> DataFrame:
+    """Of the files with one name, the one that landed last (then the larger ``file_id``)."""
+    latest = F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
+    return files.join(files.groupBy("file_name").agg(latest).select("file_id"), "file_id", "left_semi")
+
+
 def merge_file_versions(
-    spark: SparkSession,
-    table: str,
-    root: str,
-    export_files: DataFrame,
-    ledger_rows: DataFrame,
-    batch_file_ids: DataFrame,
+    spark: SparkSession, root: str, export_files: DataFrame, ledger_rows: DataFrame, batch_file_ids: DataFrame
 ) -> None:
-    """Merge one batch of landed files into ``table``, keeping per file name only the
-    rows of its winning valid version (latest ``landed_at``, then larger ``file_id``).
-
-    Only the partitions holding rows of superseded versions or rows of new winners are
-    rewritten (``replace_partitions``). Files already in the table are never added
-    again, so repeating a merge after a failure changes nothing.
-    """
-    catalog = file_validity(export_files.select("file_id", "file_name", "headers", "landed_at")).join(
-        export_files.select("file_id", "landed_at"), "file_id"
-    )
-    incoming = catalog.filter("file_ok").join(batch_file_ids, "file_id", "left_semi")
-    if not spark.catalog.tableExists(table):
-        winners = incoming.groupBy("file_name").agg(
-            F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
-        )
-        rows = clean_ledger(ledger_rows).join(winners.select("file_id"), "file_id", "left_semi")
-        append_partitioned(rows.select(*INGEST_COLUMNS), table, f"{root}/initial", PARTITION_COLUMNS)
-        return
-    stored = spark.table(table)
-    present_ids = stored.select("file_id").distinct()
-    present = catalog.join(present_ids, "file_id", "left_semi")
-    winners = present.unionByName(incoming).groupBy("file_name").agg(
-        F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
-    ).select("file_id")
-    losers = present.select("file_id").join(winners, "file_id", "left_anti")
-    new_ids = incoming.select("file_id").join(winners, "file_id", "left_semi").join(present_ids, "file_id", "left_anti")
-    added = clean_ledger(ledger_rows).join(new_ids, "file_id", "left_semi").select(*INGEST_COLUMNS)
-    touched = (
-        stored.join(losers, "file_id", "left_semi").select(*PARTITION_COLUMNS)
-        .unionByName(added.select(*PARTITION_COLUMNS))
-        .distinct()
-    )
-    affected = [tuple(r) for r in touched.collect()]
-    kept = stored.filter(partition_filter(PARTITION_COLUMNS, affected)).join(losers, "file_id", "left_anti")
-    content = kept.select(*INGEST_COLUMNS).unionByName(added)
-    replace_partitions(spark, table, content, root, PARTITION_COLUMNS, affected)
+    """Merge one batch of landed files into the table at ``root``: load those that are the latest
+    valid version of their name. Repeating a merge changes nothing."""
+    incoming = valid_files(export_files).join(batch_file_ids, "file_id", "left_semi")
+    loaded = loaded_files(spark, root)
+    latest = latest_versions(loaded.unionByName(incoming).dropDuplicates(["file_id"]))
+    _load(spark, root, latest.join(loaded, "file_id", "left_anti"), ledger_rows)
+
+
+def latest_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the latest version of every file in the table at ``root``."""
+    rows = loaded_rows(spark, root, INGEST_SCHEMA, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
+    return rows.join(latest_versions(loaded_files(spark, root)), "file_id", "left_semi")
+
+
+def drop_superseded(spark: SparkSession, root: str) -> None:
+    """Rewrite the table at ``root`` with the latest version of every file only, as one load."""
+    rows, files = latest_rows(spark, root), latest_versions(loaded_files(spark, root))
+    publish_load(spark, root, files, lambda _: rows, PARTITION_COLUMNS, replaces=True)
 
 
 def financial_resend_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -148,20 +108,20 @@ def financial_resend_upsert(spark: SparkSession, data_dir: str, batches: int = 3
     landing-time quantiles, and return the final table: one version per file name."""
     files = read_table(spark, data_dir, "export_files")
     ledger = read_table(spark, data_dir, "ledger_rows")
-    table = new_table_name("ledger_versions")
     root = new_run_dir(spark, "financial_resend_upsert")
     cuts = [i / batches for i in range(1, batches)]
     bounds = files.agg(F.percentile_approx("landed_at", cuts)).first()[0] if cuts else []
     lower = None
-    for upper in list(bounds) + [None]:
+    for upper in [*(bounds or []), None]:
         batch = files
         if lower is not None:
             batch = batch.filter(F.col("landed_at") > F.lit(lower))
         if upper is not None:
             batch = batch.filter(F.col("landed_at") <= F.lit(upper))
-        merge_file_versions(spark, table, root, files, ledger, batch.select("file_id"))
+        merge_file_versions(spark, root, files, ledger, batch.select("file_id"))
         lower = upper if upper is not None else lower
-    return read_partitioned(spark, table, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
+    drop_superseded(spark, root)
+    return loaded_rows(spark, root, INGEST_SCHEMA, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from kiln.plans import financial_loads
+from kiln.plans.financial import EXPECTED_HEADERS, INGEST_SCHEMA, PARTITION_COLUMNS
+from kiln.runtime import new_run_dir
+from kiln.sources.loads import loaded_rows
+from kiln.sources.tables import LEDGER_VALUE_COLUMNS, read_table
 from tests.compare import assert_same
 
 
@@ -21,40 +31,63 @@ def test_resend_merge_on_odd_rows(spark, odd_dir):
     assert_same(result, odd_dir, financial_loads.FINANCIAL_RESEND_UPSERT_SQL)
 
 
-def test_repeating_a_merge_changes_nothing(spark, sf001):
-    from kiln.runtime import new_run_dir, new_table_name
-    from kiln.sources.tables import read_table
-
-    files = read_table(spark, sf001, "export_files")
-    ledger = read_table(spark, sf001, "ledger_rows")
-    table = new_table_name("versions_repeat")
+def test_repeating_a_merge_changes_nothing(spark, sf0001):
+    files, ledger = read_table(spark, sf0001, "export_files"), read_table(spark, sf0001, "ledger_rows")
     root = new_run_dir(spark, "versions_repeat")
     for _ in range(3):
-        financial_loads.merge_file_versions(spark, table, root, files, ledger, files.select("file_id"))
-    result = spark.table(table).select(*financial_loads.INGEST_COLUMNS)
-    assert_same(result, sf001, financial_loads.FINANCIAL_RESEND_UPSERT_SQL)
-
-
-def test_partly_loaded_file_is_reloaded_whole(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from kiln.plans.financial import PARTITION_COLUMNS, ingested_rows
-    from kiln.runtime import new_run_dir, new_table_name
-    from kiln.sources.files import append_partitioned
-    from kiln.sources.tables import read_table
-
-    files = read_table(spark, sf001, "export_files")
-    ledger = read_table(spark, sf001, "ledger_rows")
-    table = new_table_name("ledger_partial")
-    path = new_run_dir(spark, "ledger_partial")
-    # A lost commit left every other line of one file in the table.
-    first = ingested_rows(files, ledger).select("file_id").orderBy("file_id").first()[0]
-    partial = ingested_rows(files, ledger).filter((F.col("file_id") == first) & (F.col("line_no") % 2 == 0))
-    append_partitioned(partial, table, path, PARTITION_COLUMNS)
-    financial_loads.ingest_new_files(spark, files, ledger, table, path)
-    financial_loads.ingest_new_files(spark, files, ledger, table, path)
-    result = spark.table(table).select(*financial_loads.INGEST_COLUMNS)
-    assert_same(result, sf001, financial_loads.FINANCIAL_INGEST_INCREMENTAL_SQL)
+        financial_loads.merge_file_versions(spark, root, files, ledger, files.select("file_id"))
+    assert_same(financial_loads.latest_rows(spark, root), sf0001, financial_loads.FINANCIAL_RESEND_UPSERT_SQL)
+
+
+# Export files and rows made up for the tests below: file 3 re-sends file 1.
+FILES = [(1, "a.csv", 1), (2, "b.csv", 2), (3, "a.csv", 3)]
+ROWS = [(1, 2, "2024"), (1, 3, ""), (2, 2, "9" * 360), (2, 2, "9" * 360), (3, 2, None)]
+
+
+def small_exports(spark):
+    landed = [(i, n, datetime(2024, 1, day), EXPECTED_HEADERS) for i, n, day in FILES]
+    files = spark.createDataFrame(landed, "file_id long, file_name string, landed_at timestamp, headers array<string>")
+    ledger = spark.createDataFrame(ROWS, "file_id long, line_no long, year string")
+    others = [c for c in LEDGER_VALUE_COLUMNS if c != "year"]
+    return files, ledger.withColumns({c: F.lit("1") for c in others})
+
+
+def stored(rows):
+    return sorted(((r.file_id, r.line_no, r.Year) for r in rows.collect()), key=repr)
+
+
+@pytest.mark.parametrize("stopped_at", ["files", "rows", "loads"])
+def test_a_stopped_load_is_repeated_without_loss_or_doubling(spark, monkeypatch, stopped_at):
+    files, ledger = small_exports(spark)
+    root = new_run_dir(spark, "stopped_load")
+    financial_loads.ingest_new_files(spark, files.where("file_id = 1"), ledger, root)
+    write = DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        if stopped_at != "loads" or not path.endswith("/loads"):
+            write(self, path, *args, **kwargs)
+        if f"/{stopped_at}" in path[len(root):]:
+            raise InterruptedError(path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(InterruptedError):
+            financial_loads.ingest_new_files(spark, files, ledger, root)
+    rows = lambda: loaded_rows(spark, root, INGEST_SCHEMA, PARTITION_COLUMNS)
+    assert stored(rows()) == sorted(ROWS[:2], key=repr)
+    for _ in range(2):
+        financial_loads.ingest_new_files(spark, files, ledger, root)
+        assert stored(rows()) == sorted(ROWS, key=repr)
+
+
+def test_a_resent_file_replaces_its_earlier_version(spark):
+    files, ledger = small_exports(spark)
+    root = new_run_dir(spark, "resent_file")
+    for file_id in (1, 2, 3, 1):
+        financial_loads.merge_file_versions(spark, root, files, ledger, files.where(f"file_id = {file_id}").select("file_id"))
+    assert stored(financial_loads.latest_rows(spark, root)) == sorted(ROWS[2:], key=repr)
+    financial_loads.drop_superseded(spark, root)
+    assert stored(loaded_rows(spark, root, INGEST_SCHEMA, PARTITION_COLUMNS)) == sorted(ROWS[2:], key=repr)
 
 
 def test_table_folder_registers_by_name_in_another_catalog_entry(spark, sf001):
