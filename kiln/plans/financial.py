@@ -30,7 +30,7 @@ from kiln.functions.text import clean_header, ctrl_trim, dash_date, plain_number
 from kiln.operators.ranking import bottom_k, rank_within, top_k
 from kiln.runtime import new_run_dir, new_table_name
 from kiln.operators.headers import normalize_headers
-from kiln.sources.files import append_partitioned, read_csv, read_partitioned, register_partitioned_table
+from kiln.sources.files import append_partitioned, read_csv, read_partitioned, register_partitioned_table, stored_schema
 from kiln.sources.tables import LEDGER_VALUE_COLUMNS, MONEY_COLUMNS, read_table
 
 # The sixteen column names a valid export carries, in file order (compared ignoring case).
@@ -443,7 +443,7 @@ def financial_reports_staged(spark: SparkSession, data_dir: str) -> DataFrame:
         writer, read_table(writer, data_dir, "export_files"), read_table(writer, data_dir, "ledger_rows"), table, path
     )
     reader = spark.newSession()
-    register_partitioned_table(reader, table, path, INGEST_SCHEMA, PARTITION_COLUMNS)
+    register_partitioned_table(reader, table, path, stored_schema(INGEST_SCHEMA, PARTITION_COLUMNS), PARTITION_COLUMNS)
     return report_from_table(reader, table)
 
 

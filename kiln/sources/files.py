@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_lines(spark: SparkSession, path: str, with_file: bool = True) -> DataFrame:
@@ -73,9 +73,36 @@ def read_json_documents(
     return spark.read.schema(schema).option("multiLine", True).option("mode", mode).json(path)
 
 
-# Spark stores an empty partition value like a missing one. Partition text is trimmed, so one
-# space can stand for an empty value in folder names.
-BLANK_PARTITION = " "
+# Folder names may have 255 bytes, and one character may take four.
+FOLDER_CHARACTERS = 50
+
+
+def _texts(schema: StructType, partition_by: Sequence[str]) -> list[str]:
+    return [name for name in partition_by if schema[name].dataType == StringType()]
+
+
+def for_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Make partition columns fit for folder names.
+
+    An empty text reads back as NULL, and a long one can't name a folder. Such text is kept in
+    an ordinary column, ``<name>_text``, which is NULL for all other rows.
+    """
+    texts = _texts(df.schema, partition_by)
+    unfit = lambda name: (F.col(name) == "") | (F.length(name) > FOLDER_CHARACTERS)
+    kept = df.withColumns({f"{name}_text": F.when(unfit(name), F.col(name)) for name in texts})
+    return kept.withColumns({name: F.substring(name, 1, FOLDER_CHARACTERS) for name in texts})
+
+
+def from_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Undo ``for_folders`` on rows read back."""
+    texts = _texts(df.schema, partition_by)
+    exact = df.withColumns({name: F.coalesce(f"{name}_text", name) for name in texts})
+    return exact.drop(*(f"{name}_text" for name in texts))
+
+
+def stored_schema(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    """Schema of rows after ``for_folders``."""
+    return StructType([*schema.fields, *(StructField(f"{n}_text", StringType()) for n in _texts(schema, partition_by))])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -95,15 +122,13 @@ def append_partitioned(
     before the write so each table partition gets few files, while adaptive execution still
     splits a partition that is too large.
     """
-    spark = df.sparkSession
+    spark, df = df.sparkSession, for_folders(df, partition_by)
     if not spark.catalog.tableExists(table) and path_exists(spark, path):
         fields = [f for f in df.schema.fields if f.name not in partition_by]
         schema = StructType(fields + [df.schema[p] for p in partition_by])
         register_partitioned_table(spark, table, path, schema, partition_by)
-    kept = {p: F.when(F.col(p) == "", BLANK_PARTITION).otherwise(F.col(p)) for p in partition_by if df.schema[p].dataType == StringType()}
     (
-        df.withColumns(kept)
-        .hint("rebalance", *partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("append")
         .format("parquet")
         .partitionBy(*partition_by)
@@ -113,10 +138,8 @@ def append_partitioned(
 
 
 def read_partitioned(spark: SparkSession, table: str, partition_by: Sequence[str]) -> DataFrame:
-    """A table written by ``append_partitioned``, with its empty partition values back."""
-    stored = spark.table(table)
-    blank = {p: F.when(F.col(p) == BLANK_PARTITION, "").otherwise(F.col(p)) for p in partition_by}
-    return stored.withColumns(blank)
+    """A table written by ``append_partitioned``, with its exact partition values."""
+    return from_folders(spark.table(table), partition_by)
 
 
 def register_partitioned_table(

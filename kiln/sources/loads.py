@@ -4,9 +4,6 @@ Under the table's folder, ``rows`` and ``files`` hold one sub-folder per load: t
 list of files they came from. The load counts from the moment when one row, a single Parquet
 file, is added to ``loads``. Readers look at published loads only, so whatever a stopped load
 left behind is never seen, and its files are simply loaded again. One writer at a time.
-
-Partition folders carry the first characters of a value; the exact text stays in an ordinary
-column, so blank and very long values come back as they were.
 """
 
 from __future__ import annotations
@@ -18,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kiln.sources.files import path_exists
+from kiln.sources.files import for_folders, from_folders, path_exists, stored_schema
 
 FILES_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, load string"
-# Folder names may have 255 bytes, and one character may take four.
-FOLDER_CHARACTERS = 50
 
 
 def _published(spark: SparkSession, root: str) -> tuple[int, list[str]]:
@@ -49,11 +44,8 @@ def loaded_files(spark: SparkSession, root: str) -> DataFrame:
 
 def loaded_rows(spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
     """The table's rows, with the columns of ``schema``."""
-    stored = StructType([*schema.fields]).add("load", "string")
-    for name in partition_by:
-        stored = stored.add(f"{name}_text", "string")
-    rows = _of_published_loads(spark, root, "rows", stored)
-    return rows.select(*(F.col(f"{n}_text").alias(n) if n in partition_by else n for n in schema.names))
+    stored = stored_schema(schema, partition_by).add("load", "string")
+    return from_folders(_of_published_loads(spark, root, "rows", stored), partition_by)
 
 
 def publish_load(
@@ -73,9 +65,7 @@ def publish_load(
     listed = f"{root}/files/load={load}"
     files.select("file_id", "file_name", "landed_at").write.parquet(listed)
     rows = rows_of(spark.read.schema("file_id bigint").parquet(listed))
-    exact = {f"{name}_text": F.col(name) for name in partition_by}
-    folders = {name: F.substring(name, 1, FOLDER_CHARACTERS) for name in partition_by}
-    rows = rows.withColumns(exact).withColumns(folders).hint("rebalance", *partition_by)
+    rows = for_folders(rows, partition_by).hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(f"{root}/rows/load={load}")
     entry = spark.range(1).select(
         F.lit(_published(spark, root)[0] + 1).alias("number"), F.lit(load).alias("load"), F.lit(replaces).alias("replaces")

@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from kiln.functions.money import money_signed
 from kiln.plans import duckdb_expr as _d
-from kiln.plans.financial import INGEST_COLUMNS, INGEST_SCHEMA, clean_ledger, file_validity, year_month
+from kiln.plans.financial import INGEST_COLUMNS, INGEST_SCHEMA, PARTITION_COLUMNS, clean_ledger, file_validity, year_month
 from kiln.plans.policy import item_users, parse_exports
 from kiln.plans.survey import LONG_COLUMNS, labelled_long, mapping_entries
 from kiln.plans.text import words
 from kiln.runtime import new_run_dir
+from kiln.sources.files import for_folders, from_folders, stored_schema
 from kiln.sources.tables import (
     LEDGER_ROWS_SCHEMA,
     POLICY_EXPORTS_SCHEMA,
@@ -98,8 +99,9 @@ def ingest_stream(spark: SparkSession, data_dir: str, ledger_pattern: str, out:
         "file_id", "file_name", "line_no", F.lit("bad_header").alias("reason")
     )
     drain(
-        lambda: good.writeStream.format("parquet")
-        .partitionBy("Year", "Month_Number")
+        lambda: for_folders(good, PARTITION_COLUMNS)
+        .writeStream.format("parquet")
+        .partitionBy(*PARTITION_COLUMNS)
         .option("checkpointLocation", out + "_checkpoint")
         .trigger(availableNow=True)
         .start(out)
@@ -116,7 +118,8 @@ def financial_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously ingest ledger rows; the final table equals the batch ingest."""
     out = new_run_dir(spark, "financial_ingest_stream") + "/ledger"
     ingest_stream(spark, data_dir, landed_files(data_dir, "ledger_rows"), out)
-    return spark.read.schema(INGEST_SCHEMA).parquet(out).select(*INGEST_COLUMNS)
+    stored = spark.read.schema(stored_schema(INGEST_SCHEMA, PARTITION_COLUMNS)).parquet(out)
+    return from_folders(stored, PARTITION_COLUMNS).select(*INGEST_COLUMNS)
 
 
 def sales_totals_stream(spark: SparkSession, data_dir: str, ledger_pattern: str, run: str) -> DataFrame:

@@ -95,14 +95,15 @@ def test_table_folder_registers_by_name_in_another_catalog_entry(spark, sf001):
     values come back as the text that was written."""
     from kiln.plans import financial
     from kiln.runtime import new_run_dir, new_table_name
-    from kiln.sources.files import register_partitioned_table
+    from kiln.sources.files import register_partitioned_table, stored_schema
     from kiln.sources.tables import read_table
 
     table = new_table_name("ledger_written")
     path = new_run_dir(spark, "ledger_written")
     financial.write_ingest(spark, read_table(spark, sf001, "export_files"), read_table(spark, sf001, "ledger_rows"), table, path)
     other = new_table_name("ledger_declared")
-    register_partitioned_table(spark, other, path, financial.INGEST_SCHEMA, financial.PARTITION_COLUMNS)
+    schema = stored_schema(INGEST_SCHEMA, PARTITION_COLUMNS)
+    register_partitioned_table(spark, other, path, schema, PARTITION_COLUMNS)
     assert_same(spark.table(other).select(*financial.INGEST_COLUMNS), sf001, financial.FINANCIAL_INGEST_SQL)
     reports = financial.report_from_table(spark, other)
     assert_same(reports, sf001, financial.FINANCIAL_REPORTS_SQL)

@@ -98,11 +98,11 @@ def test_equal_unit_sums_tie(spark, tmp_path):
 def test_a_later_application_appends_to_the_same_folder(spark, tmp_path):
     path, schema = str(tmp_path / "ledger"), "n int, Year string, Month_Number string"
     parts = ["Year", "Month_Number"]
-    append_partitioned(spark.createDataFrame([(1, "2024", "1"), (2, "", "1")], schema), "ledger_first", path, parts)
+    append_partitioned(spark.createDataFrame([(1, "2024", "1"), (2, "", "1"), (4, "9" * 360, None)], schema), "ledger_first", path, parts)
     # Another name stands for another application, whose catalog doesn't know the table.
     append_partitioned(spark.createDataFrame([(3, "2024", "01")], schema), "ledger_second", path, parts)
     found = sorted(tuple(r) for r in read_partitioned(spark, "ledger_second", parts).collect())
-    assert found == [(1, "2024", "1"), (2, "", "1"), (3, "2024", "01")]
+    assert found == [(1, "2024", "1"), (2, "", "1"), (3, "2024", "01"), (4, "9" * 360, None)]
 
 
 BODIES = [
