@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from kiln.llm.batches import RangeHasher, mixed, powers, text_bytes, text_slices
 from kiln.llm.suffix_merge import front_coded, merged
-from kiln.llm.tables import join_counted
 from kiln.runtime import new_run_dir
 from kiln.sources.tables import read_table
 
@@ -43,6 +42,8 @@ WIDTH = REACH + LENGTH
 BUCKET_BYTES = 12_000_000
 # Contexts, of whole anchors, that are compared at once.
 SETTLED_TOGETHER = 20_000
+# Spans up to this size in all are sent to every task; more are joined by a shuffle.
+SENT_BYTES = 64_000_000
 _OUTSIDE = 255  # never occurs in UTF-8
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -74,6 +75,16 @@ def anchors(data: np.ndarray, offsets: np.ndarray, hasher: RangeHasher) -> tuple
     return found, value[found], np.searchsorted(offsets, found, side="right") - 1
 
 
+def _coded(values: np.ndarray) -> bytes:
+    """Integers as bytes: the first byte of each, then the second, and so on. High bytes are
+    mostly zero, so shuffles compress them well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _numbers(coded: bytes) -> np.ndarray:
+    return np.frombuffer(coded, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def _packed(keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """Each key with its rows of the other columns as bytes."""
     order = np.argsort(keys, kind="stable")
@@ -92,6 +103,10 @@ def _batch(rows: Iterable[tuple], names: list[str]) -> pa.RecordBatch:
 def _shared_anchors(documents: DataFrame, buckets: int) -> DataFrame:
     """``doc_id`` and ``marks``: hashes of the document's anchors that another document has."""
 
+    def sets(bucket: np.ndarray, mark: np.ndarray, doc: np.ndarray) -> Iterator[tuple]:
+        for b, marks, docs in _packed(bucket, mark, doc):
+            yield b, marks, _coded(np.frombuffer(docs, np.int64))
+
     def sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, salt = RangeHasher(), 0
         for piece in text_slices(batches):
@@ -105,15 +120,15 @@ def _shared_anchors(documents: DataFrame, buckets: int) -> DataFrame:
             several = (np.maximum.reduceat(doc, np.flatnonzero(first)) > doc[first])[group] if len(doc) else first
             mark = (value & np.uint64(0xFFFFFFFF)).astype(np.uint32)
             bucket = ((value >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            yield _batch(_packed(bucket[first], mark[first], doc[first]), ["bucket", "marks", "docs"])
+            yield _batch(sets(bucket[first], mark[first], doc[first]), ["bucket", "marks", "docs"])
             # Known to be shared: these need no look by anyone else.
             salt += 1
             known = np.full(several.sum(), -1 - (int(doc[0]) + salt) % buckets if len(doc) else -1)
-            yield _batch(_packed(known, mark[several], doc[several]), ["bucket", "marks", "docs"])
+            yield _batch(sets(known, mark[several], doc[several]), ["bucket", "marks", "docs"])
 
     def met(table: pa.Table) -> pa.Table:
         mark = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint32)
-        doc = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
+        doc = np.concatenate([_numbers(d) for d in table["docs"].to_pylist()])
         if table["bucket"][0].as_py() >= 0:
             order = np.argsort(mark, kind="stable")
             mark, doc = mark[order], doc[order]
@@ -179,18 +194,18 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
             out = []
             for b in np.unique(bucket[~late]):
                 own = ~late & (bucket == b)
-                out.append((int(b), *front_coded(rows[own]), doc[own].tobytes(), spot[own].tobytes()))
+                out.append((int(b), *front_coded(rows[own]), _coded(doc[own]), _coded(spot[own])))
             yield _batch(out, names)
 
     def settled(table: pa.Table) -> pa.Table:
-        docs = [np.frombuffer(d, np.int64) for d in table["docs"].to_pylist()]
-        places = [np.frombuffer(p, np.int64) for p in table["places"].to_pylist()]
+        docs, places = table["docs"].to_pylist(), table["places"].to_pylist()
         if table["bucket"][0].as_py() < 0:
-            doc = np.concatenate([np.repeat(d, len(p) // 2) for d, p in zip(docs, places)])
-            spans = np.concatenate(places).reshape(-1, 2)
+            doc = np.repeat(np.frombuffer(b"".join(docs), np.int64), [len(p) // 16 for p in places])
+            spans = np.frombuffer(b"".join(places), np.int64).reshape(-1, 2)
             found, spans = _union(doc, spans[:, 0], spans[:, 1])
             return pa.Table.from_batches([_batch(_packed(found, spans), ["doc_id", "spans"])])
         runs = [*zip(table["shared"].to_pylist(), table["rest"].to_pylist())]
+        docs, places = [*map(_numbers, docs)], [*map(_numbers, places)]
         # Number of each run's next string among the strings of all runs.
         number = np.cumsum([0, *map(len, docs)]).tolist()
         docs, places = np.concatenate(docs), np.concatenate(places)
@@ -217,7 +232,17 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
     marked = documents.join(marks, "doc_id").select("doc_id", "text", "marks")
     runs = marked.mapInArrow(contexts, "bucket long, shared binary, rest binary, docs binary, places binary")
     found = runs.groupBy("bucket").applyInArrow(settled, "doc_id long, spans binary")
-    return found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    parts = found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    return parts.mapInArrow(_whole_spans, "doc_id long, spans binary")
+
+
+def _whole_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One union of spans for each document, from the parts that several tasks found."""
+    for batch in batches:
+        parts = [b"".join(p) for p in batch.column("spans").to_pylist()]
+        doc = np.repeat(batch.column("doc_id").to_numpy(), [len(p) // 16 for p in parts])
+        spans = np.frombuffer(b"".join(parts), np.int64).reshape(-1, 2)
+        yield _batch(_packed(*_union(doc, spans[:, 0], spans[:, 1])), ["doc_id", "spans"])
 
 
 def _late_strings(strings: list[bytes], doc: np.ndarray, spot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -250,14 +275,16 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     path = new_run_dir(documents.sparkSession, "repeated-spans")
     _repeated_spans(known, _shared_anchors(known, buckets), buckets).write.parquet(path)
     spans = documents.sparkSession.read.parquet(path)
+    # Sixty bytes is about what a row takes beside its spans.
+    if (spans.agg(F.sum(F.octet_length("spans") + 60)).first()[0] or 0) <= SENT_BYTES:
+        spans = F.broadcast(spans)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
             out = []
             for text, parts in zip(piece.column("text"), piece.column("spans").to_pylist()):
                 text = (text.as_py() or "").encode()
-                found = np.frombuffer(b"".join(parts or []), np.int64).reshape(-1, 2)
-                found = _union(np.zeros(len(found), np.int64), found[:, 0], found[:, 1])[1].clip(0, len(text))
+                found = np.frombuffer(parts or b"", np.int64).reshape(-1, 2).clip(0, len(text))
                 edges = [0, *found.ravel().tolist(), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((kept, len(text), len(text) - len(kept), len(found)))
@@ -268,7 +295,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 ["doc_id", "text", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return join_counted(texts, spans, "doc_id", "left").mapInArrow(
+    return texts.join(spans, "doc_id", "left").mapInArrow(
         cut, "doc_id long, text string, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 
