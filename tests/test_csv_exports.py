@@ -12,6 +12,7 @@ import pytest
 from kiln.operators.headers import clean_header_text, normalize_headers
 from kiln.plans import financial
 from kiln.runtime import new_run_dir, new_table_name
+from kiln.sources.files import read_partitioned
 from kiln.sources.tables import LEDGER_VALUE_COLUMNS
 
 
@@ -49,7 +50,7 @@ def test_csv_export_ingests_like_the_table_rows(spark, sf001):
     def key(row):
         return tuple((v is None, v or "") for v in row)
 
-    got = sorted((tuple(r)[2:] for r in spark.table(table).collect()), key=key)
+    got = sorted((tuple(r)[2:] for r in read_partitioned(spark, table, financial.PARTITION_COLUMNS).collect()), key=key)
     want = sorted(
         (tuple(r)[2:] for r in financial.financial_ingest(spark, sf001).filter(f"file_id = {export['file_id']}").collect()),
         key=key,
