@@ -13,9 +13,14 @@ more; a group is everything that links connect.
 4. Candidates are confirmed on the full shingle sets, best ones first. A pair whose
    documents are already connected needs no further look, so a group of n copies costs about
    n comparisons, not n squared.
+5. Neighbours are not enough where many documents are alike, so a last search leaves no crowd
+   out: all documents that agree in three hashes and are not connected yet are compared,
+   however many they are. Of 42 such threes a pair right at the threshold shares none once in
+   ten billion times.
 
 Orders are sorted by range, so a crowded region is spread over many tasks. A pair that a
-range boundary parts in one order meets in the others.
+range boundary parts in one order meets in the others. The last search cuts a crowd into
+tiles of bounded size, each compared by one task.
 
 Defined results: words are separated by ASCII white space and compared with ASCII letters in
 lower case. A text with fewer than five words is one shingle. Texts without words, and NULL,
@@ -46,6 +51,13 @@ PERCENT = 75
 # Similarities estimated from 128 hashes err by under 0.04 at the threshold; pairs estimated
 # more than four times that below it are no candidates.
 LEAST_ESTIMATE = 0.6
+# The last search drops only what is almost surely unlike: a pair at the threshold is
+# estimated this low once in a hundred million times.
+LEAST_IN_CROWD = 0.5
+BANDS = 42
+BAND_HASHES = 3
+# Documents of one crowd that are compared in one tile, or with those of another such part.
+TILE = 512
 
 _random = np.random.default_rng(3)
 _FACTORS = _random.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -153,14 +165,94 @@ def _packed_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
-def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by ``tile`` in batches that part no tile, and where each tile starts."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        tiles = batch.column("tile").to_numpy()
+        cut = int(np.searchsorted(tiles, tiles[-1]))
+        if cut or (held and held[-1].column("tile")[0].as_py() != tiles[0]):
+            whole = pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+            if whole.num_rows:
+                yield whole, _run_starts(whole.column("tile").to_numpy())
+        held.append(batch.slice(cut))
+    if held:
+        whole = pa.concat_batches(held)
+        yield whole, _run_starts(whole.column("tile").to_numpy())
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+
+
+def _in_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and band, with a hash of the band's values."""
     for batch in batches:
-        linked = []
-        for left, right in zip(batch.column("left"), batch.column("right")):
-            x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked)], ["a", "b", "linked"])
+        rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+        for band in range(BANDS):
+            key = np.full(len(rows), band + 1, np.uint64)
+            for values in rows[:, band * BAND_HASHES : (band + 1) * BAND_HASHES].T:
+                key = mixed(key * _FACTORS[0] + values)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(key.view(np.int64)),
+                    pa.array(np.full(len(rows), band, np.int32)),
+                    batch.column("doc_id"),
+                    batch.column("part"),
+                ],
+                ["key", "band", "doc_id", "part"],
+            )
+
+
+def _crowd_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of a tile that are not connected yet and may be similar, each in the first band
+    that it shares."""
+    for batch, starts in _whole_tiles(batches):
+        ends = np.repeat(np.append(starts[1:], batch.num_rows), np.diff(np.append(starts, batch.num_rows)))
+        ids, part, band, chunk = (batch.column(c).to_numpy() for c in ("doc_id", "part", "band", "chunk"))
+        across = batch.column("across").to_numpy(zero_copy_only=False)
+        rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+        rows = rows.astype(np.uint16)
+        left = np.arange(batch.num_rows)
+        step = 1
+        while len(left := left[left + step < ends[left]]):
+            a = left[(part[left] != part[left + step]) & (~across[left] | (chunk[left] != chunk[left + step]))]
+            equal = rows[a] == rows[a + step]
+            near = equal.mean(1) >= LEAST_IN_CROWD
+            a, equal = a[near], equal[near]
+            shared = equal[:, : BANDS * BAND_HASHES].reshape(-1, BANDS, BAND_HASHES).all(2)
+            a = a[shared.argmax(1) == band[a]]
+            if len(a):
+                x, y = ids[a], ids[a + step]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+            step += 1
+
+
+def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each document of a tile with its ``others`` there."""
+    for batch, starts in _whole_tiles(batches):
+        for start, end in zip(starts, np.append(starts[1:], batch.num_rows)):
+            tile = batch.slice(start, end - start)
+            ids = tile.column("doc_id").to_numpy()
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile.column("shingles")]
+            sizes = np.array([len(s) for s in sets])
+            firsts = np.cumsum(sizes) - sizes
+            distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+            for k, others in enumerate(tile.column("others")):
+                if not len(others):
+                    continue
+                own = np.zeros(len(distinct), bool)
+                own[codes[firsts[k] : firsts[k] + sizes[k]]] = True
+                common = np.add.reduceat(own[codes], firsts, dtype=np.int64)
+                b = np.flatnonzero(np.isin(ids, others.values.to_numpy()))
+                linked = 100 * common[b] >= PERCENT * (sizes[k] + sizes[b] - common[b])
+                found.append((np.full(len(b), ids[k]), ids[b], linked))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "linked"])
 
 
 def _written(rows: DataFrame, label: str) -> DataFrame:
@@ -196,29 +288,101 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .agg(F.max("estimate").alias("estimate")),
         "pairs",
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _written(
-        join_counted(texts, wanted, "doc_id", "left_semi").mapInArrow(_packed_sets, "doc_id long, shingles binary"),
-        "shingle-sets",
-    )
-    groups = _groups(pairs, sets)
+    links = _links(pairs, _sets(texts, pairs))
+    crowded = _written(_unconnected(distinct, connected_components(links)), "crowd-pairs")
+    links = links.unionByName(_confirm(crowded, _sets(texts, crowded)).where("linked"))
+    groups = connected_components(links)
     return first.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )
 
 
+def _sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Shingle sets of the documents in ``pairs``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = join_counted(texts, wanted, "doc_id", "left_semi").mapInArrow(_packed_sets, "doc_id long, shingles binary")
+    return _written(sets.where("length(shingles) > 0"), "shingle-sets")
+
+
+def _unconnected(distinct: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of documents in different ``groups`` that share a band and may be similar."""
+    signatures = distinct.select("doc_id", "signature")
+    parts = join_counted(signatures, groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    bands = _written(
+        parts.select("doc_id", "signature", F.coalesce("component", "doc_id").alias("part")).mapInArrow(
+            _in_bands, "key long, band int, doc_id long, part long"
+        ),
+        "bands",
+    )
+    crowds = bands.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    crowded = _written(bands.join(crowds.select("key"), "key", "left_semi"), "crowds")
+    # A crowd's largest group is cut into chunks of its own, which need no look at each other.
+    largest = (
+        crowded.groupBy("key", "part")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"))
+        .select(
+            "key",
+            F.col("main.part").alias("main"),
+            F.ceil(F.col("main.n") / TILE).alias("inner"),
+            F.ceil((F.col("n") - F.col("main.n")) / TILE).alias("outer"),
+        )
+    )
+    inside, place = F.col("part") == F.col("main"), F.xxhash64("doc_id")
+    members = (
+        crowded.join(largest, "key")
+        .join(signatures, "doc_id")
+        .withColumn("chunk", F.when(inside, F.pmod(place, "inner")).otherwise(F.col("inner") + F.pmod(place, "outer")))
+        .withColumn("first", F.when(inside, F.col("inner")).otherwise(F.lit(0).cast("long")))
+        .withColumn("other", F.explode(F.sequence("first", F.col("inner") + F.col("outer") - 1)))
+        .select(
+            F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"),
+            (F.col("chunk") != F.col("other")).alias("across"),
+            "chunk",
+            "band",
+            "doc_id",
+            "part",
+            "signature",
+        )
+    )
+    tiles = members.repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(_crowd_pairs, "a long, b long").where("a < b").distinct()
+
+
 def _confirm(chosen: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` and ``b`` of ``chosen`` with ``linked``: whether their full sets are similar."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    both = join_counted(left, chosen, "a").join(
-        join_counted(right, chosen.select("b").distinct(), "b", "left_semi"), "b"
+    """Pairs ``a`` and ``b`` of ``chosen`` with ``linked``: whether their full sets are similar.
+
+    Documents with the same smallest partner are compared in common tiles, so a set is sent once
+    per tile and not once per pair.
+    """
+    sides = chosen.select("a", "b").unionByName(chosen.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    label = sides.groupBy("a").agg(F.least("a", F.min("b")).alias("label"))
+    sizes = label.groupBy("label").agg(F.ceil(F.count("*") / TILE).alias("chunks"))
+    blocks = _written(
+        label.join(sizes, "label").select(
+            F.col("a").alias("doc_id"), F.xxhash64("label", F.pmod(F.xxhash64("a"), "chunks")).alias("block")
+        ),
+        "blocks",
+    )
+    tiled = (
+        chosen.select("a", "b")
+        .join(blocks.toDF("a", "a_block"), "a")
+        .join(blocks.toDF("b", "b_block"), "b")
+        .withColumn("tile", F.xxhash64(F.least("a_block", "b_block"), F.greatest("a_block", "b_block")))
+    )
+    members = (
+        tiled.select("tile", F.col("a").alias("doc_id"), F.col("b").alias("other"))
+        .unionByName(tiled.select("tile", F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("other")))
+        .groupBy("tile", "doc_id")
+        .agg(F.collect_list("other").alias("others"))
     )
-    return _written(both.mapInArrow(_confirmed, "a long, b long, linked boolean"), "judged-pairs")
+    rows = members.join(sets, "doc_id").repartition("tile").sortWithinPartitions("tile")
+    return _written(rows.mapInArrow(_confirmed, "a long, b long, linked boolean"), "judged-pairs")
 
 
-def _groups(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Groups (``node``, ``component``) that confirmed candidates connect."""
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Confirmed candidates (``a``, ``b``, ``linked``) that connect all which ``pairs`` can connect."""
     # Each document's best candidate first. That connects most of every group.
     sides = pairs.select("a", "b", "estimate", F.explode(F.array("a", "b")).alias("doc_id"))
     best = sides.groupBy("doc_id").agg(F.max(F.struct("estimate", "a", "b")).alias("best"))
@@ -229,8 +393,7 @@ def _groups(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         rest = rest.join(groups.toDF(side, f"{side}_group"), side, "left")
     rest = rest.where("coalesce(a_group, a) <> coalesce(b_group, b)").select("a", "b")
-    judged = judged.unionByName(_confirm(_written(rest, "open-pairs"), sets))
-    return connected_components(judged.where("linked"))
+    return judged.unionByName(_confirm(_written(rest, "open-pairs"), sets)).where("linked")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:

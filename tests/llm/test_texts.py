@@ -77,6 +77,22 @@ def test_near_duplicates_equal_all_pairs(documents, rows):
     assert {i: found[i].n_shingles for i in ids} == {i: len(sets[i]) for i in ids}
 
 
+def test_every_revision_of_one_original_joins_it(spark):
+    """Revisions are near the original but not near each other, so each needs its own link."""
+    rng = random.Random(8)
+    original = [f"w{k}" for k in range(400)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 1001):
+        words = list(original)
+        for place in rng.sample(range(0, 400, 5), 9):
+            words[place + 2] = f"r{i}"
+        rows.append((i, " ".join(words)))
+    shingles = [{tuple(t.split()[k : k + 5]) for k in range(396)} for _, t in rows]
+    assert all(4 * len(shingles[0] & s) >= 3 * len(shingles[0] | s) for s in shingles)
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(documents).collect()} == {0}
+
+
 def test_repeated_passages_equal_every_window(documents, rows):
     seen, expected = set(), {}
     for i, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
