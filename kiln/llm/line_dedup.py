@@ -1,12 +1,14 @@
 """Remove lines that many sites share.
 
-A HyperLogLog sketch per line hash counts the sites a line appears on; sketches merge by
-aggregation, so a line on every page of the corpus costs one small sketch per task. Lines
-whose estimate is near the threshold are counted exactly. A line on fewer pages than the
-threshold can't be on that many sites, so such lines, nearly all, never get a sketch.
+HyperLogLog sketches per line hash count the sites a line appears on and the different texts
+that hold it; sketches merge by aggregation, so a line on every page of the corpus costs two
+small sketches per task. Lines with an estimate near the threshold are counted exactly. A line
+on fewer pages than the threshold can't be on that many sites, so such lines, nearly all,
+never get a sketch.
 
-A document that consists mostly of shared lines is a copy of another page rather than a page
-with boilerplate. It keeps its text, for near-duplicate removal to judge.
+A line is shared if both counts reach the threshold. A page copied to many sites is one text,
+so the copies don't make its own lines boilerplate. Shared lines go from every document, even
+if little or nothing else is left of it.
 
 Defined results: blank lines are never removed or counted; surrounding white space doesn't
 matter for whether lines are equal. NULL texts stay NULL. Pages without a site count as one
@@ -27,7 +29,6 @@ MIN_SITES = 10
 # are counted exactly.
 NEAR = 0.1
 SKETCH_BITS = 12
-MOST_REMOVED = 0.5
 
 
 def _bare(line: Column) -> Column:
@@ -35,32 +36,33 @@ def _bare(line: Column) -> Column:
 
 
 def line_hashes(documents: DataFrame, site: str) -> DataFrame:
-    """``doc_id``, ``site`` and ``line`` (a hash) of every line that is not blank."""
+    """``doc_id``, ``site``, ``page`` (a hash of the text) and ``line`` (a hash) of every line that
+    is not blank."""
     lines = F.filter(F.split("text", "\n"), lambda line: _bare(line) != "")
     return documents.select(
         "doc_id",
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+        F.xxhash64("text").alias("page"),
         F.explode(F.transform(lines, lambda line: F.xxhash64(_bare(line)))).alias("line"),
     )
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines that are on at least ``min_sites`` sites."""
+    """Hashes of the lines that are on at least ``min_sites`` sites and in as many texts."""
     frequent = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
     sketched = (
         lines.join(frequent, "line", "left_semi")
         .groupBy("line")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+        .agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)).alias(c) for c in ("site", "page")))
+        .select("line", F.least("site", "page").alias("least"))
+        .where(F.col("least") >= min_sites * (1 - NEAR) - 1)
+        .withColumn("near", F.col("least") <= min_sites * (1 + NEAR) + 1)
     )
-    near = F.col("sites").between(min_sites * (1 - NEAR) - 1, min_sites * (1 + NEAR) + 1)
-    sketched = sketched.where(near | (F.col("sites") >= min_sites)).withColumn("near", near)
     exact = (
         lines.join(sketched.where("near").select("line"), "line", "left_semi")
-        .select("line", "site")
-        .distinct()
         .groupBy("line")
-        .count()
-        .where(F.col("count") >= min_sites)
+        .agg(F.count_distinct("site").alias("sites"), F.count_distinct("page").alias("pages"))
+        .where(F.least("sites", "pages") >= min_sites)
         .select("line")
     )
     return sketched.where("NOT near").select("line").unionByName(exact)
@@ -87,12 +89,9 @@ def remove_shared_lines(documents: DataFrame, site: str = "source", min_sites: i
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line: ~F.array_contains("_shared", F.xxhash64(_bare(line))))
     rows = rows.withColumn("_left", F.when(F.col("_shared").isNotNull(), left))
-    text = F.array_join("_left", "\n")
-    page = F.length(text) >= (1 - MOST_REMOVED) * F.length("text")
-    rows = rows.withColumn("_text", F.when(page, text))
-    removed = F.when(F.col("_text").isNotNull(), F.size(lines) - F.size("_left")).otherwise(0)
+    removed = F.when(F.col("_left").isNotNull(), F.size(lines) - F.size("_left")).otherwise(0)
     rows = rows.withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": removed})
-    return rows.withColumn("text", F.coalesce("_text", "text")).select(*kept, "n_lines", "n_removed")
+    return rows.withColumn("text", F.coalesce(F.array_join("_left", "\n"), "text")).select(*kept, "n_lines", "n_removed")
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

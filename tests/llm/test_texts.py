@@ -149,6 +149,19 @@ def test_lines_on_many_sites_go(documents, rows):
     assert found[80].n_removed == 1 and found[100].n_removed == 0
 
 
+def test_shared_lines_go_from_short_pages_but_copied_pages_stay(spark):
+    footer = "a footer that is much longer than the page itself"
+    rows = [(i, f"{footer}\npage {i}", f"site{i}") for i in range(12)]
+    rows += [(12, footer, "site12")] + [(i, "a page\ncopied whole", f"site{i}") for i in range(20, 32)]
+    found = line_dedup.remove_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    left = {r.doc_id: (r.text, r.n_removed) for r in found}
+    assert left == {
+        **{i: (f"page {i}", 1) for i in range(12)},
+        12: ("", 1),
+        **{i: ("a page\ncopied whole", 0) for i in range(20, 32)},
+    }
+
+
 def test_shards_are_even_and_gapless_and_move_little(spark, documents, rows, tmp_path):
     slotted = sharding.with_slots(documents, 512)
     path = str(tmp_path / "map")
