@@ -2,8 +2,10 @@
 
 Two language models of character 5-grams, one of toxic and one of ordinary text, share the
 counts they back off to: after four characters, a class that saw a continuation rarely takes
-its probability from how many contexts, of either class, that continuation completes. Each
-n-gram's log-likelihood ratio is kept in one table of fixed size.
+its probability from how many contexts, of either class, that continuation completes. Every
+n-gram keeps its own log-likelihood ratio, in a table that grows with the labelled texts. Tasks
+hold a copy of a small table; a large one stays partitioned by n-gram and is joined to the
+distinct n-grams of the texts.
 
 A text's evidence is the length-normalised log-likelihood difference of its most toxic
 passage, so an insult counts the same in a short and in a very long text. A logistic curve
@@ -20,19 +22,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kiln.llm.batches import text_bytes, text_slices
 from kiln.llm.tables import hashed_sample, id_remainder, labelled_text
+from kiln.runtime import new_run_dir
 from kiln.sources.tables import read_table
 
 GRAM = 5
 DISCOUNT = 0.75
 PASSAGE_BYTES = 16
-# A prime: the number of places in the table of log-likelihood ratios.
-TABLE_SIZE = 2_097_143
+# Tables of at most this many n-grams (12 bytes each) are sent to every task.
+BROADCAST_GRAMS = 2_000_000
 CALIBRATION_ROWS = 20_000
 
 _LOWER = np.arange(256, dtype=np.int64)
@@ -110,27 +113,16 @@ def ratio_table(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _broadcast_ratios(labelled: DataFrame) -> Broadcast:
-    """The models' log-likelihood ratios by ``gram % TABLE_SIZE``; where n-grams share a place,
-    the most frequent one has it."""
-    kept = (
-        ratio_table(labelled)
-        .groupBy((F.col("gram") % TABLE_SIZE).cast("int").alias("place"))
-        .agg(F.max_by("ratio", F.struct("n", "gram")).cast("float").alias("ratio"))
-        .toArrow()
-    )
-    ratios = np.zeros(TABLE_SIZE, np.float32)
-    ratios[kept["place"].to_numpy()] = kept["ratio"].to_numpy()
-    return labelled.sparkSession.sparkContext.broadcast(ratios)
-
-
-def _evidence(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """Largest mean log-likelihood ratio per byte over the passages of each text."""
+def _evidence(data: np.ndarray, offsets: np.ndarray, known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Largest mean log-likelihood ratio per byte over the passages of each text. ``ratios``
+    belong to the sorted n-grams ``known``."""
     out = np.zeros(len(offsets) - 1)
-    if not len(data):
+    if not len(data) or not len(known):
         return out
     grams, whole = _grams(data, offsets)
-    sums = np.concatenate(([0.0], np.cumsum(np.where(whole, ratios[grams % TABLE_SIZE], 0), dtype=np.float64)))
+    places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    found = np.where(whole & (known[places] == grams), ratios[places], 0)
+    sums = np.concatenate(([0.0], np.cumsum(found, dtype=np.float64)))
     ends = np.arange(1, len(data) + 1)
     starts = np.maximum(ends - PASSAGE_BYTES, np.repeat(offsets[:-1], np.diff(offsets)))
     full = np.flatnonzero(np.diff(offsets))
@@ -138,6 +130,59 @@ def _evidence(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> np.n
     return out
 
 
+def _text_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams of each text."""
+    for piece in text_slices(batches):
+        data, offsets = text_bytes(piece.column("text"))
+        if not len(data):
+            continue
+        grams, whole = _grams(data, offsets)
+        text = np.repeat(np.arange(piece.num_rows), np.diff(offsets))
+        pairs = np.unique(text[whole] << (8 * GRAM) | grams[whole])
+        keys = piece.column("_key").take(pa.array(pairs >> (8 * GRAM)))
+        yield pa.RecordBatch.from_arrays([keys, pa.array(pairs & ((1 << 8 * GRAM) - 1))], ["_key", "gram"])
+
+
+def _with_evidence(rows: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add ``_evidence`` to ``rows``, from models of the ``labelled`` texts."""
+    spark = rows.sparkSession
+    path = new_run_dir(spark, "toxicity-ratios")
+    ratio_table(labelled).select("gram", F.col("ratio").cast("float").alias("ratio")).write.parquet(path)
+    table = spark.read.parquet(path)
+    schema = StructType([*rows.schema.fields, StructField("_evidence", DoubleType())])
+    if table.count() <= BROADCAST_GRAMS:
+        small = table.toArrow().sort_by("gram")
+        sent = spark.sparkContext.broadcast((small["gram"].to_numpy(), small["ratio"].to_numpy()))
+
+        def looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in text_slices(batches):
+                found = _evidence(*text_bytes(piece.column("text")), *sent.value)
+                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(found)], [*piece.schema.names, "_evidence"])
+
+        return rows.mapInArrow(looked_up, schema)
+
+    # Equal texts have equal evidence, so a text's digest stands for it.
+    keyed = rows.withColumn("_key", F.unhex(F.sha2("text", 256)))
+    grams = keyed.where("text IS NOT NULL").select("_key", "text").mapInArrow(_text_grams, "_key binary, gram long")
+    own = grams.distinct().join(table, "gram").groupBy("_key").agg(
+        F.sort_array(F.collect_list(F.struct("gram", "ratio"))).alias("_ratios")
+    )
+
+    names = rows.columns
+
+    def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.zeros(batch.num_rows)
+            for k, ratios in enumerate(batch.column("_ratios")):
+                if ratios.is_valid:
+                    known = (ratios.values.field(name).to_numpy(zero_copy_only=False) for name in ("gram", "ratio"))
+                    found[k] = _evidence(*text_bytes(batch.column("text").slice(k, 1)), *known)[0]
+            kept = batch.select(names)
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found)], [*kept.schema.names, "_evidence"])
+
+    return keyed.join(own, "_key", "left").drop("_key").mapInArrow(joined, schema)
+
+
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic regression of ``y`` on ``x``, slightly regularised."""
     if not len(y) or y.min() == y.max():
@@ -163,26 +208,12 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     scored by models of the other four, so that it has only seen evidence from unseen texts.
     """
     fold = id_remainder("doc_id", 5)
-    calibrating = _broadcast_ratios(labelled.where(fold != 0))
-
-    def evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches):
-            found = _evidence(*text_bytes(piece.column("text")), calibrating.value)
-            yield pa.RecordBatch.from_arrays([piece.column("label"), pa.array(found)], ["label", "x"])
-
     sample = hashed_sample(labelled.where(fold == 0), "doc_id", CALIBRATION_ROWS).select("text", "label")
-    known = sample.mapInArrow(evidence, "label int, x double").toArrow()
-    slope, intercept = fit_curve(known["x"].to_numpy(), known["label"].to_numpy())
-    table = _broadcast_ratios(labelled)
-
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches):
-            x = _evidence(*text_bytes(piece.column("text")), table.value)
-            score = 1 / (1 + np.exp(-np.clip(slope * x + intercept, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(score)], [*piece.schema.names, "score"])
-
-    schema = documents.drop("score").schema.add("score", "double")
-    return documents.drop("score").mapInArrow(scored, schema)
+    known = _with_evidence(sample, labelled.where(fold != 0)).select("label", "_evidence").toArrow()
+    slope, intercept = fit_curve(known["_evidence"].to_numpy(), known["label"].to_numpy())
+    logit = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), slope * F.col("_evidence") + intercept))
+    scored = _with_evidence(documents.drop("score"), labelled)
+    return scored.withColumn("score", 1 / (1 + F.exp(-logit))).drop("_evidence")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -251,6 +251,24 @@ def test_classifiers_on_held_out_texts(spark, score, marked):
     assert score(asked.limit(0), known.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most_sent", [toxicity.BROADCAST_GRAMS, 0])
+def test_every_ngram_keeps_its_own_ratio(spark, monkeypatch, most_sent):
+    """The two texts are n-grams that a hash table of 2,097,143 places would not tell apart."""
+    monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", most_sent)
+    rng, seen = random.Random(9), {}
+    while True:
+        mild = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5))
+        rude = seen.setdefault(int.from_bytes(mild.encode(), "big") % 2_097_143, mild)
+        if rude != mild:
+            break
+    rows = [(i, rude if i % 3 == 0 else mild, int(i % 3 == 0)) for i in range(600)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    asked = spark.createDataFrame([(1, rude), (2, mild), (2, mild), (3, None), (4, "")], "doc_id long, text string")
+    found = toxicity.toxicity_scores(asked, known).collect()
+    score = {r.doc_id: r.score for r in found}
+    assert len(found) == 5 and score[1] > 0.5 > score[2] and score[3] == score[4]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
