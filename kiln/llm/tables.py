@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
+LARGE_GROUPS = 10_000
 
 
 def join_counted(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -19,6 +20,18 @@ def join_counted(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
     return left.join(right, on, how)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], members: str, total: int) -> DataFrame:
+    """Join stored ``groups`` to the ``total`` stored ``rows`` that they were formed from.
+
+    At most ``LARGE_GROUPS`` groups can each have more than that share of all rows. They are sent
+    to every task, so the rows of a large group are never gathered in one.
+    """
+    large = F.col(members) > total // LARGE_GROUPS
+    tagged = rows.join(F.broadcast(groups.where(large).withColumn("is_large", F.lit(True))), on, "left")
+    small = tagged.where("is_large IS NULL").select(*rows.columns).join(groups.where(~large), on)
+    return tagged.where("is_large").drop("is_large").unionByName(small)
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """Remainder of the CRC-32 of an id's text, the rule that splits rows into folds."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % divisor, F.lit(0))
