@@ -8,8 +8,8 @@ everything that links connect.
    one n-gram among their first few, and at least k if these prefixes are k - 1 longer. Prefixes
    of rare n-grams need two shared ones. The more candidates the common n-grams in a prefix are
    expected to bring, the longer it gets and the more must be shared.
-3. N-grams held by few prefixes give pairs, and pairs with enough of them are candidates. An
-   n-gram held by many prefixes makes its holders a crowd.
+3. Rare n-grams give pairs of documents, and pairs with enough of them are candidates. A common
+   n-gram, or one that many prefixes hold, makes its holders a crowd.
 4. Candidates and crowds are compared on their full sets in tiles of bounded size. A tile skips
    documents that it has connected already and returns only links that join two groups, so never
    more rows than it has documents. Crowds too large for a tile are first connected through a
@@ -86,11 +86,11 @@ def _often_seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, held, size = RangeHasher(), [], 0
 
     def counted() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts > 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["ngram", "n"]
-        )
+        values = np.concatenate(held)
+        held.clear()
+        values.sort()
+        again, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(counts + 1)], ["ngram", "n"])
 
     for piece in text_slices(batches):
         hashes, _ = ngram_sets(piece.column("text"), hasher)
@@ -98,7 +98,7 @@ def _often_seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size += len(hashes)
         if size >= COUNTED_TOGETHER:
             yield counted()
-            held, size = [], 0
+            size = 0
     if held:
         yield counted()
 
@@ -147,7 +147,9 @@ def _prefixes(
             expected = np.bincount(own, np.where(place < np.repeat(length, sizes), often, 0), len(sizes))
             shared = np.minimum(MOST_SHARED, 2 + np.log2(1 + expected / CROWD).astype(np.int64))
             length = np.where(sizes >= LEAST_SIZE, length + shared - 1, 0)
-            chosen = hashes[place < np.repeat(length, sizes)].view(np.int64)
+            used = place < np.repeat(length, sizes)
+            chosen = hashes[used].view(np.int64)
+            rare = np.bincount(own[used & (often == 0)], minlength=len(sizes))
             offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -155,9 +157,10 @@ def _prefixes(
                     pa.array(sizes.astype(np.int64)),
                     pa.array(same.view(np.int64)),
                     pa.array(shared.astype(np.int32)),
+                    pa.array(rare.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(chosen)),
                 ],
-                ["doc_id", "n_shingles", "same", "shared", "prefix"],
+                ["doc_id", "n_shingles", "same", "shared", "rare", "prefix"],
             )
 
     return prefixes
@@ -234,18 +237,76 @@ def _compared(members: DataFrame, sets: DataFrame) -> DataFrame:
     return _written(rows.mapInArrow(_tile_links, "a long, b long"), "links")
 
 
+def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of documents that share an n-gram; if it has many holders, the crowd's members.
+
+    Rows come sorted by n-gram and node. A crowd is named after its first member, and its rows
+    are passed on as they come, however many they are.
+    """
+    names = ["a", "b", "least", "crowd", "node", "n_shingles"]
+    kept: np.ndarray | None = None
+    crowd: tuple[int, int] | None = None
+
+    def rows(pairs: list[np.ndarray], members: list[np.ndarray]) -> pa.RecordBatch:
+        none = [pa.nulls(len(members[0]), pa.int64())] * 3, [pa.nulls(len(pairs[0]), pa.int64())] * 3
+        columns = [[pa.array(p), m] for p, m in zip(pairs, none[0])] + [[p, pa.array(m)] for p, m in zip(none[1], members)]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], names)
+
+    def met(table: np.ndarray, last: bool) -> pa.RecordBatch:
+        nonlocal kept, crowd
+        ngram, node, size, shared = table
+        starts = np.flatnonzero(np.concatenate(([True], ngram[1:] != ngram[:-1])))
+        counts = np.diff(np.append(starts, len(ngram)))
+        large = counts > CROWD
+        names_of = node[starts]
+        if crowd is not None and ngram[0] == crowd[0]:
+            large[0], names_of[0] = True, crowd[1]
+        crowd = (ngram[-1], names_of[-1]) if large[-1] else None
+        kept = None if large[-1] or last else table[:, starts[-1] :]
+        small = ~large
+        if kept is not None:
+            small[-1] = False
+        end = np.repeat(starts + counts, counts)
+        left = np.flatnonzero(np.repeat(small, counts))
+        found = [np.zeros((3, 0), np.int64)]
+        step = 1
+        while len(left := left[left + step < end[left]]):
+            right = left + step
+            low, high = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
+            close = (100 * low >= PERCENT * high) & (node[left] != node[right])
+            a, b = left[close], right[close]
+            found.append(np.stack([node[a], node[b], np.minimum(shared[a], shared[b])]))
+            step += 1
+        many = np.repeat(large, counts)
+        return rows(list(np.concatenate(found, 1)), [np.repeat(names_of, counts)[many], node[many], size[many]])
+
+    for batch in batches:
+        if batch.num_rows:
+            table = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
+            yield met(table if kept is None else np.concatenate((kept, table), 1), False)
+    if kept is not None:
+        yield met(kept, True)
+
+
+def _rare_holders(nodes: DataFrame) -> DataFrame:
+    """What ``_meetings`` finds for the rare n-grams of all prefixes."""
+    ngrams = nodes.select(F.explode(F.slice("prefix", F.lit(1), F.col("rare"))).alias("ngram"), "node", "n_shingles", "shared")
+    ordered = ngrams.repartition("ngram").sortWithinPartitions("ngram", "node")
+    return ordered.mapInArrow(_meetings, "a long, b long, least long, crowd long, node long, n_shingles long")
+
+
+def _common_holders(nodes: DataFrame) -> DataFrame:
+    """The crowd of each common n-gram that several prefixes hold. Smallest members are found in
+    each task first, so an n-gram that very many hold costs no more than others."""
+    rest = F.slice("prefix", F.col("rare") + 1, F.size("prefix"))
+    ngrams = _written(nodes.select("node", "n_shingles", F.explode(rest).alias("ngram")), "common-holders")
+    crowds = ngrams.groupBy("ngram").agg(F.min("node").alias("crowd"), F.max("node").alias("last")).where("crowd < last")
+    return ngrams.join(_written(crowds.select("ngram", "crowd"), "common-crowds"), "ngram").drop("ngram")
+
+
 def _candidate_tiles(held: DataFrame) -> DataFrame:
     """Tiles of the pairs that share enough n-grams held by few prefixes."""
-    holders = F.collect_list(F.struct("node", "n_shingles", "shared"))
-    lists = held.where(F.col("holders") <= CROWD).groupBy("ngram").agg(holders.alias("all"))
-    left = lists.select("all", F.explode("all").alias("x"))
-    pairs = left.select("x", F.explode("all").alias("y")).where(
-        (F.col("x.node") < F.col("y.node"))
-        & (100 * F.least("x.n_shingles", "y.n_shingles") >= PERCENT * F.greatest("x.n_shingles", "y.n_shingles"))
-    )
-    counted = pairs.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
-        F.count("*").alias("found"), F.max(F.least("x.shared", "y.shared")).alias("least")
-    )
+    counted = held.where("a IS NOT NULL").groupBy("a", "b").agg(F.count("*").alias("found"), F.max("least").alias("least"))
     chosen = _written(counted.where(F.col("found") >= F.col("least")).select("a", "b"), "candidates")
     # Documents with the same smallest partner meet in one tile, or in a few if they are many.
     sides = chosen.unionByName(chosen.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -260,7 +321,7 @@ def _candidate_tiles(held: DataFrame) -> DataFrame:
 
 def _crowds(held: DataFrame, tile_size: int) -> DataFrame:
     """Members of each crowd, and into how many tiles it must be cut."""
-    members = held.where(F.col("holders") > CROWD).select("crowd", "node", "n_shingles").distinct()
+    members = held.select("crowd", "node", "n_shingles").distinct()
     parts = members.groupBy("crowd").agg(F.ceil(F.sum("n_shingles") / tile_size).alias("parts"))
     return _written(members.join(parts, "crowd"), "crowds")
 
@@ -307,7 +368,7 @@ def similar_set_groups(documents: DataFrame, tile_size: int = TILE) -> DataFrame
     signed = _written(
         texts.mapInArrow(
             _prefixes(*common_ngrams(texts)),
-            "doc_id long, n_shingles long, same long, shared int, prefix array<long>",
+            "doc_id long, n_shingles long, same long, shared int, rare int, prefix array<long>",
         ),
         "prefixes",
     )
@@ -315,17 +376,12 @@ def similar_set_groups(documents: DataFrame, tile_size: int = TILE) -> DataFrame
     nodes = _written(
         signed.where(has_set)
         .groupBy("same", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "shared", "prefix")).alias("first"), F.count("*").alias("copies"))
-        .select("same", "n_shingles", "copies", F.col("first.doc_id").alias("node"), "first.shared", "first.prefix"),
+        .agg(F.min(F.struct("doc_id", "shared", "rare", "prefix")).alias("first"), F.count("*").alias("copies"))
+        .select("same", "n_shingles", "copies", F.col("first.doc_id").alias("node"), "first.shared", "first.rare", "first.prefix"),
         "distinct-sets",
     )
-    ngrams = nodes.select("node", "n_shingles", "shared", F.explode("prefix").alias("ngram"))
-    counts = _written(
-        ngrams.groupBy("ngram").agg(F.count("*").alias("holders"), F.min("node").alias("crowd")).where("holders > 1"),
-        "shared-ngrams",
-    )
-    held = _written(ngrams.join(counts, "ngram"), "holders")
-    crowds = _crowds(held, tile_size)
+    held = _written(_rare_holders(nodes), "rare-holders")
+    crowds = _crowds(held.where("crowd IS NOT NULL").unionByName(_common_holders(nodes), allowMissingColumns=True), tile_size)
     members = _written(_candidate_tiles(held).unionByName(_crowd_tiles(crowds)), "tiles")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = join_counted(texts, wanted, "doc_id", "left_semi").mapInArrow(_packed_sets, "node long, ngrams binary")

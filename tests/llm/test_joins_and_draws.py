@@ -78,6 +78,17 @@ def test_similar_sets_equal_all_pairs(spark, tile_size):
     assert 5 < len(set(expected.values()) - {i for i in sets if i < 60}) < 190
 
 
+def test_crowd_over_several_batches():
+    """Rows of one n-gram arrive in pieces; ids may be negative."""
+    import pyarrow as pa
+
+    column = [(5, n, 20, 2) for n in (-3, 4)] + [(7, n, 20, 2) for n in range(-40, 40)] + [(9, 1, 20, 2), (9, 2, 30, 2)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*column[k : k + 10])], list("abcd")) for k in range(0, 84, 10)]
+    found = [r for b in similar_sets._meetings(batches) for r in b.to_pylist()]
+    assert [(r["a"], r["b"]) for r in found if r["a"] is not None] == [(-3, 4)]
+    assert [(r["crowd"], r["node"]) for r in found if r["a"] is None] == [(-40, n) for n in range(-40, 40)]
+
+
 def scores(rows: list, target: list) -> dict:
     """Features, weight and score per id, word by word."""
 
