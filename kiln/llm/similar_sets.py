@@ -166,13 +166,19 @@ def _prefixes(
     return prefixes
 
 
-def _packed_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets_for_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-gram set of each text, once for every tile that needs it."""
     hasher = RangeHasher()
     for piece in text_slices(batches):
         hashes, sizes = ngram_sets(piece.column("text"), hasher)
         ends = np.cumsum(sizes)
-        sets = [hashes[e - n : e].tobytes() for e, n in zip(ends, sizes)]
-        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sets, pa.binary())], ["node", "ngrams"])
+        sets = pa.array([hashes[e - n : e].tobytes() for e, n in zip(ends, sizes)], pa.binary())
+        for row, tiles in enumerate(piece.column("tiles")):
+            if sizes[row]:
+                copies = pa.array(np.full(len(tiles), row))
+                yield pa.RecordBatch.from_arrays(
+                    [tiles.values, piece.column("doc_id").take(copies), sets.take(copies)], ["tile", "node", "ngrams"]
+                )
 
 
 def joining_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
@@ -231,10 +237,12 @@ def _written(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _compared(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` among the documents of each tile of ``members`` (``tile``, ``node``)."""
-    rows = members.distinct().join(sets, "node").repartition("tile").sortWithinPartitions("tile")
-    return _written(rows.mapInArrow(_tile_links, "a long, b long"), "links")
+def _compared(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` among the documents of each tile of stored ``members`` (``tile``, ``node``)."""
+    tiles = members.groupBy(F.col("node").alias("doc_id")).agg(F.collect_set("tile").alias("tiles"))
+    sets = join_counted(texts, tiles, "doc_id").mapInArrow(_sets_for_tiles, "tile long, node long, ngrams binary")
+    ordered = sets.repartition("tile").sortWithinPartitions("tile")
+    return _written(ordered.mapInArrow(_tile_links, "a long, b long"), "links")
 
 
 def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -383,12 +391,9 @@ def similar_set_groups(documents: DataFrame, tile_size: int = TILE) -> DataFrame
     held = _written(_rare_holders(nodes), "rare-holders")
     crowds = _crowds(held.where("crowd IS NOT NULL").unionByName(_common_holders(nodes), allowMissingColumns=True), tile_size)
     members = _written(_candidate_tiles(held).unionByName(_crowd_tiles(crowds)), "tiles")
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = join_counted(texts, wanted, "doc_id", "left_semi").mapInArrow(_packed_sets, "node long, ngrams binary")
-    sets = _written(sets.where("length(ngrams) > 0"), "sets")
-    links = _compared(members, sets)
+    links = _compared(members, texts)
     if crowds.where("parts > 1").head(1):
-        links = links.unionByName(_compared(_open_tiles(crowds, links, tile_size), sets))
+        links = links.unionByName(_compared(_written(_open_tiles(crowds, links, tile_size), "open-tiles"), texts))
     groups = nodes.select("same", "n_shingles", "copies", "node").join(connected_components(links), "node", "left")
     groups = _written(groups.withColumn("component_id", F.coalesce("component", "node")), "groups")
     rows = signed.select("doc_id", "same", "n_shingles")
