@@ -177,15 +177,19 @@ def ingested_rows(export_files: DataFrame, ledger_rows: DataFrame) -> DataFrame:
 
 
 def write_ingest(
-    spark: SparkSession, export_files: DataFrame, ledger_rows: DataFrame, table: str, path: str
+    spark: SparkSession,
+    export_files: DataFrame,
+    ledger_rows: DataFrame,
+    table: str,
+    path: str,
+    quarantine: str | None = None,
+    quarantine_path: str | None = None,
 ) -> None:
     """Append cleaned rows of valid files to ``table`` (partitioned by Year, Month_Number)
-    and the rows of files with bad headers to ``<table>_quarantine``."""
+    and the rows of files with bad headers to ``quarantine``, by default ``<table>_quarantine``."""
     good, bad = split_by_header(export_files, ledger_rows)
     append_partitioned(good, table, path, PARTITION_COLUMNS)
-    bad.write.mode("append").format("parquet").option("path", path + "_quarantine").saveAsTable(
-        table + "_quarantine"
-    )
+    append_partitioned(bad, quarantine or f"{table}_quarantine", quarantine_path or f"{path}_quarantine")
 
 
 def financial_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,9 +307,8 @@ def top_profit_ratio_countries(base: DataFrame, k: int = 3, formatted: bool = Tr
 
 def top_products(base: DataFrame, k: int = 2) -> DataFrame:
     """Top ``k`` products per month by units sold, ties included; the measure stays a number."""
-    sums = base.groupBy("Product", "YM").agg(exact_units("Units_Sold").alias("units"))
-    ranked = top_k(sums, ["YM"], "units", k)
-    return ranked.select("Product", "YM", F.col("units").cast("double").alias("Units_Sold_p"), "top")
+    sums = base.groupBy("Product", "YM").agg(*unit_sums("Units_Sold")).withColumn("units", unit_total())
+    return top_k(sums, ["YM"], "units", k).select("Product", "YM", F.col("units").alias("Units_Sold_p"), "top")
 
 
 def lowest_profit_products(base: DataFrame, k: int = 2, formatted: bool = True) -> DataFrame:
@@ -341,16 +344,27 @@ def monthly_lowest_profit_products_unsigned(spark: SparkSession, data_dir: str)
     return lowest_profit_products(base_from_raw(spark, data_dir, signed=False))
 
 
-def exact_units(units: str) -> Column:
-    """Sum of units as a decimal, so that equal totals are equal in whatever order they add up."""
-    return F.try_sum(F.col(units).try_cast("decimal(38,8)"))
+def unit_sums(units: str) -> list[Column]:
+    """Sums ``units_exact`` and ``units_rest``, which together hold the total of a unit column.
+
+    The decimal sum is exact, so equal totals are equal in whatever order they add up. Only what
+    doesn't fit it, such as a number of 16 digits or more, is added in floating point.
+    """
+    cell = F.col(units)
+    exact = F.when(F.abs(cell) < 1e15, cell.cast("decimal(32,17)")).when(cell.isNotNull(), F.lit(0).cast("decimal(32,17)"))
+    return [F.sum(exact).alias("units_exact"), F.sum(cell - exact.cast("double")).alias("units_rest")]
+
+
+def unit_total() -> Column:
+    """The total behind ``unit_sums``."""
+    return F.col("units_exact").cast("double") + F.col("units_rest")
 
 
 def country_product_totals(base: DataFrame) -> DataFrame:
     """Rows and sums per (Country, Product, YM): the small cube every monthly report derives from."""
     return base.groupBy("Country", "Product", "YM").agg(
         F.count(F.lit(1)).alias("rows"),
-        exact_units("Units_Sold").alias("units"),
+        *unit_sums("Units_Sold"),
         F.sum("Sales").cast("decimal(28,2)").alias("sales"),
         F.sum("COGS").cast("decimal(28,2)").alias("cogs"),
         F.sum("Profit").cast("decimal(28,2)").alias("profit"),
@@ -370,7 +384,9 @@ def stacked_reports(base: DataFrame) -> DataFrame:
         F.sum("profit").cast("decimal(28,2)").alias("profit"),
     )
     by_product = cube.groupBy("Product", "YM").agg(
-        F.try_sum("units").alias("units"), F.sum("profit").cast("decimal(28,2)").alias("profit")
+        F.sum("units_exact").alias("units_exact"),
+        F.sum("units_rest").alias("units_rest"),
+        F.sum("profit").cast("decimal(28,2)").alias("profit"),
     )
 
     def stack(
@@ -392,7 +408,7 @@ def stacked_reports(base: DataFrame) -> DataFrame:
                 REPORT_NAMES[1], by_country, "Country", exact_ratio("profit", "cogs"), True, 3, ratio_text("profit", "cogs")
             )
         )
-        .unionByName(stack(REPORT_NAMES[2], by_product, "Product", F.col("units"), True, 2))
+        .unionByName(stack(REPORT_NAMES[2], by_product, "Product", unit_total(), True, 2))
         .unionByName(stack(REPORT_NAMES[3], by_product, "Product", F.col("profit"), False, 2))
     )
 
@@ -450,18 +466,20 @@ def financial_reports_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rows, units, sales, cost and profit over the reporting base."""
     base = base_from_raw(spark, data_dir)
-    return base.groupBy("YM").agg(
+    sums = base.groupBy("YM").agg(
         F.count(F.lit(1)).alias("rows"),
-        exact_units("Units_Sold").cast("double").alias("units"),
+        *unit_sums("Units_Sold"),
         F.sum("Sales").cast("decimal(28,2)").alias("sales"),
         F.sum("COGS").cast("decimal(28,2)").alias("cogs"),
         F.sum("Profit").cast("decimal(28,2)").alias("profit"),
     )
+    return sums.select("YM", "rows", unit_total().alias("units"), "sales", "cogs", "profit")
 
 
 def monthly_country_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and totals per country, product and month over the reporting base."""
-    return country_product_totals(base_from_raw(spark, data_dir)).withColumn("units", F.col("units").cast("double"))
+    totals = country_product_totals(base_from_raw(spark, data_dir)).withColumn("units", unit_total())
+    return totals.select("Country", "Product", "YM", "rows", "units", "sales", "cogs", "profit")
 
 
 def monthly_country_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:

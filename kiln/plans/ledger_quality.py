@@ -22,7 +22,7 @@ from kiln.plans.financial import (
     file_validity,
 )
 from kiln.runtime import new_run_dir, new_table_name, session_time_zone
-from kiln.sources.files import path_exists, register_partitioned_table
+from kiln.sources.files import create_exact_view, for_folders, path_exists, register_partitioned_table, stored_schema
 from kiln.sources.tables import MONEY_COLUMNS, read_table
 
 
@@ -191,14 +191,17 @@ def split_ledger(spark: SparkSession, export_files: DataFrame, ledger_rows: Data
     original = [F.col(c).alias(f"Raw_{c}") for c in PARTITION_COLUMNS]
     ordered = rows.select(*[f.name for f in INGEST_SCHEMA.fields[:-2]], *original, "reasons", "status", *folders)
     parts = ["status", *PARTITION_COLUMNS]
+    ordered = for_folders(ordered, PARTITION_COLUMNS)
     ordered.hint("rebalance", *parts).write.format("parquet").partitionBy(*parts).save(run)
     tables = {}
-    for name, schema in [("clean", INGEST_SCHEMA), ("quarantined", QUARANTINE_SCHEMA)]:
+    for name, columns in [("clean", INGEST_SCHEMA), ("quarantined", QUARANTINE_SCHEMA)]:
+        schema = stored_schema(columns, PARTITION_COLUMNS)
         folder = f"{run}/status={name}"
         if not path_exists(spark, folder):
             spark.createDataFrame([], schema).write.format("parquet").partitionBy(*PARTITION_COLUMNS).save(folder)
         tables[name] = new_table_name(f"ledger_{name}")
-        register_partitioned_table(spark, tables[name], folder, schema, PARTITION_COLUMNS)
+        register_partitioned_table(spark, f"{tables[name]}_stored", folder, schema, PARTITION_COLUMNS)
+        create_exact_view(spark, tables[name], f"{tables[name]}_stored", columns.names, PARTITION_COLUMNS)
     return tables
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from kiln.runtime import new_run_dir, new_table_name
+from kiln.sources.files import append_partitioned, read_whole_files
 from kiln.sources.tables import read_table
 
 CORRUPT = "_corrupt_record"
@@ -59,7 +60,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     """Exports with ``doc`` (the parsed document) and ``valid_json``."""
     doc = F.from_json("body", EXPORT_DOCUMENT, STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT})
     valid = is_json_object(F.col("body")).alias("valid_json")
-    return exports.select("export_id", "exported_at", "host", doc.alias("doc"), valid)
+    return exports.select(*(c for c in exports.columns if c != "body"), doc.alias("doc"), valid)
 
 
 def is_json_object(body: Column) -> Column:
@@ -69,7 +70,9 @@ def is_json_object(body: Column) -> Column:
     the document malformed.
     """
     members = F.from_json(body, MapType(StringType(), StringType()), STRICT_JSON)
-    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    # A body that closes the added bracket itself hides what follows, here one or two numbers.
+    followed = lambda rest: F.json_array_length(F.concat(F.lit("[["), body, F.lit("]"), F.lit(rest), F.lit("]")))
+    single = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & (followed(",1") == 2) & (followed(",1,1") == 3)
     return F.coalesce(members.isNotNull() & single & F.btrim(body, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
@@ -78,6 +81,39 @@ def valid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_exports(read_table(spark, data_dir, "policy_exports")).filter("valid_json")
 
 
+# Where a policy export's id stands in the path of its file.
+EXPORT_ID = r"export_id=([0-9]+)"
+
+
+def policy_files(spark: SparkSession, folder: str, id_pattern: str = EXPORT_ID) -> DataFrame:
+    """Exports that lie under ``folder`` as one JSON file each, parsed. ``host`` is unknown, and
+    ``export_id`` is NULL if the file's path has none."""
+    bodies = read_whole_files(spark, folder)
+    export_id = F.regexp_extract("file", id_pattern, 1).try_cast("bigint")
+    nothing = F.lit(None)
+    return parse_exports(
+        bodies.select(
+            export_id.alias("export_id"),
+            nothing.cast("timestamp").alias("exported_at"),
+            nothing.cast("string").alias("host"),
+            "body",
+            "file",
+        )
+    )
+
+
+def files_service_users(spark: SparkSession, folder: str, quarantine: str, path: str) -> DataFrame:
+    """Distinct users that each JSON file under ``folder`` names per service.
+
+    Malformed files give no rows. They are appended, with their path, to the catalog table
+    ``quarantine`` stored at ``path``.
+    """
+    parsed = policy_files(spark, folder)
+    malformed = parsed.where("NOT valid_json").select("export_id", "file", F.lit("malformed_json").alias("reason"))
+    append_partitioned(malformed, quarantine, path)
+    return item_users(parsed.where("valid_json")).select("export_id", "service", "user").distinct()
+
+
 def policies(valid_docs: DataFrame) -> DataFrame:
     """One row per policy of every valid export, with its 0-based position."""
     return valid_docs.select(

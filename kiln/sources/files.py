@@ -66,6 +66,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file anywhere under ``folder``: its text ``body`` and its URI ``file``.
+    Spark skips files of zero bytes."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("file"))
+
+
 def read_json_documents(
     spark: SparkSession, path: str, schema: StructType, mode: str = "PERMISSIVE"
 ) -> DataFrame:
@@ -112,10 +119,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_partitioned(
-    df: DataFrame, table: str, path: str, partition_by: Sequence[str]
+    df: DataFrame, table: str, path: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Append ``df`` to catalog table ``table`` stored as Parquet at ``path``, partitioned by
-    ``partition_by``; the table is created on first use.
+    ``partition_by`` if given; the table is created on first use.
 
     A later application, whose catalog doesn't know the table yet, first declares it over the
     existing folder, so earlier loads stay. Rows are rebalanced by the partition columns
@@ -142,6 +149,16 @@ def read_partitioned(spark: SparkSession, table: str, partition_by: Sequence[str
     return from_folders(spark.table(table), partition_by)
 
 
+def create_exact_view(
+    spark: SparkSession, view: str, table: str, columns: Sequence[str], partition_by: Sequence[str], where: str = "true"
+) -> None:
+    """Make ``view`` show ``columns`` of ``table``, whose rows went through ``for_folders``, with
+    their exact partition values. An existing view is replaced in one step."""
+    exact = {p: f"coalesce(`{p}_text`, `{p}`) AS `{p}`" for p in partition_by}
+    listed = ", ".join(exact.get(c, f"`{c}`") for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT {listed} FROM `{table}` WHERE {where}")
+
+
 def register_partitioned_table(
     spark: SparkSession,
     table: str,
@@ -159,7 +176,7 @@ def register_partitioned_table(
         return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{p}`" for p in partition_by)
-    spark.sql(
-        f"CREATE TABLE `{table}` ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'"
-    )
-    spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
+    partitioned = f"PARTITIONED BY ({parts})" if parts else ""
+    spark.sql(f"CREATE TABLE `{table}` ({columns}) USING parquet {partitioned} LOCATION '{path}'")
+    if parts:
+        spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")

@@ -4,6 +4,9 @@ Under the table's folder, ``rows`` and ``files`` hold one sub-folder per load: t
 list of files they came from. The load counts from the moment when one row, a single Parquet
 file, is added to ``loads``. Readers look at published loads only, so whatever a stopped load
 left behind is never seen, and its files are simply loaded again. One writer at a time.
+
+A load may also hold rows of earlier loads again, in fewer files. ``moved`` then lists the
+partition folders that it takes the place of.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,10 +45,26 @@ def loaded_files(spark: SparkSession, root: str) -> DataFrame:
     return _of_published_loads(spark, root, "files", FILES_SCHEMA)
 
 
+def folder_name(partition_by: Sequence[str]) -> Column:
+    """Names a partition folder of a load."""
+    return F.concat_ws("/", "load", *(F.coalesce(F.col(p), F.lit("")) for p in partition_by))
+
+
+def stored_rows(spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+    """The table's rows as they are stored, with their ``load``."""
+    stored, loads = stored_schema(schema, partition_by).add("load", "string"), _published(spark, root)[1]
+    if not loads:
+        return spark.createDataFrame([], stored)
+    rows = spark.read.schema(stored).parquet(f"{root}/rows").where(F.col("load").isin(loads))
+    if path_exists(spark, f"{root}/moved"):
+        moved = spark.read.schema("folder string, load string").parquet(f"{root}/moved").where(F.col("load").isin(loads))
+        rows = rows.where(~folder_name(partition_by).isin([row.folder for row in moved.collect()]))
+    return rows
+
+
 def loaded_rows(spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
     """The table's rows, with the columns of ``schema``."""
-    stored = stored_schema(schema, partition_by).add("load", "string")
-    return from_folders(_of_published_loads(spark, root, "rows", stored), partition_by)
+    return from_folders(stored_rows(spark, root, schema, partition_by).drop("load"), partition_by)
 
 
 def publish_load(
@@ -67,6 +86,16 @@ def publish_load(
     rows = rows_of(spark.read.schema("file_id bigint").parquet(listed))
     rows = for_folders(rows, partition_by).hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(f"{root}/rows/load={load}")
+    _publish(spark, root, load, replaces)
+
+
+def publish_moved(spark: SparkSession, root: str, load: str, folders: DataFrame) -> None:
+    """Let the rows written under ``load`` take the place of ``folders`` (see ``folder_name``)."""
+    folders.select("folder").coalesce(1).write.parquet(f"{root}/moved/load={load}")
+    _publish(spark, root, load, replaces=False)
+
+
+def _publish(spark: SparkSession, root: str, load: str, replaces: bool) -> None:
     entry = spark.range(1).select(
         F.lit(_published(spark, root)[0] + 1).alias("number"), F.lit(load).alias("load"), F.lit(replaces).alias("replaces")
     )
