@@ -22,6 +22,7 @@ from kiln.sources.tables import read_table
 from kiln.plans.survey import (
     RATINGS,
     current_submissions,
+    distinct_questions,
     labelled_long,
     mapping_entries,
     responses_table,
@@ -141,7 +142,7 @@ def rating(value: str = "Value") -> F.Column:
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(ResponseId, Brand, Attribute, rating)`` of current submissions, ratings only."""
     entries = mapping_entries(spark, data_dir)
-    long = labelled_long(current_submissions(responses_table(spark, data_dir)), entries)
+    long = labelled_long(current_submissions(responses_table(spark, data_dir), distinct_questions(entries)), entries)
     return long.select("ResponseId", "Brand", "Attribute", rating().alias("rating")).filter(F.col("rating").isNotNull())
 
 

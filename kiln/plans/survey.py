@@ -223,29 +223,34 @@ def end_time(c: Column | str) -> Column:
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in END_DATE_FORMATS])
 
 
-def current_submissions(responses: DataFrame) -> DataFrame:
-    """One row per response_id: the submission with the latest end time (NULL or
-    unreadable end dates count as oldest); exact repeats collapse to one.
-
-    Picked with ``max_by`` in a grouped aggregation, so map tasks pre-select one
-    candidate per respondent and a respondent with very many rows never lands whole in
-    one task. Submissions with equal end times are told apart by the MD5 of their values
-    joined with U+0001, which makes the pick repeatable.
+def current_submissions(responses: DataFrame, questions: list[str]) -> DataFrame:
+    """One row per response_id: the submission with the latest end time.
+
+    NULL and unreadable end dates count as oldest. Equal times go by the larger ``end_date`` text,
+    then by the larger answers to ``questions``, compared in order of the questions' names. Exact
+    repeats collapse to one row.
+
+    Only ids and end dates are read to find the submissions that were replaced. Answers are read
+    for those that tie, and the wide rows themselves are never sorted or grouped. ``responses``
+    must come from files, whose row numbers tell rows apart.
     """
-    columns = responses.columns
-    names = ", ".join(quote_name(c) for c in columns)
-    row = F.expr(f"struct({names})")
-    order = F.struct(
-        F.coalesce(end_time("end_date"), F.expr(OLDEST)).alias("t"),
-        F.expr(f"md5(concat_ws(char(1), {names}))").alias("h"),
-    )
-    picked = responses.groupBy("response_id").agg(F.max_by(row, order).alias("_row"))
-    return picked.select("_row.*")
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    ended = F.struct(F.coalesce(end_time("end_date"), F.expr(OLDEST)).alias("t"), F.col("end_date").alias("text"))
+    times = responses.select("response_id", ended.alias("ended"), place)
+    latest = times.groupBy("response_id").agg(F.max("ended").alias("latest"), F.count("*").alias("rows")).where("rows > 1")
+    repeated = times.join(latest, "response_id").select("response_id", "place", (F.col("ended") < F.col("latest")).alias("older"))
+    last = repeated.where("NOT older").select("place")
+    answers = ", ".join(quote_name(q) for q in sorted(questions)) or "NULL"
+    answered = responses.select("response_id", place, F.expr(f"struct({answers})").alias("answers"))
+    tied = answered.join(last, "place", "left_semi").groupBy("response_id").agg(F.max(F.struct("answers", "place")).alias("best"))
+    replaced = repeated.join(tied.select(F.col("best.place").alias("place")), "place", "left_anti").select("place")
+    return responses.withColumn("place", place).join(replaced, "place", "left_anti").drop("place")
 
 
 def current_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled long rows of each respondent's current submission."""
-    return labelled_long(current_submissions(responses_table(spark, data_dir)), mapping_entries(spark, data_dir))
+    entries = mapping_entries(spark, data_dir)
+    return labelled_long(current_submissions(responses_table(spark, data_dir), distinct_questions(entries)), entries)
 
 
 def brand_attribute_scores(long: DataFrame, entries: DataFrame) -> DataFrame:
@@ -286,8 +291,9 @@ def survey_top_brands_per_attribute(spark: SparkSession, data_dir: str) -> DataF
 def survey_response_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered share of mapped questions in each respondent's current submission."""
     questions = distinct_questions(mapping_entries(spark, data_dir))
-    current = current_submissions(responses_table(spark, data_dir))
-    require_columns(current, questions)
+    responses = responses_table(spark, data_dir)
+    require_columns(responses, questions)
+    current = current_submissions(responses, questions)
     n = len(questions)
     return current.select(
         F.col("response_id").alias("ResponseId"),
@@ -312,7 +318,7 @@ def respondent_bucket(c: Column | str, buckets: int = RESPONDENT_BUCKETS) -> Col
 def submission_rows(responses: DataFrame, entries: list[Entry], buckets: int = RESPONDENT_BUCKETS) -> DataFrame:
     """Labelled long rows of each respondent's current submission in ``responses``, with
     the submission's end time and the respondent's table partition (``bucket``)."""
-    current = current_submissions(responses).withColumn(
+    current = current_submissions(responses, distinct_questions(entries)).withColumn(
         "_end", F.coalesce(end_time("end_date"), F.expr(OLDEST))
     )
     long = labelled_long(current, entries, extra=["_end"])
@@ -321,7 +327,8 @@ def submission_rows(responses: DataFrame, entries: list[Entry], buckets: int = R
 
 def merge_submissions(spark: SparkSession, table: str, root: str, batch: DataFrame) -> None:
     """Merge one batch of labelled rows into ``table`` by ResponseId: a respondent's rows
-    are replaced as a whole when the batch holds a newer (or equally new) submission.
+    are replaced as a whole when the batch holds a later submission, by end time and then by
+    ``end_date`` text, or one that is equal in both.
 
     Only the respondent partitions that receive a replacement are rewritten; repeating a
     merge leaves the table as it is.
@@ -334,9 +341,9 @@ def merge_submissions(spark: SparkSession, table: str, root: str, batch: DataFra
     stored_end = (
         stored.filter(partition_filter(["bucket"], batch_buckets))
         .groupBy("ResponseId")
-        .agg(F.max("_end").alias("_stored"))
+        .agg(F.max(F.struct("_end", "EndDate")).alias("_stored"))
     )
-    incoming_end = batch.groupBy("ResponseId", "bucket").agg(F.max("_end").alias("_incoming"))
+    incoming_end = batch.groupBy("ResponseId", "bucket").agg(F.max(F.struct("_end", "EndDate")).alias("_incoming"))
     winners = incoming_end.join(stored_end, "ResponseId", "left").filter(
         F.col("_stored").isNull() | (F.col("_incoming") >= F.col("_stored"))
     )
@@ -378,10 +385,10 @@ _ENTRIES_CTE = """entries AS (
   SELECT attribute AS Attribute, b AS Brand, q AS Question
   FROM (UNPIVOT attribute_map ON COLUMNS(* EXCLUDE (attribute)) INTO NAME b VALUE q)
   WHERE q IS NOT NULL AND q <> ''),
-resp AS (SELECT row_number() OVER () AS rid, md5(concat_ws(chr(1), *COLUMNS(*))) AS h, * FROM survey_responses),
+resp AS (SELECT row_number() OVER () AS rid, * FROM survey_responses),
 cells AS (
   SELECT rid, response_id, end_date, q, v
-  FROM resp UNPIVOT INCLUDE NULLS (v FOR q IN (COLUMNS(* EXCLUDE (rid, h, response_id, end_date)))))"""
+  FROM resp UNPIVOT INCLUDE NULLS (v FOR q IN (COLUMNS(* EXCLUDE (rid, response_id, end_date)))))"""
 
 ATTRIBUTE_MAP_LONG_SQL = f"WITH {_ENTRIES_CTE} SELECT Attribute, Brand, Question FROM entries"
 
@@ -436,10 +443,13 @@ FROM resp r LEFT JOIN answered a ON a.rid = r.rid
 """
 
 _CURRENT = f"""{_ENTRIES_CTE},
-timed AS (SELECT rid, response_id, h,
-                 try_strptime(end_date, ['%Y-%m-%d %H:%M:%S', '%m/%d/%Y %H:%M']) AS t FROM resp),
+replies AS (SELECT rid, list(CASE WHEN v IS NULL THEN '' ELSE chr(1) || v END ORDER BY q) AS answers
+            FROM cells WHERE q IN (SELECT Question FROM entries) GROUP BY rid),
+timed AS (SELECT rid, response_id, end_date, answers,
+                 try_strptime(end_date, ['%Y-%m-%d %H:%M:%S', '%m/%d/%Y %H:%M']) AS t FROM resp LEFT JOIN replies USING (rid)),
 current AS (SELECT rid FROM (
-  SELECT rid, row_number() OVER (PARTITION BY response_id ORDER BY t DESC NULLS LAST, h DESC) AS k FROM timed) WHERE k = 1),
+  SELECT rid, row_number() OVER (PARTITION BY response_id
+    ORDER BY t DESC NULLS LAST, end_date DESC NULLS LAST, answers DESC) AS k FROM timed) WHERE k = 1),
 cur_long AS (
   SELECT c.rid, c.response_id, e.Brand, e.Attribute, c.v FROM cells c JOIN entries e ON e.Question = c.q
   WHERE c.rid IN (SELECT rid FROM current))"""
