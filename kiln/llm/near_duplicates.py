@@ -15,7 +15,7 @@ more; a group is everything that links connect.
    n comparisons, not n squared.
 5. Neighbours are not enough where many documents are alike, so a last search leaves no crowd
    out: all documents that agree in three hashes and are not connected yet are compared,
-   however many they are. Of 42 such threes a pair right at the threshold shares none once in
+   however many they are. Each tile of them returns only links that join two groups. Of 42 such threes a pair right at the threshold shares none once in
    ten billion times.
 
 Orders are sorted by range, so a crowded region is spread over many tasks. A pair that a
@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 
 from kiln.llm.batches import RangeHasher, mixed, text_bytes, text_slices
 from kiln.llm.components import connected_components
-from kiln.llm.tables import join_counted
+from kiln.llm.similar_sets import joining_links
+from kiln.llm.tables import join_counted, join_groups
 from kiln.runtime import new_run_dir
 from kiln.sources.tables import read_table
 
@@ -207,12 +208,13 @@ def _in_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _crowd_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of a tile that are not connected yet and may be similar, each in the first band
-    that it shares."""
+def _open_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of each tile that may be similar to one there which they aren't connected to yet.
+    Each such pair counts in the first band that it shares."""
     for batch, starts in _whole_tiles(batches):
+        wanted = np.zeros(batch.num_rows, bool)
         ends = np.repeat(np.append(starts[1:], batch.num_rows), np.diff(np.append(starts, batch.num_rows)))
-        ids, part, band, chunk = (batch.column(c).to_numpy() for c in ("doc_id", "part", "band", "chunk"))
+        part, band, chunk = (batch.column(c).to_numpy() for c in ("part", "band", "chunk"))
         across = batch.column("across").to_numpy(zero_copy_only=False)
         rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
         rows = rows.astype(np.uint16)
@@ -225,10 +227,19 @@ def _crowd_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, equal = a[near], equal[near]
             shared = equal[:, : BANDS * BAND_HASHES].reshape(-1, BANDS, BAND_HASHES).all(2)
             a = a[shared.argmax(1) == band[a]]
-            if len(a):
-                x, y = ids[a], ids[a + step]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+            wanted[a] = wanted[a + step] = True
             step += 1
+        yield batch.select(["tile", "doc_id"]).filter(pa.array(wanted))
+
+
+def _joining_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the similar documents of each tile, fewer than it has documents."""
+    for batch, starts in _whole_tiles(batches):
+        for start, end in zip(starts, np.append(starts[1:], batch.num_rows)):
+            ids = batch.column("doc_id").slice(start, end - start).to_numpy()
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shingles").slice(start, end - start)]
+            links = np.array(joining_links(sets, PERCENT) if len(sets) > 1 else [], np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], ["a", "b"])
 
 
 def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,13 +279,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     signed = _written(
         texts.mapInArrow(_signatures, "doc_id long, n_shingles long, same long, signature binary"), "signatures"
     )
-    nodes = (
-        signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    has_set = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    nodes = _written(
+        signed.where(has_set)
         .groupBy("same", "n_shingles")
-        .agg(F.min("doc_id").alias("first"))
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")),
+        "distinct-sets",
     )
-    first = signed.join(nodes, ["same", "n_shingles"], "left").select("doc_id", "n_shingles", "first")
-    distinct = signed.join(nodes.select(F.col("first").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi")
+    distinct = signed.join(nodes.select(F.col("node").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi")
     ordered = (
         distinct.select("doc_id", "signature")
         .mapInArrow(_in_orders, "prefix binary, doc_id long, sketch binary")
@@ -288,24 +300,28 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .agg(F.max("estimate").alias("estimate")),
         "pairs",
     )
-    links = _links(pairs, _sets(texts, pairs))
-    crowded = _written(_unconnected(distinct, connected_components(links)), "crowd-pairs")
-    links = links.unionByName(_confirm(crowded, _sets(texts, crowded)).where("linked"))
-    groups = connected_components(links)
-    return first.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
-    )
-
-
-def _sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Shingle sets of the documents in ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = join_counted(texts, wanted, "doc_id", "left_semi").mapInArrow(_packed_sets, "doc_id long, shingles binary")
+    links = _links(pairs, _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
+    crowded = _written(_unconnected(distinct, connected_components(links)), "crowd-tiles")
+    tiled = crowded.join(_sets(texts, crowded.select("doc_id")), "doc_id").repartition("tile").sortWithinPartitions("tile")
+    joining = _written(tiled.mapInArrow(_joining_links, "a long, b long"), "crowd-links")
+    components = connected_components(links.select("a", "b").unionByName(joining))
+    groups = nodes.join(components, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
+    groups = _written(groups.select("same", "n_shingles", "copies", "component_id"), "groups")
+    rows = signed.select("doc_id", "same", "n_shingles")
+    joined = join_groups(rows.where(has_set), groups, ["same", "n_shingles"], "copies", rows.count())
+    alone = rows.where(~has_set).withColumn("component_id", F.col("doc_id"))
+    names = ["doc_id", "n_shingles", "component_id"]
+    return joined.select(names).unionByName(alone.select(names))
+
+
+def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Shingle sets of the ``wanted`` documents."""
+    sets = join_counted(texts, wanted.distinct(), "doc_id", "left_semi").mapInArrow(_packed_sets, "doc_id long, shingles binary")
     return _written(sets.where("length(shingles) > 0"), "shingle-sets")
 
 
 def _unconnected(distinct: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents in different ``groups`` that share a band and may be similar."""
+    """Tiles of documents in different ``groups`` that share a band and may be similar."""
     signatures = distinct.select("doc_id", "signature")
     parts = join_counted(signatures, groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     bands = _written(
@@ -347,7 +363,7 @@ def _unconnected(distinct: DataFrame, groups: DataFrame) -> DataFrame:
         )
     )
     tiles = members.repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(_crowd_pairs, "a long, b long").where("a < b").distinct()
+    return tiles.mapInArrow(_open_members, "tile long, doc_id long").distinct()
 
 
 def _confirm(chosen: DataFrame, sets: DataFrame) -> DataFrame:
