@@ -1,19 +1,21 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
-Two language models of character 5-grams, one of toxic and one of ordinary text, share the
-counts they back off to: after four characters, a class that saw a continuation rarely takes
-its probability from how many contexts, of either class, that continuation completes. Every
-n-gram keeps its own log-likelihood ratio, in a table that grows with the labelled texts. Tasks
-hold a copy of a small table; a large one stays partitioned by n-gram and is joined to the
-distinct n-grams of the texts.
-
-A text's evidence is the length-normalised log-likelihood difference of its most toxic
-passage, so an insult counts the same in a short and in a very long text. A logistic curve
-turns it into a probability.
-
-Defined results: a NULL or empty text, or one under five bytes, has evidence 0. Repeated ids
+An expression is a word or the beginning of one, so forms of an insult that no labelled text holds
+are still known by how they begin. Two models, one of toxic and one of ordinary text, discount
+what they counted and give the rest to a distribution they share, in which an expression counts by
+how many texts hold it, not by how often. That smooths rare expressions and those that one text
+repeats. The log-likelihood ratio of the two models says how much a word speaks for toxic text.
+
+A text's evidence is the sum of the ratios of its strongly toxic words, over the square root of its
+number of words. Chance hits grow with the length of a text, so long texts need more of them. A
+logistic curve turns evidence into a probability.
+
+The table of expressions grows with the labelled texts. Tasks hold a copy of a small one; a large
+one is joined to the distinct words of all texts.
+
+Defined results: NULL and empty texts, and those without letters, have evidence 0. Repeated ids
 are scored row by row. Without labels of both classes every score is the share of toxic
-labels (0 without any label).
+labels (0 without any label). Input columns named ``score`` are replaced.
 """
 
 from __future__ import annotations
@@ -22,165 +24,221 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from kiln.llm.batches import text_bytes, text_slices
+from kiln.llm.batches import RangeHasher, text_bytes, text_slices
 from kiln.llm.tables import hashed_sample, id_remainder, labelled_text
 from kiln.runtime import new_run_dir
 from kiln.sources.tables import read_table
 
-GRAM = 5
 DISCOUNT = 0.75
-PASSAGE_BYTES = 16
-# Tables of at most this many n-grams (12 bytes each) are sent to every task.
-BROADCAST_GRAMS = 2_000_000
+# An expression is toxic if at least this many toxic texts hold it and its log-likelihood ratio is
+# above this.
+TOXIC_TEXTS = 3
+TOXIC_RATIO = 3.0
+# Tables of at most this many expressions (16 bytes each) are sent to every task.
+BROADCAST_EXPRESSIONS = 2_000_000
 CALIBRATION_ROWS = 20_000
+# A task hands on its counts when it holds this many.
+_HELD_COUNTS = 2_000_000
 
-_LOWER = np.arange(256, dtype=np.int64)
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1), *range(128, 256)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte, the n-gram that ends there as an integer, and whether it lies in one text."""
-    low = _LOWER[data]
-    grams = low.copy()
-    for back in range(1, GRAM):
-        grams[back:] |= low[:-back] << (8 * back)
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    return grams, place >= GRAM - 1
-
+def _expressions(
+    data: np.ndarray, offsets: np.ndarray, hasher: RangeHasher
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all beginnings of all words in order, the word of each, whether it is a whole word
+    with the character that ends it, and the text of each word."""
+    letter = _LETTER[data]
+    goes_on = np.concatenate(([False], letter[:-1]))
+    goes_on[offsets[:-1][np.diff(offsets) > 0]] = False
+    ends = ~letter & goes_on
+    starts = np.flatnonzero(letter & ~goes_on)
+    places = np.flatnonzero(letter | ends)
+    word = np.searchsorted(starts, places, side="right") - 1
+    hasher.load(np.where(letter, _LOWER[data], ord(" ")).astype(np.uint8))
+    hashes = (hasher.hashes(starts[word], places + 1) >> np.uint64(1)).astype(np.int64)
+    return hashes, word, ends[places], np.searchsorted(offsets, starts, side="right") - 1
+
+
+def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each expression occurs in toxic and ordinary texts, and in how many texts.
+
+    Expressions of the texts that are set ``aside`` are counted apart from the others."""
+    hasher = RangeHasher()
+    names = ["gram", "aside", "whole", "toxic", "ordinary", "texts", "toxic_texts"]
+
+    def summed(held: list[np.ndarray]) -> np.ndarray:
+        every = np.concatenate(held, axis=1)
+        keys, first, places = np.unique(every[0], return_index=True, return_inverse=True)
+        sums = [np.bincount(places, row, len(keys)).astype(np.int64) for row in every[2:]]
+        return np.stack([keys, every[1, first], *sums])
+
+    def handed_on(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, counts.shape[1], 100_000):
+            gram, whole, *sums = counts[:, start : start + 100_000]
+            columns = [gram >> 1, (gram & 1).astype(bool), whole.astype(bool), *sums]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and ordinary occurrences of each n-gram in one task's texts."""
     held: list[np.ndarray] = []
-
-    def summed() -> np.ndarray:
-        keys = np.concatenate([h[0] for h in held])
-        distinct, places = np.unique(keys, return_inverse=True)
-        counts = [np.bincount(places, np.concatenate([h[k] for h in held]), len(distinct)) for k in (1, 2)]
-        return np.stack([distinct, *(c.astype(np.int64) for c in counts)])
-
     for piece in text_slices(batches):
         data, offsets = text_bytes(piece.column("text"))
-        grams, whole = _grams(data, offsets)
-        toxic = np.repeat(piece.column("label").to_numpy(zero_copy_only=False), np.diff(offsets)) == 1
-        keys, counts = np.unique(grams[whole] * 2 + toxic[whole], return_counts=True)
-        odd = keys & 1
-        held.append(np.stack([keys >> 1, counts * odd, counts * (1 - odd)]))
-        if len(held) > 16:
-            held[:] = [summed()]
+        if not len(data):
+            continue
+        label, aside = (piece.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("label", "aside"))
+        hashes, word, whole, text = _expressions(data, offsets, hasher)
+        # The lowest bit of a key says whether its text is set aside.
+        keys, first, places = np.unique(hashes << 1 | aside[text[word]], return_index=True, return_inverse=True)
+        pairs, times = np.unique(places * piece.num_rows + text[word], return_counts=True)
+        key, toxic = pairs // piece.num_rows, label[pairs % piece.num_rows]
+        sums = (np.bincount(key, w, len(keys)) for w in (times * toxic, times * (1 - toxic), np.ones(len(key)), toxic))
+        held.append(np.stack([keys, whole[first], *(s.astype(np.int64) for s in sums)]))
+        if len(held) > 8:
+            held = [summed(held)]
+            if held[0].shape[1] > _HELD_COUNTS:
+                yield from handed_on(held.pop())
     if held:
-        gram, toxic, ordinary = summed()
-        for start in range(0, len(gram), 100_000):
-            part = slice(start, start + 100_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[part]) for x in (gram, toxic, ordinary)], ["gram", "toxic", "ordinary"]
-            )
-
-
-def ratio_table(labelled: DataFrame) -> DataFrame:
-    """Columns ``gram`` and ``ratio``: log P(toxic model) - log P(ordinary model) of the n-gram's
-    last character after its first four. Every window below is bounded: a context has at most
-    256 next characters."""
-    counts = (
-        labelled.select("text", "label")
-        .mapInArrow(_count_grams, "gram long, toxic long, ordinary long")
+        yield from handed_on(summed(held))
+
+
+def _ratio(totals: dict[str, int]) -> Column:
+    """log P(toxic model) - log P(ordinary model) of an expression, from its counts and the
+    ``totals`` of whole words."""
+    shared = F.col("texts") / max(1, totals["texts"])
+
+    def probability(name: str) -> Column:
+        seen, kinds = max(1, totals[name]), max(1, totals[f"{name}_kinds"])
+        return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * shared) / seen
+
+    return F.ln(probability("toxic") / probability("ordinary"))
+
+
+def toxic_expressions(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Toxic expressions (``gram``, a hash, and ``ratio``) by all ``labelled`` texts, and by those
+    that are not set ``aside``. The texts are read and their expressions shuffled once."""
+    spark = labelled.sparkSession
+    counted = ["toxic", "ordinary", "texts", "toxic_texts"]
+    path = new_run_dir(spark, "toxic-expressions")
+    (
+        labelled.select("text", "label", "aside")
+        .mapInArrow(
+            _count_expressions,
+            "gram long, aside boolean, whole boolean, toxic long, ordinary long, texts long, toxic_texts long",
+        )
         .groupBy("gram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .withColumn("context", F.shiftright("gram", 8))
-        .withColumn("suffix", F.col("gram").bitwiseAND((1 << 8 * (GRAM - 1)) - 1))
-        .withColumn("middle", F.shiftright("suffix", 8))
-    )
-    by_suffix, by_middle, by_context = (Window.partitionBy(c) for c in ("suffix", "middle", "context"))
-    counts = counts.withColumn("before", F.count("*").over(by_suffix))
-    counts = counts.withColumn("pairs", F.count("*").over(by_middle)).withColumn(
-        "kinds", F.sum(1 / F.col("before")).over(by_middle)
-    )
-    shared = (F.col("before") - DISCOUNT + DISCOUNT * F.col("kinds") / 256) / F.col("pairs")
-
-    def log_probability(name: str):
-        total = F.sum(name).over(by_context)
-        kinds = F.count_if(F.col(name) > 0).over(by_context)
-        seen = (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * F.col("shared")) / total
-        return F.ln(F.when(total > 0, seen).otherwise(F.col("shared")))
-
-    return counts.withColumn("shared", shared).select(
-        "gram",
-        (F.col("toxic") + F.col("ordinary")).alias("n"),
-        (log_probability("toxic") - log_probability("ordinary")).alias("ratio"),
+        .agg(
+            F.first("whole").alias("whole"),
+            *(F.sum(c).alias(c) for c in counted),
+            *(F.sum(F.when(F.col("aside"), F.lit(0)).otherwise(F.col(c))).alias(f"fitted_{c}") for c in counted),
+        )
+        .write.parquet(path)
     )
+    counts = spark.read.parquet(path)
+
+    def toxic(prefix: str) -> DataFrame:
+        rows = counts.select("gram", "whole", *(F.col(prefix + c).alias(c) for c in counted))
+        sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted]
+        kinds = [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")]
+        totals = rows.where("whole").agg(*sums, *kinds).first().asDict()
+        known = rows.where(F.col("toxic_texts") >= TOXIC_TEXTS).select("gram", _ratio(totals).alias("ratio"))
+        return known.where(F.col("ratio") > TOXIC_RATIO)
+
+    return toxic(""), toxic("fitted_")
+
+
+def _word_ratios(hashes: np.ndarray, word: np.ndarray, n: int, known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The ratio of the longest toxic beginning of each of ``n`` words, or 0. ``ratios`` belong to
+    the sorted expressions ``known``."""
+    out = np.zeros(n)
+    if len(known) and len(hashes):
+        places = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        found = np.flatnonzero(known[places] == hashes)
+        # Longer beginnings come later, and the last value written stays.
+        out[word[found]] = ratios[places[found]]
+    return out
 
 
-def _evidence(data: np.ndarray, offsets: np.ndarray, known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """Largest mean log-likelihood ratio per byte over the passages of each text. ``ratios``
-    belong to the sorted n-grams ``known``."""
-    out = np.zeros(len(offsets) - 1)
-    if not len(data) or not len(known):
-        return out
-    grams, whole = _grams(data, offsets)
-    places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    found = np.where(whole & (known[places] == grams), ratios[places], 0)
-    sums = np.concatenate(([0.0], np.cumsum(found, dtype=np.float64)))
-    ends = np.arange(1, len(data) + 1)
-    starts = np.maximum(ends - PASSAGE_BYTES, np.repeat(offsets[:-1], np.diff(offsets)))
-    full = np.flatnonzero(np.diff(offsets))
-    out[full] = np.maximum.reduceat(sums[ends] - sums[starts], offsets[:-1][full]) / PASSAGE_BYTES
-    return out
+def _length_norm(words: np.ndarray) -> np.ndarray:
+    return np.sqrt(words + 5)
 
 
-def _text_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct n-grams of each text."""
+def _text_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each text, as the hash of their longest beginning, with their share in
+    the text's evidence."""
+    hasher = RangeHasher()
     for piece in text_slices(batches):
         data, offsets = text_bytes(piece.column("text"))
         if not len(data):
             continue
-        grams, whole = _grams(data, offsets)
-        text = np.repeat(np.arange(piece.num_rows), np.diff(offsets))
-        pairs = np.unique(text[whole] << (8 * GRAM) | grams[whole])
-        keys = piece.column("_key").take(pa.array(pairs >> (8 * GRAM)))
-        yield pa.RecordBatch.from_arrays([keys, pa.array(pairs & ((1 << 8 * GRAM) - 1))], ["_key", "gram"])
+        hashes, word, _, text = _expressions(data, offsets, hasher)
+        last = hashes[np.flatnonzero(np.diff(word, append=-1))]
+        keys, places = np.unique(last, return_inverse=True)
+        pairs, times = np.unique(places * piece.num_rows + text, return_counts=True)
+        row = pairs % piece.num_rows
+        share = times / _length_norm(np.bincount(text, minlength=piece.num_rows))[row]
+        columns = [piece.column("_key").take(pa.array(row)), pa.array(keys[pairs // piece.num_rows]), pa.array(share)]
+        yield pa.RecordBatch.from_arrays(columns, ["_key", "word", "share"])
+
+
+def _word_beginnings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All beginnings of the distinct words of each slice of texts, with their place in the word."""
+    hasher = RangeHasher()
+    for piece in text_slices(batches):
+        data, offsets = text_bytes(piece.column("text"))
+        if not len(data):
+            continue
+        hashes, word, _, _ = _expressions(data, offsets, hasher)
+        ends = np.flatnonzero(np.diff(word, append=-1))
+        last, first = np.unique(hashes[ends], return_index=True)
+        used = np.isin(word, first)
+        place = np.arange(len(hashes)) - np.concatenate(([0], ends + 1))[word]
+        columns = [pa.array(c[used]) for c in (hashes[ends][word], hashes, place)]
+        yield pa.RecordBatch.from_arrays(columns, ["word", "gram", "place"])
 
 
-def _with_evidence(rows: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add ``_evidence`` to ``rows``, from models of the ``labelled`` texts."""
+def _with_evidence(rows: DataFrame, expressions: DataFrame) -> DataFrame:
+    """Add ``_evidence`` to ``rows``."""
     spark = rows.sparkSession
     path = new_run_dir(spark, "toxicity-ratios")
-    ratio_table(labelled).select("gram", F.col("ratio").cast("float").alias("ratio")).write.parquet(path)
+    expressions.write.parquet(path)
     table = spark.read.parquet(path)
-    schema = StructType([*rows.schema.fields, StructField("_evidence", DoubleType())])
-    if table.count() <= BROADCAST_GRAMS:
+    if table.count() <= BROADCAST_EXPRESSIONS:
         small = table.toArrow().sort_by("gram")
         sent = spark.sparkContext.broadcast((small["gram"].to_numpy(), small["ratio"].to_numpy()))
 
         def looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher = RangeHasher()
             for piece in text_slices(batches):
-                found = _evidence(*text_bytes(piece.column("text")), *sent.value)
+                found = np.zeros(piece.num_rows)
+                data, offsets = text_bytes(piece.column("text"))
+                if len(data):
+                    hashes, word, _, text = _expressions(data, offsets, hasher)
+                    ratios = _word_ratios(hashes, word, len(text), *sent.value)
+                    found = np.bincount(text, ratios, piece.num_rows)
+                    found /= _length_norm(np.bincount(text, minlength=piece.num_rows))
                 yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(found)], [*piece.schema.names, "_evidence"])
 
-        return rows.mapInArrow(looked_up, schema)
-
-    # Equal texts have equal evidence, so a text's digest stands for it.
-    keyed = rows.withColumn("_key", F.unhex(F.sha2("text", 256)))
-    grams = keyed.where("text IS NOT NULL").select("_key", "text").mapInArrow(_text_grams, "_key binary, gram long")
-    own = grams.distinct().join(table, "gram").groupBy("_key").agg(
-        F.sort_array(F.collect_list(F.struct("gram", "ratio"))).alias("_ratios")
+        return rows.mapInArrow(looked_up, rows.limit(0).withColumn("_evidence", F.lit(None).cast("double")).schema)
+
+    # Each distinct word of the whole corpus is looked up once. Equal texts have equal evidence, so a
+    # text's digest stands for it.
+    texts = rows.where("text IS NOT NULL").select(F.unhex(F.sha2("text", 256)).alias("_key"), "text")
+    toxic = (
+        texts.mapInArrow(_word_beginnings, "word long, gram long, place long")
+        .distinct()
+        .join(table, "gram")
+        .groupBy("word")
+        .agg(F.max_by("ratio", "place").alias("ratio"))
     )
-
-    names = rows.columns
-
-    def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.zeros(batch.num_rows)
-            for k, ratios in enumerate(batch.column("_ratios")):
-                if ratios.is_valid:
-                    known = (ratios.values.field(name).to_numpy(zero_copy_only=False) for name in ("gram", "ratio"))
-                    found[k] = _evidence(*text_bytes(batch.column("text").slice(k, 1)), *known)[0]
-            kept = batch.select(names)
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found)], [*kept.schema.names, "_evidence"])
-
-    return keyed.join(own, "_key", "left").drop("_key").mapInArrow(joined, schema)
+    words = texts.mapInArrow(_text_words, "_key binary, word long, share double").distinct()
+    evidence = words.join(toxic, "word").groupBy("_key").agg(F.sum(F.col("share") * F.col("ratio")).alias("_evidence"))
+    keyed = rows.withColumn("_key", F.unhex(F.sha2("text", 256))).join(evidence, "_key", "left")
+    return keyed.drop("_key").withColumn("_evidence", F.coalesce("_evidence", F.lit(0.0)))
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -207,12 +265,13 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     counted. The logistic curve is fitted on about ``CALIBRATION_ROWS`` rows of one fifth,
     scored by models of the other four, so that it has only seen evidence from unseen texts.
     """
-    fold = id_remainder("doc_id", 5)
-    sample = hashed_sample(labelled.where(fold == 0), "doc_id", CALIBRATION_ROWS).select("text", "label")
-    known = _with_evidence(sample, labelled.where(fold != 0)).select("label", "_evidence").toArrow()
+    labelled = labelled.withColumn("aside", id_remainder("doc_id", 5) == 0)
+    expressions, fitted = toxic_expressions(labelled)
+    sample = hashed_sample(labelled.where("aside"), "doc_id", CALIBRATION_ROWS).select("text", "label")
+    known = _with_evidence(sample, fitted).select("label", "_evidence").toArrow()
     slope, intercept = fit_curve(known["_evidence"].to_numpy(), known["label"].to_numpy())
     logit = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), slope * F.col("_evidence") + intercept))
-    scored = _with_evidence(documents.drop("score"), labelled)
+    scored = _with_evidence(documents.drop("score"), expressions)
     return scored.withColumn("score", 1 / (1 + F.exp(-logit))).drop("_evidence")
 
 

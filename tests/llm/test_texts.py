@@ -251,10 +251,10 @@ def test_classifiers_on_held_out_texts(spark, score, marked):
     assert score(asked.limit(0), known.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("most_sent", [toxicity.BROADCAST_GRAMS, 0])
+@pytest.mark.parametrize("most_sent", [toxicity.BROADCAST_EXPRESSIONS, 0])
 def test_every_ngram_keeps_its_own_ratio(spark, monkeypatch, most_sent):
     """The two texts are n-grams that a hash table of 2,097,143 places would not tell apart."""
-    monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", most_sent)
+    monkeypatch.setattr(toxicity, "BROADCAST_EXPRESSIONS", most_sent)
     rng, seen = random.Random(9), {}
     while True:
         mild = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5))
