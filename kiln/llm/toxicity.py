@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,12 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def _ended_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the texts and their offsets, with a space after each text so that its last word ends."""
+    space = pa.scalar(" ", column.type)
+    return text_bytes(pc.binary_join_element_wise(column, space, pa.scalar("", column.type)))
+
+
 def _expressions(
     data: np.ndarray, offsets: np.ndarray, hasher: RangeHasher
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,7 +94,7 @@ def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 
     held: list[np.ndarray] = []
     for piece in text_slices(batches):
-        data, offsets = text_bytes(piece.column("text"))
+        data, offsets = _ended_texts(piece.column("text"))
         if not len(data):
             continue
         label, aside = (piece.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("label", "aside"))
@@ -172,7 +179,7 @@ def _text_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     the text's evidence."""
     hasher = RangeHasher()
     for piece in text_slices(batches):
-        data, offsets = text_bytes(piece.column("text"))
+        data, offsets = _ended_texts(piece.column("text"))
         if not len(data):
             continue
         hashes, word, _, text = _expressions(data, offsets, hasher)
@@ -189,7 +196,7 @@ def _word_beginnings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """All beginnings of the distinct words of each slice of texts, with their place in the word."""
     hasher = RangeHasher()
     for piece in text_slices(batches):
-        data, offsets = text_bytes(piece.column("text"))
+        data, offsets = _ended_texts(piece.column("text"))
         if not len(data):
             continue
         hashes, word, _, _ = _expressions(data, offsets, hasher)
@@ -215,12 +222,12 @@ def _with_evidence(rows: DataFrame, expressions: DataFrame) -> DataFrame:
             hasher = RangeHasher()
             for piece in text_slices(batches):
                 found = np.zeros(piece.num_rows)
-                data, offsets = text_bytes(piece.column("text"))
+                data, offsets = _ended_texts(piece.column("text"))
                 if len(data):
                     hashes, word, _, text = _expressions(data, offsets, hasher)
                     ratios = _word_ratios(hashes, word, len(text), *sent.value)
-                    found = np.bincount(text, ratios, piece.num_rows)
-                    found /= _length_norm(np.bincount(text, minlength=piece.num_rows))
+                    norm = _length_norm(np.bincount(text, minlength=piece.num_rows))
+                    found = np.bincount(text, ratios, piece.num_rows) / norm
                 yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(found)], [*piece.schema.names, "_evidence"])
 
         return rows.mapInArrow(looked_up, rows.limit(0).withColumn("_evidence", F.lit(None).cast("double")).schema)

@@ -277,3 +277,21 @@ def test_empty_tables(spark):
     assert line_dedup.remove_shared_lines(empty).count() == 0
     assert quality_rules.judged(empty).count() == 0
     assert decontamination.find_passages(empty, benchmark).count() == 0
+
+
+@pytest.mark.parametrize("most_sent", [toxicity.BROADCAST_EXPRESSIONS, 0])
+def test_unseen_forms_of_an_insult_are_known_by_their_beginning(spark, monkeypatch, most_sent):
+    """The insult and all words are made up; long mild texts hold one chance hit and stay clean."""
+    monkeypatch.setattr(toxicity, "BROADCAST_EXPRESSIONS", most_sent)
+    rng = random.Random(12)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
+    endings = ["".join(rng.choices("klmn", k=3)) for _ in range(40)]
+    rude = lambda ends: " ".join(rng.choices(vocabulary, k=20) + ["Zoqué" + rng.choice(ends) for _ in range(3)])
+    mild = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    known = [(i, rude(endings[:20]) if i % 4 == 0 else mild(23), int(i % 4 == 0)) for i in range(400)]
+    asked = [(i, rude(endings[20:])) for i in range(50)] + [(i, mild(23)) for i in range(50, 100)]
+    asked += [(100, mild(4000) + " zoquéx"), (101, None), (102, "12 !"), (103, asked[0][1]), (0, asked[0][1])]
+    known = spark.createDataFrame(known, "doc_id long, text string, label int")
+    found = toxicity.toxicity_scores(spark.createDataFrame(asked, "doc_id long, text string"), known).collect()
+    assert len(found) == len(asked)
+    assert {r.doc_id for r in found if r.score >= 0.5} == {*range(50), 103}
