@@ -34,6 +34,13 @@ REMEMBERED_WORDS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-cased words of a text, none if it has no letter: the pattern also takes fractions,
+    superscripts and the like, which alone make no language."""
+    words = _WORD.findall((text or "").lower())
+    return words if any(letter.isalpha() for word in words for letter in word) else []
+
+
 def suffix_automaton(text: str) -> list[dict[str, int]]:
     """Transitions of the automaton that accepts exactly the substrings of ``text``; state 0
     is the start."""
@@ -96,7 +103,7 @@ def language_samples(labelled: DataFrame) -> dict[str, str]:
     samples: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["place"])):
         known = samples.setdefault(row["lang"], " ")
-        if len(known) < SAMPLE_CHARACTERS and (words := _WORD.findall(row["text"].lower())):
+        if len(known) < SAMPLE_CHARACTERS and (words := words_of(row["text"])):
             samples[row["lang"]] = known + " ".join(words) + " "
     return {lang: text for lang, text in sorted(samples.items()) if len(text) > 1}
 
@@ -132,7 +139,7 @@ def predict_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
         for piece in text_slices(batches):
             if len(known) > REMEMBERED_WORDS:
                 known = PieceCounts(automata)
-            words = [_WORD.findall((text.as_py() or "").lower()) for text in piece.column("text")]
+            words = [words_of(text.as_py()) for text in piece.column("text")]
             counts = np.array([len(w) for w in words])
             places = [known[w] for text in words for w in text]
             sums = np.zeros((len(words), len(names)))

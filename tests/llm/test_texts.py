@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from kiln.llm import (
@@ -203,6 +204,20 @@ def test_streaming_search_finds_the_best_score():
         assert sum(gains[i] for i in pieces.segment(text)) == pytest.approx(best[-1])
 
 
+def test_stretches_searched_together_equal_the_windowed_search():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    pieces = piece_encoding.PieceVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE))
+    rng = random.Random(8)
+    texts = [" " + "".join(rng.choices("etaoinshrdé½日\U0001f600", k=rng.randint(1, 12))) for _ in range(500)]
+    texts = ["", *texts, "", " " * 20, "x" * 300]
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    ids, ends = pieces.encode(np.frombuffer(data, np.uint8), offsets)
+    for k, text in enumerate(texts):
+        assert ids[ends[k] : ends[k + 1]].tolist() == [*pieces.segment(text.replace(" ", "▁"))]
+
+
 def test_longest_pieces_equal_substring_search():
     rng = random.Random(4)
     for _ in range(300):
@@ -222,10 +237,10 @@ def test_languages_of_held_out_texts(spark):
     text = lambda lang: " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(30))
     rows = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 30)]
     known = spark.createDataFrame(rows[:40], "doc_id long, text string, lang string")
-    asked = spark.createDataFrame(rows[40:] + [(98, None, "-"), (99, "12 !", "-")], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame(rows[40:] + [(97, "½ ² ①", "-"), (98, None, "-"), (99, "12 !", "-")], "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language_id.predict_languages(asked, known).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows[40:])
-    assert found[98].lang_pred == found[99].lang_pred == "und" and found[98].score == 0
+    assert {found[i].lang_pred for i in (97, 98, 99)} == {"und"} and found[98].score == found[97].score == 0
     none = language_id.predict_languages(asked, known.limit(0)).collect()
     assert {r.lang_pred for r in none} == {"und"}
 
