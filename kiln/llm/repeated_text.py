@@ -23,6 +23,7 @@ that repeat an id count as one document and lose the same places.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ REACH = LENGTH - ANCHOR
 WIDTH = REACH + LENGTH
 # Text whose anchors, and whose contexts, one task takes on.
 BUCKET_BYTES = 12_000_000
+# Text of the documents whose findings one task puts together.
+PART_BYTES = 48_000_000
 # Contexts, of whole anchors, that are compared at once.
 SETTLED_TOGETHER = 20_000
 # Spans up to this size in all are sent to every task; more are joined by a shuffle.
@@ -81,8 +84,8 @@ def _coded(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _numbers(coded: bytes) -> np.ndarray:
-    return np.frombuffer(coded, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+def _numbers(coded: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(coded, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _packed(keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -94,18 +97,31 @@ def _packed(keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         yield int(keys[start]), *(c[start:end].tobytes() for c in columns)
 
 
+def _by_part(doc: np.ndarray, parts: int, *columns: np.ndarray) -> pa.Table:
+    """One row for each part of the documents, with what was found in them: ids as steps from one
+    to the next, which are small, and the other columns."""
+    order = np.lexsort((doc, doc % parts))
+    doc, columns = doc[order], [c[order] for c in columns]
+    cuts = [0, *(np.flatnonzero(np.diff(doc % parts)) + 1), len(doc)] if len(doc) else [0]
+    rows = [
+        (int(doc[a] % parts), _coded(np.diff(doc[a:b], prepend=0)), b"".join(_coded(c[a:b]) for c in columns))
+        for a, b in pairwise(cuts)
+    ]
+    return pa.Table.from_batches([_batch(rows, ["part", "docs", "found"])])
+
+
 def _batch(rows: Iterable[tuple], names: list[str]) -> pa.RecordBatch:
     columns = [*zip(*rows)] or [[] for _ in names]
-    kinds = [pa.int64() if n in ("bucket", "doc_id") else pa.binary() for n in names]
+    kinds = [pa.int64() if n in ("bucket", "part", "doc_id") else pa.binary() for n in names]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def _shared_anchors(documents: DataFrame, buckets: int) -> DataFrame:
+def _shared_anchors(documents: DataFrame, buckets: int, parts: int) -> DataFrame:
     """``doc_id`` and ``marks``: hashes of the document's anchors that another document has."""
 
     def sets(bucket: np.ndarray, mark: np.ndarray, doc: np.ndarray) -> Iterator[tuple]:
         for b, marks, docs in _packed(bucket, mark, doc):
-            yield b, marks, _coded(np.frombuffer(docs, np.int64))
+            yield b, marks, _coded(np.diff(np.frombuffer(docs, np.int64), prepend=0))
 
     def sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, salt = RangeHasher(), 0
@@ -120,7 +136,10 @@ def _shared_anchors(documents: DataFrame, buckets: int) -> DataFrame:
             several = (np.maximum.reduceat(doc, np.flatnonzero(first)) > doc[first])[group] if len(doc) else first
             mark = (value & np.uint64(0xFFFFFFFF)).astype(np.uint32)
             bucket = ((value >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            yield _batch(sets(bucket[first], mark[first], doc[first]), ["bucket", "marks", "docs"])
+            # In order of documents, ids take small steps, which shuffles compress well.
+            once = np.flatnonzero(first)
+            once = once[np.argsort(doc[once], kind="stable")]
+            yield _batch(sets(bucket[once], mark[once], doc[once]), ["bucket", "marks", "docs"])
             # Known to be shared: these need no look by anyone else.
             salt += 1
             known = np.full(several.sum(), -1 - (int(doc[0]) + salt) % buckets if len(doc) else -1)
@@ -128,18 +147,23 @@ def _shared_anchors(documents: DataFrame, buckets: int) -> DataFrame:
 
     def met(table: pa.Table) -> pa.Table:
         mark = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint32)
-        doc = np.concatenate([_numbers(d) for d in table["docs"].to_pylist()])
+        doc = np.concatenate([np.cumsum(_numbers(d)) for d in table["docs"].to_pylist()])
         if table["bucket"][0].as_py() >= 0:
             order = np.argsort(mark, kind="stable")
             mark, doc = mark[order], doc[order]
             equal = mark[1:] == mark[:-1]
             shared = np.concatenate((equal, [False])) | np.concatenate(([False], equal))
             mark, doc = mark[shared], doc[shared]
+        return _by_part(doc, parts, mark)
+
+    def whole(table: pa.Table) -> pa.Table:
+        doc = np.concatenate([np.cumsum(_numbers(d)) for d in table["docs"].to_pylist()])
+        mark = np.concatenate([_numbers(m, np.uint32) for m in table["found"].to_pylist()])
         return pa.Table.from_batches([_batch(_packed(doc, mark), ["doc_id", "marks"])])
 
     runs = documents.mapInArrow(sent, "bucket long, marks binary, docs binary")
-    found = runs.groupBy("bucket").applyInArrow(met, "doc_id long, marks binary")
-    return found.groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
+    found = runs.groupBy("bucket").applyInArrow(met, "part long, docs binary, found binary")
+    return found.groupBy("part").applyInArrow(whole, "doc_id long, marks binary")
 
 
 def _union(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +181,7 @@ def _union(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
     return doc[first], np.stack([start[first], (reached - shift)[last]], 1)
 
 
-def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> DataFrame:
+def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int, parts: int) -> DataFrame:
     """``doc_id`` and ``spans``: places whose 50-byte strings an earlier document has."""
     names = ["bucket", "shared", "rest", "docs", "places"]
 
@@ -168,7 +192,7 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
         for piece in text_slices(batches):
             data, offsets = text_bytes(piece.column("text"))
             place, value, text = anchors(data, offsets, hasher)
-            known = [np.frombuffer(b"".join(m), np.uint32) for m in piece.column("marks").to_pylist()]
+            known = [np.frombuffer(m, np.uint32) for m in piece.column("marks").to_pylist()]
             wanted = np.concatenate([m.astype(np.uint64) | np.uint64(k << 32) for k, m in enumerate(known)])
             used = np.isin((value & np.uint64(0xFFFFFFFF)) | (text.astype(np.uint64) << np.uint64(32)), wanted)
             place, value, text = place[used], value[used], text[used]
@@ -194,7 +218,10 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
             out = []
             for b in np.unique(bucket[~late]):
                 own = ~late & (bucket == b)
-                out.append((int(b), *front_coded(rows[own]), _coded(doc[own]), _coded(spot[own])))
+                shared, rest = front_coded(rows[own])
+                # Text, which this packs tighter than the shuffle's own fast compression.
+                rest = pa.compress(rest, "zstd", asbytes=True)
+                out.append((int(b), shared, rest, _coded(doc[own]), _coded(spot[own])))
             yield _batch(out, names)
 
     def settled(table: pa.Table) -> pa.Table:
@@ -203,8 +230,11 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
             doc = np.repeat(np.frombuffer(b"".join(docs), np.int64), [len(p) // 16 for p in places])
             spans = np.frombuffer(b"".join(places), np.int64).reshape(-1, 2)
             found, spans = _union(doc, spans[:, 0], spans[:, 1])
-            return pa.Table.from_batches([_batch(_packed(found, spans), ["doc_id", "spans"])])
-        runs = [*zip(table["shared"].to_pylist(), table["rest"].to_pylist())]
+            return _by_part(found, parts, spans[:, 0], spans[:, 1])
+        runs = [
+            (shared, pa.decompress(rest, WIDTH * len(shared) - sum(shared), "zstd", asbytes=True))
+            for shared, rest in zip(table["shared"].to_pylist(), table["rest"].to_pylist())
+        ]
         docs, places = [*map(_numbers, docs)], [*map(_numbers, places)]
         # Number of each run's next string among the strings of all runs.
         number = np.cumsum([0, *map(len, docs)]).tolist()
@@ -227,22 +257,21 @@ def _repeated_spans(documents: DataFrame, marks: DataFrame, buckets: int) -> Dat
         settle()
         doc, start = (np.concatenate([x[k] for x in late] or [np.zeros(0, np.int64)]) for k in (0, 1))
         found, spans = _union(doc, start, start + LENGTH)
-        return pa.Table.from_batches([_batch(_packed(found, spans), ["doc_id", "spans"])])
+        return _by_part(found, parts, spans[:, 0], spans[:, 1])
 
     marked = documents.join(marks, "doc_id").select("doc_id", "text", "marks")
     runs = marked.mapInArrow(contexts, "bucket long, shared binary, rest binary, docs binary, places binary")
-    found = runs.groupBy("bucket").applyInArrow(settled, "doc_id long, spans binary")
-    parts = found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
-    return parts.mapInArrow(_whole_spans, "doc_id long, spans binary")
+    found = runs.groupBy("bucket").applyInArrow(settled, "part long, docs binary, found binary")
+    return found.groupBy("part").applyInArrow(_whole_spans, "doc_id long, spans binary")
 
 
-def _whole_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One union of spans for each document, from the parts that several tasks found."""
-    for batch in batches:
-        parts = [b"".join(p) for p in batch.column("spans").to_pylist()]
-        doc = np.repeat(batch.column("doc_id").to_numpy(), [len(p) // 16 for p in parts])
-        spans = np.frombuffer(b"".join(parts), np.int64).reshape(-1, 2)
-        yield _batch(_packed(*_union(doc, spans[:, 0], spans[:, 1])), ["doc_id", "spans"])
+def _whole_spans(table: pa.Table) -> pa.Table:
+    """One union of spans for each document, from what several tasks found."""
+    doc = np.concatenate([np.cumsum(_numbers(d)) for d in table["docs"].to_pylist()])
+    spans = table["found"].to_pylist()
+    start = np.concatenate([_numbers(s[: len(s) // 2]) for s in spans])
+    end = np.concatenate([_numbers(s[len(s) // 2 :]) for s in spans])
+    return pa.Table.from_batches([_batch(_packed(*_union(doc, start, end)), ["doc_id", "spans"])])
 
 
 def _late_strings(strings: list[bytes], doc: np.ndarray, spot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -261,7 +290,17 @@ def _late_strings(strings: list[bytes], doc: np.ndarray, spot: np.ndarray) -> tu
     start = (spot[:, None] - REACH + np.arange(REACH + 1)).ravel()[whole]
     order = np.lexsort((doc, value[whole]))
     value, doc, start = value[whole][order], doc[order], start[order]
-    late = doc > doc[np.searchsorted(value, value)]
+    first = np.searchsorted(value, value)
+    late = np.flatnonzero(doc > doc[first])
+    # Equal hashes only name candidates; the strings themselves decide, eight bytes at a time.
+    words = np.lib.stride_tricks.sliding_window_view(rows, 8, axis=1)
+    place = (np.arange(len(rows))[:, None] * words.shape[1] + np.arange(REACH + 1)).ravel()[whole][order]
+    at, other = place[late], place[first[late]]
+    words = np.ascontiguousarray(words).view(np.uint64).ravel()
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        same = words[at + k] == words[other + k]
+        if not same.all():
+            late, at, other = late[same], at[same], other[same]
     return doc[late], start[late]
 
 
@@ -271,9 +310,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     known = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     size = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = 1 + size // BUCKET_BYTES
+    buckets, parts = 1 + size // BUCKET_BYTES, 1 + size // PART_BYTES
     path = new_run_dir(documents.sparkSession, "repeated-spans")
-    _repeated_spans(known, _shared_anchors(known, buckets), buckets).write.parquet(path)
+    _repeated_spans(known, _shared_anchors(known, buckets, parts), buckets, parts).write.parquet(path)
     spans = documents.sparkSession.read.parquet(path)
     # Sixty bytes is about what a row takes beside its spans.
     if (spans.agg(F.sum(F.octet_length("spans") + 60)).first()[0] or 0) <= SENT_BYTES:
