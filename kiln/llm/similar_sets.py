@@ -4,7 +4,8 @@ Two documents link when their sets have a Jaccard similarity of 0.9 or more. The
 everything that links connect.
 
 1. Documents with equal sets are one node.
-2. Each set is put in a common order, rare n-grams first. Two similar sets must share at least
+2. Each set is put in a common order, rare n-grams first; those too rare to be counted go by how
+   common their words are, so that few texts meet by chance. Two similar sets must share at least
    one n-gram among their first few, and at least k if these prefixes are k - 1 longer. Prefixes
    of rare n-grams need two shared ones. The more candidates the common n-grams in a prefix are
    expected to bring, the longer it gets and the more must be shared.
@@ -46,6 +47,9 @@ MOST_SHARED = 8
 # N-grams that get a place in the order by how common they are; all others count as rare.
 COMMON = 1_000_000
 COUNTED_TOGETHER = 1 << 22
+# Words are counted by this many leading bits of their hashes; those rarer than one in so many
+# words count as never seen.
+WORD_BITS = 20
 # An n-gram in more prefixes than this makes a crowd.
 CROWD = 32
 TILE = 1 << 20
@@ -56,8 +60,8 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _IS_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
 
 
-def ngram_sets(column: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct n-gram hashes of all texts, one after the other, and each set's size."""
+def hashed_words(column: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, one after the other, and how many each text has."""
     data, offsets = text_bytes(column)
     inside = ~_IS_SPACE[data]
     edges = np.zeros(len(data) + 1, bool)
@@ -65,8 +69,12 @@ def ngram_sets(column: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(inside & (edges[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (edges[1:] | ~np.concatenate((inside[1:], [False])))) + 1
     hasher.load(_LOWER[data])
-    words = hasher.hashes(starts, ends)
-    counts = np.diff(np.searchsorted(starts, offsets))
+    return hasher.hashes(starts, ends), np.diff(np.searchsorted(starts, offsets))
+
+
+def ngram_sets(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct n-gram hashes of all texts, one after the other, each set's size, and at
+    which word each n-gram starts."""
     place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
     left = np.repeat(counts, counts) - place
     hashes = words * _FACTORS[0]
@@ -75,25 +83,38 @@ def ngram_sets(column: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, np.nd
     used = (place == 0) | (left >= WORDS)
     hashes, own = mixed(hashes[used]), np.repeat(np.arange(len(counts)), counts)[used]
     order = np.lexsort((hashes, own))
-    hashes, own = hashes[order], own[order]
+    hashes, own, starts = hashes[order], own[order], np.flatnonzero(used)[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (own[1:] != own[:-1])
-    return hashes[new], np.bincount(own[new], minlength=len(counts))
+    return hashes[new], np.bincount(own[new], minlength=len(counts)), starts[new]
+
+
+def _word_places(words: np.ndarray) -> np.ndarray:
+    return (mixed(words) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
 def _often_seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams that several documents of a task hold, counted over many documents at once."""
+    """N-grams that several documents of a task hold, counted over many documents at once, and
+    how often words with equal leading bits occur."""
     hasher, held, size = RangeHasher(), [], 0
+    occurring = np.zeros(1 << WORD_BITS, np.int64)
+
+    def rows(codes: np.ndarray, counts: np.ndarray, are_words: bool) -> pa.RecordBatch:
+        columns = [pa.array(np.full(len(codes), are_words)), pa.array(codes), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, ["is_word", "code", "n"])
 
     def counted() -> pa.RecordBatch:
         values = np.concatenate(held)
         held.clear()
         values.sort()
         again, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(counts + 1)], ["ngram", "n"])
+        return rows(again.view(np.int64), counts + 1, False)
 
     for piece in text_slices(batches):
-        hashes, _ = ngram_sets(piece.column("text"), hasher)
+        words, counts = hashed_words(piece.column("text"), hasher)
+        places, times = np.unique(_word_places(words), return_counts=True)
+        occurring[places] += times
+        hashes, _, _ = ngram_sets(words, counts)
         held.append(hashes)
         size += len(hashes)
         if size >= COUNTED_TOGETHER:
@@ -101,14 +122,20 @@ def _often_seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = 0
     if held:
         yield counted()
-
-
-def common_ngrams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most common n-grams, at most ``COMMON`` of them, and about how many texts hold each."""
-    path = new_run_dir(texts.sparkSession, "common-ngrams")
-    seen = texts.select("text").mapInArrow(_often_seen, "ngram long, n long")
-    seen.groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") > CROWD // 2).write.parquet(path)
-    counts = texts.sparkSession.read.parquet(path)
+    places = np.flatnonzero(occurring > occurring.sum() >> WORD_BITS)
+    yield rows(places, occurring[places], True)
+
+
+def common_ngrams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most common n-grams, at most ``COMMON`` of them, about how many texts hold each, and
+    the weights of words, which grow with the logarithm of their counts."""
+    seen = texts.select("text").mapInArrow(_often_seen, "is_word boolean, code long, n long")
+    totals = seen.groupBy("is_word", "code").agg(F.sum("n").alias("n")).where(F.col("is_word") | (F.col("n") > CROWD // 2))
+    stored = _written(totals, "common-ngrams")
+    words = stored.where("is_word").toArrow()
+    weights = np.zeros(1 << WORD_BITS, np.int16)
+    weights[words.column("code").to_numpy()] = 4 * np.log2(words.column("n").to_numpy())
+    counts = stored.where("NOT is_word").select(F.col("code").alias("ngram"), "n")
     level = F.floor(F.log2("n") * 4)
     least, total = 1 << 62, 0
     for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("k"), F.min("n").alias("n")).collect(), reverse=True):
@@ -119,18 +146,19 @@ def common_ngrams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     table = counts.where(F.col("n") >= least).toArrow()
     ngrams = table.column("ngram").to_numpy().view(np.uint64)
     order = np.argsort(ngrams)
-    return ngrams[order], table.column("n").to_numpy()[order]
+    return ngrams[order], table.column("n").to_numpy()[order], weights
 
 
 def _prefixes(
-    common: np.ndarray, frequency: np.ndarray
+    common: np.ndarray, frequency: np.ndarray, weights: np.ndarray
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     common, frequency = np.append(common, np.uint64(0)), np.append(frequency, 0)
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for piece in text_slices(batches):
-            hashes, sizes = ngram_sets(piece.column("text"), hasher)
+            words, counts = hashed_words(piece.column("text"), hasher)
+            hashes, sizes, starts = ngram_sets(words, counts)
             firsts = np.cumsum(sizes) - sizes
             full = np.flatnonzero(sizes)
             same = np.zeros(len(sizes), np.uint64)
@@ -139,7 +167,10 @@ def _prefixes(
             at = np.searchsorted(common[:-1], hashes)
             often = np.where(common[at] == hashes, frequency[at], 0)
             own = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((hashes, often, own))
+            # Only texts with too few words for a prefix have n-grams that end after the text.
+            weight = np.append(weights[_word_places(words)], np.zeros(WORDS - 1, np.int16))
+            weight = sum(weight[starts + k] for k in range(WORDS))
+            order = np.lexsort((hashes, weight, often, own))
             hashes, often = hashes[order], often[order]
             place = np.arange(len(hashes)) - np.repeat(firsts, sizes)
             # With one shared n-gram to find, prefixes have this length.
@@ -170,7 +201,7 @@ def _sets_for_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """The n-gram set of each text, once for every tile that needs it."""
     hasher = RangeHasher()
     for piece in text_slices(batches):
-        hashes, sizes = ngram_sets(piece.column("text"), hasher)
+        hashes, sizes, _ = ngram_sets(*hashed_words(piece.column("text"), hasher))
         ends = np.cumsum(sizes)
         sets = pa.array([hashes[e - n : e].tobytes() for e, n in zip(ends, sizes)], pa.binary())
         for row, tiles in enumerate(piece.column("tiles")):

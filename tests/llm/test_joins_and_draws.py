@@ -78,6 +78,18 @@ def test_similar_sets_equal_all_pairs(spark, tile_size):
     assert 5 < len(set(expected.values()) - {i for i in sets if i < 60}) < 190
 
 
+def test_common_words_bring_no_texts_together(spark, monkeypatch):
+    """Unrelated texts share n-grams of common words, too few times for these to be counted."""
+    rng = random.Random(8)
+    text = lambda i: " ".join(f"own{i}x{k}" if k % 5 == 0 else rng.choice(["the", "of", "and", "to", "in"]) for k in range(300))
+    documents = spark.createDataFrame([(i, text(i)) for i in range(similar_sets.CROWD // 2)], "doc_id long, text string")
+    compared, rows = similar_sets._compared, []
+    monkeypatch.setattr(similar_sets, "_compared", lambda members, texts: rows.append(members.count()) or compared(members, texts))
+    found = similar_sets.similar_set_groups(documents.coalesce(1)).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert rows == [0]
+
+
 def test_crowd_over_several_batches():
     """Rows of one n-gram arrive in pieces; ids may be negative."""
     import pyarrow as pa
