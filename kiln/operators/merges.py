@@ -20,6 +20,17 @@ from pyspark.sql import functions as F
 # Folder name Spark gives a partition whose value is NULL.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many keys are sent to every task.
+FEW_KEYS = 1_000_000
+
+
+def join_few(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``keys``, which are counted first. Unless they are very many, each task gets them all
+    and ``rows`` stay where they are."""
+    if keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS:
+        keys = F.broadcast(keys)
+    return rows.join(keys, on, how)
+
 
 def _sql_value(value: object) -> str:
     if value is None:

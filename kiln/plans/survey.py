@@ -10,6 +10,7 @@ wide table, no union per question and no join to attach labels.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from kiln.functions.text import ctrl_trim
 from kiln.operators.ranking import top_k
-from kiln.operators.merges import partition_filter, replace_partitions
-from kiln.runtime import new_run_dir, new_table_name
+from kiln.operators.merges import join_few, partition_filter, replace_partitions
+from kiln.runtime import new_run_dir, new_table_name, unsorted_writes
 from kiln.sources.files import append_partitioned, read_csv, write_csv
 from kiln.sources.tables import read_survey_table
 
@@ -244,7 +245,7 @@ def current_submissions(responses: DataFrame, questions: list[str]) -> DataFrame
     answered = responses.select("response_id", place, F.expr(f"struct({answers})").alias("answers"))
     tied = answered.join(last, "place", "left_semi").groupBy("response_id").agg(F.max(F.struct("answers", "place")).alias("best"))
     replaced = repeated.join(tied.select(F.col("best.place").alias("place")), "place", "left_anti").select("place")
-    return responses.withColumn("place", place).join(replaced, "place", "left_anti").drop("place")
+    return join_few(responses.withColumn("place", place), replaced, "place", "left_anti").drop("place")
 
 
 def current_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,26 +332,33 @@ def merge_submissions(spark: SparkSession, table: str, root: str, batch: DataFra
     ``end_date`` text, or one that is equal in both.
 
     Only the respondent partitions that receive a replacement are rewritten; repeating a
-    merge leaves the table as it is.
+    merge leaves the table as it is. Long rows are never shuffled or sorted: respondents are
+    compared first, and those who are in both the table and the batch decide which rows to leave out.
     """
     if not spark.catalog.tableExists(table):
-        append_partitioned(batch, table, f"{root}/initial", ["bucket"])
+        with unsorted_writes(spark, RESPONDENT_BUCKETS):
+            append_partitioned(batch, table, f"{root}/initial", ["bucket"], rebalance=False)
         return
-    stored = spark.table(table)
+    stored, folder = spark.table(table), f"{root}/batch-{uuid.uuid4().hex[:12]}"
+    batch.write.parquet(f"{folder}/rows")
+    batch = spark.read.schema(batch.schema).parquet(f"{folder}/rows")
     batch_buckets = [(r[0],) for r in batch.select("bucket").distinct().collect()]
     stored_end = (
         stored.filter(partition_filter(["bucket"], batch_buckets))
         .groupBy("ResponseId")
         .agg(F.max(F.struct("_end", "EndDate")).alias("_stored"))
     )
-    incoming_end = batch.groupBy("ResponseId", "bucket").agg(F.max(F.struct("_end", "EndDate")).alias("_incoming"))
-    winners = incoming_end.join(stored_end, "ResponseId", "left").filter(
-        F.col("_stored").isNull() | (F.col("_incoming") >= F.col("_stored"))
-    )
-    affected = [(r[0],) for r in winners.select("bucket").distinct().collect()]
-    kept = stored.filter(partition_filter(["bucket"], affected)).join(winners.select("ResponseId"), "ResponseId", "left_anti")
-    added = batch.join(winners.select("ResponseId"), "ResponseId", "left_semi")
-    replace_partitions(spark, table, kept.unionByName(added), root, ["bucket"], affected)
+    incoming_end = batch.groupBy("ResponseId").agg(F.max(F.struct("_end", "EndDate")).alias("_incoming"))
+    newer = (F.col("_incoming") >= F.col("_stored")).alias("newer")
+    incoming_end.join(stored_end, "ResponseId").select("ResponseId", newer).write.parquet(f"{folder}/respondents")
+    in_both = spark.read.schema("ResponseId string, newer boolean").parquet(f"{folder}/respondents")
+    identified = batch.filter(F.col("ResponseId").isNotNull())
+    added = join_few(identified, in_both.filter("NOT newer").select("ResponseId"), "ResponseId", "left_anti")
+    affected = [(r[0],) for r in added.select("bucket").distinct().collect()]
+    touched = stored.filter(partition_filter(["bucket"], affected))
+    kept = join_few(touched, in_both.filter("newer").select("ResponseId"), "ResponseId", "left_anti")
+    with unsorted_writes(spark, RESPONDENT_BUCKETS):
+        replace_partitions(spark, table, kept.unionByName(added), root, ["bucket"], affected)
 
 
 def survey_long_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,19 @@ def new_table_name(label: str) -> str:
     return f"{safe}_{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let tasks write up to ``folders`` partition folders side by side, instead of sorting their
+    rows by folder first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, folders)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def session_time_zone(spark: SparkSession) -> str:
     """The session's time zone, used to read timestamps as UTC wall-clock time."""
     return spark.conf.get("spark.sql.session.timeZone")

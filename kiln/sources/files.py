@@ -119,7 +119,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_partitioned(
-    df: DataFrame, table: str, path: str, partition_by: Sequence[str] = ()
+    df: DataFrame, table: str, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
 ) -> None:
     """Append ``df`` to catalog table ``table`` stored as Parquet at ``path``, partitioned by
     ``partition_by`` if given; the table is created on first use.
@@ -127,7 +127,7 @@ def append_partitioned(
     A later application, whose catalog doesn't know the table yet, first declares it over the
     existing folder, so earlier loads stay. Rows are rebalanced by the partition columns
     before the write so each table partition gets few files, while adaptive execution still
-    splits a partition that is too large.
+    splits a partition that is too large. Without ``rebalance`` each task writes its own rows.
     """
     spark, df = df.sparkSession, for_folders(df, partition_by)
     if not spark.catalog.tableExists(table) and path_exists(spark, path):
@@ -135,7 +135,7 @@ def append_partitioned(
         schema = StructType(fields + [df.schema[p] for p in partition_by])
         register_partitioned_table(spark, table, path, schema, partition_by)
     (
-        df.hint("rebalance", *partition_by)
+        (df.hint("rebalance", *partition_by) if rebalance else df)
         .write.mode("append")
         .format("parquet")
         .partitionBy(*partition_by)
