@@ -8,8 +8,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.plans import survey
+from kiln.plans import ledger_files, survey
 from kiln.runtime import new_run_dir, new_table_name
+from kiln.sources.tables import LEDGER_VALUE_COLUMNS
 
 
 @pytest.fixture
@@ -40,3 +41,12 @@ def test_merge_leaves_long_rows_in_place(spark, large_tables, monkeypatch):
     found = spark.table(table).groupBy("ResponseId", "Value").agg(F.count("*")).collect()
     assert sorted(map(tuple, found)) == [("a", "2", 2), ("b", "1", 2), ("c", "2", 2)]
     assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+
+def test_headers_are_judged_without_moving_records(spark, large_tables):
+    cells = {name: name.title() for name in LEDGER_VALUE_COLUMNS}
+    lines = [{**cells, "file": f"/x/file_id={i}/a.csv", "place": 10 * i + k, "wrong_size": None} for i in (1, 2) for k in range(3)]
+    schema = ", ".join(f"{name} string" for name in [*LEDGER_VALUE_COLUMNS, "wrong_size", "file"]) + ", place long"
+    judged = ledger_files.judged_records(spark.createDataFrame(lines, schema))
+    assert sorted((r.file_id, r.place) for r in judged.collect()) == [(1, 11), (1, 12), (2, 21), (2, 22)]
+    assert "SortMergeJoin" not in plan(judged)
