@@ -14,7 +14,7 @@ from collections import Counter
 
 import pytest
 
-from kiln.llm import centroids, resampling, similar_sets
+from kiln.llm import centroids, components, resampling, similar_sets
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -59,6 +59,50 @@ def connected(sets: dict, percent: int) -> dict:
     return {i: root(i) for i in ids}
 
 
+def joined(links: list[tuple]) -> dict:
+    """The smallest connected node of each other node, link by link."""
+    group = {}
+
+    def root(node):
+        while group.setdefault(node, node) != node:
+            node = group[node]
+        return node
+
+    for a, b in links:
+        if a is not None and b is not None:
+            low, high = sorted((root(a), root(b)))
+            group[high] = low
+    return {node: root(node) for node in group if root(node) != node}
+
+
+@pytest.mark.parametrize("most_sent", [components.BROADCAST_ROWS, 0])
+def test_components_equal_union_of_links(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(components, "BROADCAST_ROWS", most_sent)
+    rng = random.Random(8)
+    path = rng.sample(range(1000, 1200), 200)
+    links = [*zip(path, path[1:]), *((i + 1, i) for i in range(2000, 2100)), *((9000, i) for i in range(3000, 3100))]
+    links += [(rng.randrange(-200, 200), rng.randrange(-200, 200)) for _ in range(150)] + [(5, 5), (None, 7), (7, None)]
+    table = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert table.columns == ["node", "component"]
+    found = table.collect()
+    assert len(found) == len({r.node for r in found})
+    assert {r.node: r.component for r in found} == joined(links)
+
+
+def test_groups_of_copies_need_few_stages(spark):
+    """Ten groups in which everything links to its two neighbours and to the first one."""
+    links = [(g * 1000 + i, g * 1000 + j) for g in range(10) for i in range(1, 50) for j in {0, i - 1}]
+    rows = spark.createDataFrame(links, "a long, b long")
+    spark.sparkContext.setJobGroup("components", "components")
+    try:
+        assert components.connected_components(rows).count() == 490
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("components")]
+    assert sum(len(job.stageIds) for job in jobs) <= 30
+
+
 @pytest.mark.parametrize("tile_size", [similar_sets.TILE, 3000])
 def test_similar_sets_equal_all_pairs(spark, tile_size):
     rows = invented(5)
