@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
-from kiln.runtime import new_run_dir
+from kiln.runtime import bound_batches, new_run_dir
 from kiln.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -119,6 +119,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark windows occur in the normalised text, as alternating start and end offsets, and
     the ids of their items."""
     spark = documents.sparkSession
+    bound_batches(spark)
     rows = documents.drop("spans", "items").withColumns(
         {"spans": F.array().cast("array<long>"), "items": F.array().cast("array<string>")}
     )

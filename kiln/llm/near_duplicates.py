@@ -40,7 +40,7 @@ from kiln.llm.batches import RangeHasher, mixed, text_bytes, text_slices
 from kiln.llm.components import connected_components
 from kiln.llm.similar_sets import joining_links
 from kiln.llm.tables import join_counted, join_groups
-from kiln.runtime import new_run_dir
+from kiln.runtime import bound_batches, new_run_dir
 from kiln.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -275,6 +275,7 @@ def _written(rows: DataFrame, label: str) -> DataFrame:
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group, of every
     row of ``documents`` (``doc_id``, ``text``)."""
+    bound_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     signed = _written(
         texts.mapInArrow(_signatures, "doc_id long, n_shingles long, same long, signature binary"), "signatures"

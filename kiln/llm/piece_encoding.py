@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType
 
 from kiln.llm.batches import mixed, powers, text_bytes, text_slices
+from kiln.runtime import bound_batches
 from kiln.sources.tables import read_table
 
 SPACE = "▁"
@@ -314,6 +315,7 @@ def with_pieces(documents: DataFrame, model_path: str | None = None) -> DataFram
 
     ``model_path`` defaults to the 32,000-piece model in the folder ``TOKENIZER_DIR`` names.
     """
+    bound_batches(documents.sparkSession)
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     documents.sparkSession.sparkContext.addFile(path)
     name = os.path.basename(path)

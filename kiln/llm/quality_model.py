@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.batches import RangeHasher, runs, text_bytes, text_slices
 from kiln.llm.tables import hashed_sample, id_remainder, labelled_text
+from kiln.runtime import bound_batches
 from kiln.sources.tables import read_table
 
 WIDTH = 64
@@ -184,6 +185,7 @@ def quality_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     of ``documents``; the network is fitted on about ``TRAINING_ROWS`` labelled rows.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     vectors = spark.sparkContext.broadcast(word_vectors(documents))
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

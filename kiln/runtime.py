@@ -15,6 +15,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = 4 << 20
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder (``spark.checkpoint.dir``)."""
@@ -53,6 +55,16 @@ def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python workers a few megabytes at a time, however long their texts
+    are, unless the session has a limit of its own. Spark holds each batch several times over.
+
+    The setting stays: Spark reads it when the caller uses the result."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def session_time_zone(spark: SparkSession) -> str:
     """The session's time zone, used to read timestamps as UTC wall-clock time."""
     return spark.conf.get("spark.sql.session.timeZone")
